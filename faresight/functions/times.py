@@ -1,10 +1,10 @@
 """Timestamp text to ``timestamp_ntz`` through explicit layouts.
 
-Each layout is a regular expression whose named groups give year, month,
-day and optionally hour, minute and second. A match is rebuilt as
-``yyyy-MM-dd HH:mm:ss`` and cast to ``timestamp_ntz``, which rejects
-impossible dates such as 2025-02-30. Nothing depends on a time zone: an
-offset at the end of an ISO value is dropped and the wall-clock time kept.
+Each layout is a regular expression and a template that rebuilds a match as
+``yyyy-MM-dd HH:mm:ss``; the rebuilt text is cast to ``timestamp_ntz``,
+which rejects impossible dates such as 2025-02-30. Nothing depends on a
+time zone: an offset at the end of an ISO value is dropped and the
+wall-clock time kept.
 """
 
 from __future__ import annotations
@@ -16,53 +16,35 @@ from pyspark.sql import functions as F
 
 from faresight.functions.text import strip_space
 
+_OFFSET = r"(?:[+-]\d{2}:?\d{2}|Z)?"
+
 
 @dataclass(frozen=True)
 class Layout:
-    """A timestamp layout: a regex and the group number of each field (0 = absent)."""
+    """A timestamp layout: a full-match regex and the ``yyyy-MM-dd HH:mm:ss`` template of its groups."""
 
     name: str
     pattern: str
-    year: int
-    month: int
-    day: int
-    hour: int = 0
-    minute: int = 0
-    second: int = 0
-
-
-# 'YYYY-MM-DD', 'YYYY-MM-DD HH:MM:SS' or with 'T', optionally ending in a UTC offset.
-ISO = Layout(
-    "iso",
-    r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?(?:[+-]\d{2}:?\d{2}|Z)?$",
-    1, 2, 3, 4, 5, 6,
-)
-# 'DD/MM/YYYY HH:MM', two-digit fields only.
-DAY_FIRST = Layout("dd/MM/yyyy HH:mm", r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$", 3, 2, 1, 4, 5)
-# 'MM/DD/YYYY HH:MM', two-digit fields only.
-MONTH_FIRST = Layout("MM/dd/yyyy HH:mm", r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$", 3, 1, 2, 4, 5)
+    template: str
 
-ISO_ONLY = (ISO,)
-ISO_THEN_SLASHES = (ISO, DAY_FIRST, MONTH_FIRST)
 
+# 'YYYY-MM-DD HH:MM:SS' or with 'T', optionally ending in a UTC offset.
+ISO_DATE_TIME = Layout("yyyy-MM-dd HH:mm:ss", rf"^(\d{{4}})-(\d{{2}})-(\d{{2}})[ T](\d{{2}}):(\d{{2}}):(\d{{2}}){_OFFSET}$",
+                       "$1-$2-$3 $4:$5:$6")
+# 'YYYY-MM-DD' (midnight), optionally ending in a UTC offset.
+ISO_DATE = Layout("yyyy-MM-dd", rf"^(\d{{4}})-(\d{{2}})-(\d{{2}}){_OFFSET}$", "$1-$2-$3 00:00:00")
+# 'DD/MM/YYYY HH:MM', two-digit fields only.
+DAY_FIRST = Layout("dd/MM/yyyy HH:mm", r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$", "$3-$2-$1 $4:$5:00")
+# 'MM/DD/YYYY HH:MM', two-digit fields only.
+MONTH_FIRST = Layout("MM/dd/yyyy HH:mm", r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$", "$3-$1-$2 $4:$5:00")
 
-def _group(text: Column, layout: Layout, index: int, default: str) -> Column:
-    if index == 0:
-        return F.lit(default)
-    part = F.regexp_extract(text, layout.pattern, index)
-    return F.when(part != "", part).otherwise(F.lit(default))
+ISO_ONLY = (ISO_DATE_TIME, ISO_DATE)
+ISO_THEN_SLASHES = (ISO_DATE_TIME, ISO_DATE, DAY_FIRST, MONTH_FIRST)
 
 
 def parse_with_layout(text: Column, layout: Layout) -> Column:
     """Parse already-stripped text with one layout; null when it does not fit."""
-    rebuilt = F.concat(
-        _group(text, layout, layout.year, "0000"), F.lit("-"),
-        _group(text, layout, layout.month, "01"), F.lit("-"),
-        _group(text, layout, layout.day, "01"), F.lit(" "),
-        _group(text, layout, layout.hour, "00"), F.lit(":"),
-        _group(text, layout, layout.minute, "00"), F.lit(":"),
-        _group(text, layout, layout.second, "00"),
-    )
+    rebuilt = F.regexp_replace(text, layout.pattern, layout.template)
     return F.when(text.rlike(layout.pattern), rebuilt.try_cast("timestamp_ntz"))
 
 
@@ -74,12 +56,9 @@ def parse_timestamp(c: Column, layouts: tuple[Layout, ...] = ISO_ONLY) -> Column
 
 
 def as_timestamp_ntz(c: Column, data_type: str) -> Column:
-    """A date or timestamp column as ``timestamp_ntz`` (dates at midnight)."""
-    if data_type in ("timestamp_ntz",):
+    """A date, timestamp or text column as ``timestamp_ntz`` (dates at midnight)."""
+    if data_type == "timestamp_ntz":
         return c
     if data_type == "string":
         return parse_timestamp(c)
-    if data_type == "timestamp":
-        # Wall-clock value in the session zone; only used for zoned inputs.
-        return c.cast("timestamp_ntz")
     return c.cast("timestamp_ntz")

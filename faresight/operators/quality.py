@@ -80,27 +80,28 @@ def _score(valid: Column, total: Column) -> Column:
     return F.try_divide(valid.cast("double"), total.cast("double")) * F.lit(100.0)
 
 
-def quality_report(
+def tuple_counts(
     df: DataFrame, by: Sequence[str] = (), tolerance: float = DEFAULT_TOLERANCE,
     duplicate_key: Sequence[str] = DUPLICATE_KEY,
 ) -> DataFrame:
-    """The quality report, one row overall or one row per ``by`` group.
-
-    Counters: blank keys (null or ''), null or NaN base and total (tax is not
-    checked), negative fares, inconsistent totals; ``duplicates`` = rows
-    minus distinct duplicate-key tuples (nulls equal, NaN equal);
-    ``valid_rows`` = rows minus the nine counters, unclamped; the score is
-    ``valid_rows / total_rows * 100`` (null for no rows).
-    """
-    by = list(by)
+    """First level of the report: per ``by`` group and duplicate-key tuple, the row
+    count ``_n`` and the nine issue counts. NaN and null each form their own group."""
     flags = issue_flags(tolerance)
-    per_tuple = df.groupBy(*by, *duplicate_key).agg(
+    return df.groupBy(*by, *duplicate_key).agg(
         F.count(F.lit(1)).alias("_n"), *[F.count_if(flag).alias(name) for name, flag in flags]
     )
-    sums = [F.sum(name).cast("bigint").alias(name) for name, _ in flags]
+
+
+def report_from_tuples(per_tuple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Second level of the report: sum the tuple counts per ``by`` group."""
+    by = list(by)
+    sums = [F.sum(name).cast("bigint").alias(name) for name in ISSUE_COUNTERS]
     totals = [F.sum("_n").cast("bigint").alias("total_rows"), F.sum(F.col("_n") - 1).cast("bigint").alias("duplicates")]
     agg = per_tuple.groupBy(*by).agg(*sums, *totals) if by else per_tuple.agg(*sums, *totals)
-    issues = sum((F.coalesce(F.col(n), F.lit(0)) for n in ISSUE_COUNTERS[1:]), F.coalesce(F.col(ISSUE_COUNTERS[0]), F.lit(0)))
+    counters = [F.coalesce(F.col(n), F.lit(0)) for n in ISSUE_COUNTERS]
+    issues = counters[0]
+    for c in counters[1:]:
+        issues = issues + c
     total = F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint")
     valid = (total - issues).cast("bigint")
     return agg.select(
@@ -113,6 +114,21 @@ def quality_report(
     )
 
 
+def quality_report(
+    df: DataFrame, by: Sequence[str] = (), tolerance: float = DEFAULT_TOLERANCE,
+    duplicate_key: Sequence[str] = DUPLICATE_KEY,
+) -> DataFrame:
+    """The quality report, one row overall or one row per ``by`` group.
+
+    Counters: blank keys (null or ''), null or NaN base and total (tax is not
+    checked), negative fares, inconsistent totals; ``duplicates`` = rows
+    minus distinct duplicate-key tuples (nulls equal, NaN equal);
+    ``valid_rows`` = rows minus the nine counters, unclamped; the score is
+    ``valid_rows / total_rows * 100`` (null for no rows).
+    """
+    return report_from_tuples(tuple_counts(df, by, tolerance, duplicate_key), by)
+
+
 def with_gate(report: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add ``passed`` = score at least ``threshold`` (exactly the threshold passes)."""
     return report.withColumn("passed", F.coalesce(F.col("quality_score") >= F.lit(float(threshold)), F.lit(False)))

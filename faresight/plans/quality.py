@@ -50,6 +50,8 @@ def report_sql(source: str, by: str = "") -> str:
 
 QUALITY_REPORT_SQL = report_sql("SELECT * FROM fare_staging")
 
+STREAM_QUALITY_COUNTERS_SQL = report_sql(INGEST_RAW_TO_STAGING_SQL)
+
 VALIDATE_STAGING_QUALITY_SQL = f"SELECT *, quality_score >= 90 AS passed FROM ({QUALITY_REPORT_SQL})"
 
 
