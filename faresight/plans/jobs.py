@@ -51,7 +51,8 @@ def ingest_lines(raw: DataFrame, staging_path: str, as_of: str | _dt.datetime |
     overwrite_table(cleaned, staging_path)
     rows_read, rows_kept = int(read_obs.get["n"]), int(kept_obs.get["n"])
     staged = raw.sparkSession.read.parquet(staging_path)
-    order = [c for c in PREVIEW_ORDER if c in staged.columns]
+    # Lines from the landing zone sort by file and line; plain CSV rows by every column.
+    order = [c for c in PREVIEW_ORDER if c in staged.columns] or staged.columns
     return IngestResult(staging_path, rows_read, rows_kept, rows_read - rows_kept, preview(staged, order))
 
 
