@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faresight.operators import KEY_COLUMNS
+from faresight.operators.parallelism import spread
 
 NUMERIC_FEATURES = ("base_fare", "tax_and_surcharge")
 PEAK_FEATURE = "is_peak_season"
@@ -161,7 +162,7 @@ def fit_fare_model(complete: DataFrame, num_trees: int = NUM_TREES, seed: int =
     """Encoding over all complete rows, forest over the training side; one PipelineModel."""
     encoding = fit_encoding(complete)
     train, _ = split(complete, split_seed, test_percent)
-    fitted = forest(num_trees, seed, max_depth, max_bins).fit(assemble(encoding, train))
+    fitted = forest(num_trees, seed, max_depth, max_bins).fit(spread(assemble(encoding, train)))
     return PipelineModel(stages=[*encoding.stages, fitted])
 
 

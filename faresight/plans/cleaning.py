@@ -9,6 +9,7 @@ from faresight.functions.times import ISO_THEN_SLASHES, parse_timestamp
 from faresight.operators import FARE_COLUMNS, KEY_COLUMNS, TIME_COLUMNS
 from faresight.operators import cleaning as C
 from faresight.operators.enrich import build_fact
+from faresight.operators.parallelism import spread
 from faresight.plans import REPORT_AS_OF
 from faresight.plans import sql as Q
 from faresight.sources.tables import FARE_RECORDS, FARE_STAGING, read_table
@@ -22,7 +23,8 @@ STAGED_LINE_COLUMNS = (
 
 def cleaned_lines(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """All landed lines through the ingest cleaning chain; none is dropped."""
-    return C.clean_fare_lines(read_table(spark, data_dir, FARE_RECORDS), as_of).select(*STAGED_LINE_COLUMNS)
+    raw = spread(read_table(spark, data_dir, FARE_RECORDS))
+    return C.clean_fare_lines(raw, as_of).select(*STAGED_LINE_COLUMNS)
 
 
 def fill_and_trim_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from faresight.operators.cleaning import clean_fare_lines, fares_without_nan, pr
 from faresight.operators.enrich import build_fact
 from faresight.operators import model as M
 from faresight.operators.joins import bounded_broadcast
+from faresight.operators.parallelism import spread
 from faresight.plans import REPORT_AS_OF
 from faresight.plans.cleaning import STAGED_LINE_COLUMNS
 from faresight.plans.kpis import stack_kpis
@@ -60,7 +61,7 @@ def ingest_raw_to_staging(spark: SparkSession, data_dir: str, staging_path: str
                           as_of: str = REPORT_AS_OF) -> DataFrame:
     """Clean every landed line into a fresh staging table and read it back whole."""
     target = staging_path or work_dir(spark, "fare_staging")
-    ingest_lines(read_table(spark, data_dir, FARE_RECORDS), target, as_of)
+    ingest_lines(spread(read_table(spark, data_dir, FARE_RECORDS)), target, as_of)
     return spark.read.parquet(target).select(*STAGED_LINE_COLUMNS)
 
 
@@ -202,7 +203,7 @@ def lines_of_days(records: DataFrame, files: DataFrame, days) -> DataFrame:
     chosen = files.select("file_id", F.to_date("landed_at").alias("landing_day")).where(
         F.col("landing_day").isin(list(days))
     )
-    return records.join(bounded_broadcast(chosen), "file_id")
+    return spread(records.join(bounded_broadcast(chosen), "file_id"))
 
 
 @dataclass
@@ -217,11 +218,15 @@ class DailyResult:
 
 
 def run_daily(spark: SparkSession, records: DataFrame, files: DataFrame, day: _dt.date, workspace: str,
-              fact_path: str, as_of: str | _dt.datetime | None = None) -> DailyResult:
+              fact_path: str, as_of: str | _dt.datetime | None = None,
+              history: DataFrame | None = None) -> DailyResult:
     """One day end to end: ingest the day's files to staging, validate, and only on a
     passing gate append facts, refresh the KPI tables and retrain the model.
 
-    A day without lines fails the empty-table check and writes nothing.
+    ``fact_path`` receives the day's fact rows (partition ``batch_id``, so a
+    rerun of the day replaces them). ``history`` holds facts loaded before,
+    read-only; KPIs and the model cover both. A day without lines fails the
+    empty-table check and writes nothing.
     """
     raw = lines_of_days(records, files, [day]).select(*records.columns)
     staging_path = f"{workspace}/staging"
@@ -235,11 +240,11 @@ def run_daily(spark: SparkSession, records: DataFrame, files: DataFrame, day: _d
     if not verdict.passed:
         return DailyResult(day, ingest.rows_read, row["quality_score"], False, 0)
     batch_id = day.strftime("%Y%m%d")
-    typed = staged.select(
-        *[c for c in staged.columns if c not in ("file_id", "line_no", "received_at")]
-    )
+    typed = staged.drop("file_id", "line_no", "received_at")
     appended = append_facts(typed, fact_path, as_of, batch_id=batch_id)
     facts = spark.read.parquet(fact_path)
+    if history is not None:
+        facts = history.unionByName(facts, allowMissingColumns=True)
     refresh_kpis(facts, f"{workspace}/kpis")
     retrain(facts, f"{workspace}/model")
     return DailyResult(day, ingest.rows_read, row["quality_score"], True, appended)
@@ -247,7 +252,7 @@ def run_daily(spark: SparkSession, records: DataFrame, files: DataFrame, day: _d
 
 def run_daily_batch(spark: SparkSession, data_dir: str, day: _dt.date | None = None,
                     as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Run one landing day end to end against a fact table seeded from the given one.
+    """Run one landing day end to end on top of the given fact table.
 
     Without ``day`` the latest landing day is run.
     """
@@ -256,10 +261,8 @@ def run_daily_batch(spark: SparkSession, data_dir: str, day: _dt.date | None = N
     if day is None:
         day = files.agg(F.max(F.to_date("landed_at"))).first()[0]
     workspace = work_dir(spark, "daily")
-    fact_path = f"{workspace}/fare_facts"
-    seed = read_table(spark, data_dir, FARE_FACTS)
-    seed.write.mode("overwrite").partitionBy("batch_id").parquet(fact_path)
-    result = run_daily(spark, records, files, day, workspace, fact_path, as_of)
+    history = read_table(spark, data_dir, FARE_FACTS)
+    result = run_daily(spark, records, files, day, workspace, f"{workspace}/fare_facts", as_of, history)
     return spark.createDataFrame(
         [(result.day, result.lines_read, result.quality_score, result.passed, result.fact_rows_appended)],
         "day date, lines_read bigint, quality_score double, passed boolean, fact_rows_appended bigint",

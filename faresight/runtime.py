@@ -45,9 +45,12 @@ def as_of_text(as_of: str | _dt.datetime | None) -> str:
     """
     if as_of is None:
         as_of = _dt.datetime.now()
-    if isinstance(as_of, _dt.datetime):
-        return as_of.replace(tzinfo=None).isoformat(sep=" ")
-    return str(as_of)
+    if isinstance(as_of, str):
+        try:
+            as_of = _dt.datetime.fromisoformat(as_of)
+        except ValueError as exc:
+            raise ValueError(f"as_of must be an ISO date and time, got {as_of!r}") from exc
+    return as_of.replace(tzinfo=None).isoformat(sep=" ")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
