@@ -142,3 +142,29 @@ def distinct_routes_per_airline_approx(facts: DataFrame, rsd: float = DISTINCT_R
         F.count(F.lit(1)).alias("booking_count"),
         F.approx_count_distinct(route, rsd).cast("bigint").alias("distinct_routes"),
     )
+
+
+# Lower bounds, in days before departure, of the booking lead-time bands.
+LEAD_TIME_BOUNDS = (0, 8, 15, 31, 61, 121)
+
+
+def lead_time_kpi(facts: DataFrame, bounds: Sequence[int] = LEAD_TIME_BOUNDS) -> DataFrame:
+    """Per booking lead-time band: ``booking_count``, mean total and base fare.
+
+    Bands run from each bound to the next ('0-7', ..., '121+'); values below
+    the first bound form '<0'; rows without days before departure are left out.
+    """
+    days = F.col("days_before_departure")
+    band = F.when(days < bounds[0], F.lit(f"<{bounds[0]}"))
+    low = F.when(days < bounds[0], F.lit(None).cast("int"))
+    for lo, hi in zip(bounds, bounds[1:]):
+        band = band.when(days < hi, F.lit(f"{lo}-{hi - 1}"))
+        low = low.when(days < hi, F.lit(lo))
+    band = band.otherwise(F.lit(f"{bounds[-1]}+"))
+    low = low.otherwise(F.lit(bounds[-1]))
+    banded = facts.where(days.isNotNull()).withColumns({"lead_time_band": band, "min_days": low.cast("int")})
+    return banded.groupBy("lead_time_band", "min_days").agg(
+        F.count(F.lit(1)).alias("booking_count"),
+        _mean("total_fare").alias("avg_total_fare"),
+        _mean("base_fare").alias("avg_base_fare"),
+    )

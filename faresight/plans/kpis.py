@@ -148,3 +148,18 @@ def route_fare_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_routes_per_airline_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact bookings and approximate distinct routes per airline."""
     return K.distinct_routes_per_airline_approx(_facts(spark, data_dir))
+
+
+def fare_by_booking_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings and mean fares by how many days before departure they were made."""
+    return K.lead_time_kpi(_facts(spark, data_dir))
+
+
+FARE_BY_BOOKING_LEAD_TIME_SQL = (
+    "SELECT CASE WHEN d < 0 THEN '<0' WHEN d < 8 THEN '0-7' WHEN d < 15 THEN '8-14' WHEN d < 31 THEN '15-30' "
+    "WHEN d < 61 THEN '31-60' WHEN d < 121 THEN '61-120' ELSE '121+' END AS lead_time_band, "
+    "(CASE WHEN d < 0 THEN NULL WHEN d < 8 THEN 0 WHEN d < 15 THEN 8 WHEN d < 31 THEN 15 WHEN d < 61 THEN 31 "
+    "WHEN d < 121 THEN 61 ELSE 121 END)::INT AS min_days, count(*) AS booking_count, "
+    "avg(total_fare) AS avg_total_fare, avg(base_fare) AS avg_base_fare "
+    "FROM (SELECT *, days_before_departure AS d FROM fare_facts WHERE days_before_departure IS NOT NULL) GROUP BY 1, 2"
+)
