@@ -24,7 +24,7 @@ from faresight.plans.cleaning import STAGED_LINE_COLUMNS
 from faresight.plans.kpis import stack_kpis
 from faresight.runtime import work_dir
 from faresight.sources.sinks import append_table, overwrite_partitions, overwrite_table
-from faresight.sources.tables import FARE_FACTS, FARE_RECORDS, FARE_STAGING, LANDING_FILES, read_table
+from faresight.sources.tables import FARE_FACTS, FARE_RECORDS, FARE_STAGING, LANDING_FILES, read_partitioned, read_table
 
 KPI_TABLES = ("kpi_avg_fare_by_airline", "kpi_seasonal_variation", "kpi_popular_routes")
 PREVIEW_ORDER = ("file_id", "line_no", "received_at")
@@ -242,7 +242,7 @@ def run_daily(spark: SparkSession, records: DataFrame, files: DataFrame, day: _d
     batch_id = day.strftime("%Y%m%d")
     typed = staged.drop("file_id", "line_no", "received_at")
     appended = append_facts(typed, fact_path, as_of, batch_id=batch_id)
-    facts = spark.read.parquet(fact_path)
+    facts = read_partitioned(spark, fact_path)
     if history is not None:
         facts = history.unionByName(facts, allowMissingColumns=True)
     refresh_kpis(facts, f"{workspace}/kpis")
@@ -297,7 +297,7 @@ def reload_batch_idempotent(spark: SparkSession, data_dir: str, runs=None, as_of
     fact_path = work_dir(spark, "fare_facts_by_day")
     for run in runs:
         load_days(spark, records, files, run, fact_path, as_of)
-    facts = spark.read.parquet(fact_path)
+    facts = read_partitioned(spark, fact_path)
     return facts.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("fact_rows"), F.sum("total_fare").alias("total_fare_sum")
     )

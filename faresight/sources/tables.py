@@ -25,6 +25,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_partitioned(spark: SparkSession, path: str, text_columns: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+    """Read a partitioned table, keeping the named partition values as text.
+
+    Partition discovery would read a batch id such as 20250404 as a number;
+    reading with the discovered schema, those columns set to string, keeps
+    the stored text.
+    """
+    from pyspark.sql import types as T
+
+    discovered = spark.read.parquet(path).schema
+    schema = T.StructType([
+        T.StructField(f.name, T.StringType(), f.nullable) if f.name in text_columns else f for f in discovered
+    ])
+    return spark.read.schema(schema).parquet(path)
+
+
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a Parquet table as a stream of its files.
 
