@@ -9,6 +9,7 @@ gathered into one task, so a hot airline or file does not skew the job.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -223,6 +224,78 @@ def inconsistent_total_count(df: DataFrame, tolerance: float = DEFAULT_TOLERANCE
 
 
 PROFILE_FIELDS = ("count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def _values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, v) for every non-null, non-NaN value of the columns."""
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c)).cast("double").alias("v")) for c in columns
+    ]))
+    return df.select(pairs.alias("p")).select("p.*").where(F.col("v").isNotNull())
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES) -> dict:
+    """Exact quantiles of each column, interpolating linearly between order statistics.
+
+    The values are range-partitioned and sorted across the cluster, then
+    checkpointed so every position is fixed even if an executor is lost.
+    Counting the rows of each partition (one small row per partition and
+    column) gives every value's global rank, so only the few order
+    statistics the quantiles need are fetched. No task or buffer ever holds
+    all values of a column. Returns ``{column: [quantile per prob]}``.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pid = F.spark_partition_id()
+    ordered = (
+        _values(df, columns).repartitionByRange(parts, "column_name", "v").sortWithinPartitions("column_name", "v")
+        .withColumn("pid", pid)
+        .withColumn("pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
+        .checkpoint(eager=True)
+    )
+    segments = ordered.groupBy("column_name", "pid").agg(
+        F.count(F.lit(1)).alias("n"), F.min("pos").alias("first")
+    ).collect()
+    where = {}  # (column, rank) -> (pid, pos)
+    wanted = {}
+    for c in columns:
+        segs = sorted((r["pid"], r["n"], r["first"]) for r in segments if r["column_name"] == c)
+        total = sum(n for _, n, _ in segs)
+        wanted[c] = total
+        if total == 0:
+            continue
+        ranks = set()
+        for p in probs:
+            h = p * (total - 1)
+            ranks |= {math.floor(h), math.ceil(h)}
+        offset = 0
+        for part, n, first in segs:
+            for rank in ranks:
+                if offset <= rank < offset + n:
+                    where[(c, rank)] = (part, first + rank - offset)
+            offset += n
+    values = {}
+    if where:
+        cond = F.lit(False)
+        for (c, _), (part, pos) in where.items():
+            cond = cond | ((F.col("column_name") == c) & (F.col("pid") == part) & (F.col("pos") == pos))
+        found = {(r["column_name"], r["pid"], r["pos"]): r["v"] for r in ordered.where(cond).collect()}
+        values = {key: found[(key[0], *loc)] for key, loc in where.items()}
+    result = {}
+    for c in columns:
+        total = wanted[c]
+        out = []
+        for p in probs:
+            if total == 0:
+                out.append(None)
+                continue
+            h = p * (total - 1)
+            lo, hi = math.floor(h), math.ceil(h)
+            a, b = values[(c, lo)], values[(c, hi)]
+            out.append(a if lo == hi else (hi - h) * a + (h - lo) * b)
+        result[c] = out
+    return result
 
 
 def describe_fares(
@@ -232,25 +305,30 @@ def describe_fares(
     min, quartiles and max.
 
     ``exact`` quartiles interpolate linearly between order statistics (1, 2,
-    3, 4 give 1.75, 2.5, 3.25) and hold each column's distinct values in one
-    aggregation buffer; use ``exact=False`` on very large inputs for
-    ``percentile_approx`` quartiles, which are values present in the column.
+    3, 4 give 1.75, 2.5, 3.25) through a distributed sort (see
+    :func:`exact_quantiles`); ``exact=False`` gives ``percentile_approx``
+    quartiles, values present in the column, in a single pass.
     """
     aggs = []
     for c in columns:
         v = nan_to_null(F.col(c))
-        q = (F.percentile(v, [0.25, 0.5, 0.75]) if exact
-             else F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy))
         aggs += [
             F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__stddev"), F.min(v).alias(f"{c}__min"),
-            q.alias(f"{c}__q"), F.max(v).alias(f"{c}__max"),
+            F.stddev_samp(v).alias(f"{c}__stddev"), F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),
         ]
-    agg = df.agg(*aggs)
-    agg = agg.select(
-        "*", *[F.col(f"{c}__q")[i].cast("double").alias(f"{c}__p{p}") for c in columns for i, p in enumerate((25, 50, 75))]
-    )
-    return _unpivot_one_row(agg, columns, PROFILE_FIELDS, "column_name")
+        if not exact:
+            aggs.append(F.percentile_approx(v, list(QUARTILES), accuracy).alias(f"{c}__q"))
+    stats = df.agg(*aggs)
+    if exact:
+        quartiles = exact_quantiles(df, columns)
+        stats = stats.select("*", *[
+            F.lit(q).cast("double").alias(f"{c}__p{p}") for c in columns for q, p in zip(quartiles[c], (25, 50, 75))
+        ])
+    else:
+        stats = stats.select("*", *[
+            F.col(f"{c}__q")[i].cast("double").alias(f"{c}__p{p}") for c in columns for i, p in enumerate((25, 50, 75))
+        ])
+    return _unpivot_one_row(stats, columns, PROFILE_FIELDS, "column_name")
 
 
 def duplicate_groups(df: DataFrame, key: Sequence[str] = DUPLICATE_KEY) -> DataFrame:
