@@ -27,6 +27,11 @@ _UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _PY_PAREN_GROUP = re.compile(r"\s*\([^)]*\)")
 
 
+def col(name: str) -> Column:
+    """A column by its exact name, even when the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_missing(c: Column) -> Column:
     """True for null, the empty string or an exact missing-value token."""
     return c.isNull() | c.isin("", *MISSING_TOKENS)

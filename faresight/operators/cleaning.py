@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faresight.functions.money import nan_to_null, parse_money
-from faresight.functions.text import is_missing, strip_space
+from faresight.functions.text import col, is_missing, strip_space
 from faresight.functions.times import ISO_ONLY, Layout, parse_timestamp
 from faresight.operators import FARE_COLUMNS, KEY_COLUMNS, TIME_COLUMNS
 from faresight.runtime import as_of_text
@@ -28,9 +28,7 @@ def null_tokens(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     """
     text_cols = {n for n, t in df.dtypes if t == "string"}
     targets = text_cols if columns is None else set(columns) & text_cols
-    return df.select(
-        *[F.when(~is_missing(F.col(c)), F.col(c)).alias(c) if c in targets else F.col(c) for c in df.columns]
-    )
+    return df.select(*[F.when(~is_missing(col(c)), col(c)).alias(c) if c in targets else col(c) for c in df.columns])
 
 
 def fill_key(c: Column, default: str = UNKNOWN_KEY) -> Column:
@@ -41,7 +39,10 @@ def fill_key(c: Column, default: str = UNKNOWN_KEY) -> Column:
 def fill_and_trim_keys(
     df: DataFrame, keys: Sequence[str] = KEY_COLUMNS, default: str = UNKNOWN_KEY
 ) -> DataFrame:
-    """Fill missing keys with ``default`` and strip the rest; idempotent."""
+    """Fill missing keys with ``default`` and strip the rest.
+
+    Filling comes first, so a blank key becomes '' rather than ``default``.
+    """
     present = [k for k in keys if k in df.columns]
     return df.withColumns({k: fill_key(F.col(k), default) for k in present})
 
@@ -122,4 +123,4 @@ def fares_without_nan(df: DataFrame, columns: Sequence[str] = FARE_COLUMNS) -> D
 
 def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in a total order, for a person to inspect."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+    return df.orderBy(*[col(c).asc_nulls_first() for c in order]).limit(n)

@@ -23,6 +23,7 @@ from faresight.plans import REPORT_AS_OF
 from faresight.plans.cleaning import STAGED_LINE_COLUMNS
 from faresight.plans.kpis import stack_kpis
 from faresight.runtime import work_dir
+from faresight.sources.csv import read_fare_csv
 from faresight.sources.sinks import append_table, overwrite_partitions, overwrite_table
 from faresight.sources.tables import FARE_FACTS, FARE_RECORDS, FARE_STAGING, LANDING_FILES, read_partitioned, read_table
 
@@ -57,6 +58,12 @@ def ingest_lines(raw: DataFrame, staging_path: str, as_of: str | _dt.datetime |
     return IngestResult(staging_path, rows_read, rows_kept, rows_read - rows_kept, preview(staged, order))
 
 
+def ingest_csv(spark: SparkSession, paths, staging_path: str, as_of: str | _dt.datetime | None = None,
+               mode: str = "PERMISSIVE") -> IngestResult:
+    """Read raw fare CSV files (header names cleaned, collisions refused) and ingest them."""
+    return ingest_lines(spread(read_fare_csv(spark, paths, mode=mode)), staging_path, as_of)
+
+
 def ingest_raw_to_staging(spark: SparkSession, data_dir: str, staging_path: str | None = None,
                           as_of: str = REPORT_AS_OF) -> DataFrame:
     """Clean every landed line into a fresh staging table and read it back whole."""

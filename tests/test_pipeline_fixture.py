@@ -9,7 +9,7 @@ from faresight.operators import kpis as K
 from faresight.operators import quality as QL
 from faresight.operators.enrich import build_fact
 from faresight.operators.headers import HeaderCollisionError
-from faresight.plans.jobs import ingest_lines, validate_staging
+from faresight.plans.jobs import ingest_csv, ingest_lines, validate_staging
 from faresight.sources.csv import read_fare_csv
 from faresight.sources.sinks import append_table, overwrite_partitions
 
@@ -102,6 +102,17 @@ def test_plain_append_doubles_and_batch_overwrite_does_not(spark, staged, scratc
     assert before == after
 
 
+def test_extra_columns_with_punctuation_pass_through(spark, scratch):
+    path = f"{scratch}/extra.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("Airline,Source,Destination,Seat-No.,Fare Basis (code),R&D Flag,Base Fare (BDT),"
+                "Tax & Surcharge (BDT),Total Fare (BDT)\nAlpha,DAC,CGP,12A,NA,Y,1000,100,\n")
+    result = ingest_csv(spark, path, f"{scratch}/staging", AS_OF)
+    row = spark.read.parquet(result.staging_path).first().asDict()
+    assert (row["seat-no."], row["fare_basis"], row["randd_flag"], row["total_fare"]) == ("12A", None, "Y", 1100.0)
+    assert result.preview.count() == 1
+
+
 def test_colliding_headers_refuse_to_load(spark, scratch):
     path = f"{scratch}/collide.csv"
     with open(path, "w", encoding="utf-8") as f:
