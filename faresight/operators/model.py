@@ -152,7 +152,7 @@ def forest(num_trees: int = NUM_TREES, seed: int = FOREST_SEED, max_depth: int =
     return RandomForestRegressor(
         featuresCol="features", labelCol="label", predictionCol="prediction", numTrees=num_trees,
         seed=seed, maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="all",
-        maxMemoryInMB=MAX_MEMORY_MB,
+        maxMemoryInMB=MAX_MEMORY_MB, cacheNodeIds=True,
     )
 
 
