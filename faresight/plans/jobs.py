@@ -210,7 +210,7 @@ def lines_of_days(records: DataFrame, files: DataFrame, days) -> DataFrame:
     chosen = files.select("file_id", F.to_date("landed_at").alias("landing_day")).where(
         F.col("landing_day").isin(list(days))
     )
-    return spread(records.join(bounded_broadcast(chosen), "file_id"))
+    return records.join(bounded_broadcast(chosen), "file_id")
 
 
 @dataclass
@@ -283,7 +283,7 @@ def load_days(spark: SparkSession, records: DataFrame, files: DataFrame, days, f
 
     Rerunning a day replaces its earlier rows, so repeats change nothing.
     """
-    lines = lines_of_days(records, files, sorted(set(days)))
+    lines = lines_of_days(spread(records), files, sorted(set(days)))
     staged = clean_fare_lines(lines, as_of).withColumn("batch_id", F.date_format("landing_day", "yyyyMMdd"))
     facts = build_fact(staged.drop("landing_day", "file_id", "line_no", "received_at"), as_of)
     return overwrite_partitions(facts, fact_path, ["batch_id"])

@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+def _grouped_for(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Route each partition value's rows to few writers, so a partitioned write makes
+    few files; adaptive execution still splits a very large value over several tasks."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
+    writer = _grouped_for(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -22,7 +28,7 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     The row count is observed during the write itself, with no second pass.
     """
     seen = Observation("rows_written")
-    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    writer = _grouped_for(df.observe(seen, F.count(F.lit(1)).alias("rows")), partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -33,7 +39,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     """Replace only the partitions present in ``df``; others stay. Returns rows written."""
     seen = Observation("rows_written")
     (
-        df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        _grouped_for(df.observe(seen, F.count(F.lit(1)).alias("rows")), partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
