@@ -113,6 +113,26 @@ def test_extra_columns_with_punctuation_pass_through(spark, scratch):
     assert result.preview.count() == 1
 
 
+def test_files_with_different_headers_align_by_name(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/landing")
+    # Made-up deliveries for the test: the same columns under two senders' header variants.
+    with open(f"{scratch}/landing/a.csv", "w", encoding="utf-8") as f:
+        f.write("Airline,Source,Destination,Base Fare (BDT),Tax & Surcharge (BDT),Total Fare (BDT)\nAlpha,DAC,CGP,1000,100,1100\n")
+    with open(f"{scratch}/landing/b.csv", "w", encoding="utf-8") as f:
+        f.write('\ufeff"AIRLINE",DESTINATION,SOURCE,"BASE FARE (BDT)",Seat-No.,TAX  & SURCHARGE (BDT),Total Fare(BDT)\n'
+                "Beta,CXB,DAC,2000,7C,200,\n")
+    with open(f"{scratch}/landing/c.csv", "w", encoding="utf-8") as f:
+        f.write("Airline,Fare (BDT),Fare (USD)\nGamma,1,2\n")
+    with pytest.raises(HeaderCollisionError):
+        read_fare_csv(spark, f"{scratch}/landing")
+    df = read_fare_csv(spark, f"{scratch}/landing", skip_colliding=True)
+    rows = {r["airline"]: r.asDict() for r in df.collect()}
+    assert rows["Alpha"]["source"] == "DAC" and rows["Alpha"]["seat-no."] is None
+    assert (rows["Beta"]["source"], rows["Beta"]["destination"], rows["Beta"]["base_fare"]) == ("DAC", "CXB", "2000")
+    assert rows["Beta"]["seat-no."] == "7C" and rows["Beta"].get("tax__and_surcharge") == "200"
+
+
 def test_colliding_headers_refuse_to_load(spark, scratch):
     path = f"{scratch}/collide.csv"
     with open(path, "w", encoding="utf-8") as f:
