@@ -85,15 +85,18 @@ def audit_stamp(df: DataFrame, name: str, as_of: str | _dt.datetime | None = Non
     return df.withColumn(name, F.lit(as_of_text(as_of)).cast("timestamp_ntz"))
 
 
+def has_any_key(columns: Sequence[str]) -> Column:
+    """True when at least one of the key columns is present (not missing)."""
+    all_missing = F.lit(True)
+    for k in columns:
+        all_missing = all_missing & is_missing(F.col(k))
+    return ~all_missing
+
+
 def drop_keyless(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """Drop rows whose key columns are all missing; one present key keeps a row."""
     present = [k for k in keys if k in df.columns]
-    if not present:
-        return df
-    all_missing = is_missing(F.col(present[0]))
-    for k in present[1:]:
-        all_missing = all_missing & is_missing(F.col(k))
-    return df.where(~all_missing)
+    return df.where(has_any_key(present)) if present else df
 
 
 def clean_fare_lines(

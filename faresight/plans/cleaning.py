@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faresight.functions.times import ISO_THEN_SLASHES, parse_timestamp
 from faresight.operators import FARE_COLUMNS, KEY_COLUMNS, TIME_COLUMNS
 from faresight.operators import cleaning as C
-from faresight.operators.enrich import build_fact
+from faresight.operators.enrich import valid_booking
 from faresight.operators.parallelism import spread
 from faresight.plans import REPORT_AS_OF
 from faresight.plans import sql as Q
@@ -170,20 +170,18 @@ PREVIEW_FIRST_ROWS_SQL = (
 
 
 def stage_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows in, out and removed for the ingest stage and the fact-building stage."""
-    raw = read_table(spark, data_dir, FARE_RECORDS).select(*KEY_COLUMNS)
-    ingest_out = C.drop_keyless(C.fill_and_trim_keys(raw))
+    """Rows in, out and removed for the ingest stage and the fact-building stage.
+
+    Each stage is one pass: rows counted alongside the rows its filter keeps
+    (keys filled first, so ingest never removes a row).
+    """
+    raw = C.fill_and_trim_keys(read_table(spark, data_dir, FARE_RECORDS).select(*KEY_COLUMNS))
+    ingest = raw.agg(F.lit("ingest").alias("stage"), F.count(F.lit(1)).alias("rows_in"),
+                     F.count_if(C.has_any_key(KEY_COLUMNS)).alias("rows_out"))
     staged = read_table(spark, data_dir, FARE_STAGING)
-    fact_out = build_fact(staged, REPORT_AS_OF)
-    counts = [
-        raw.agg(F.lit("ingest").alias("stage"), F.count(F.lit(1)).alias("rows_in")),
-        ingest_out.agg(F.lit("ingest").alias("stage"), F.count(F.lit(1)).alias("rows_out")),
-        staged.agg(F.lit("fact").alias("stage"), F.count(F.lit(1)).alias("rows_in")),
-        fact_out.agg(F.lit("fact").alias("stage"), F.count(F.lit(1)).alias("rows_out")),
-    ]
-    rows_in = counts[0].unionByName(counts[2])
-    rows_out = counts[1].unionByName(counts[3])
-    return rows_in.join(rows_out, "stage").withColumn("rows_removed", F.col("rows_in") - F.col("rows_out"))
+    fact = staged.agg(F.lit("fact").alias("stage"), F.count(F.lit(1)).alias("rows_in"),
+                      F.count_if(valid_booking()).alias("rows_out"))
+    return ingest.unionByName(fact).withColumn("rows_removed", F.col("rows_in") - F.col("rows_out"))
 
 
 STAGE_ROW_ACCOUNTING_SQL = (
