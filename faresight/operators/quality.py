@@ -238,8 +238,9 @@ def _values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES) -> dict:
     """Exact quantiles of each column, interpolating linearly between order statistics.
 
-    The values are range-partitioned and sorted across the cluster, then
-    checkpointed so every position is fixed even if an executor is lost.
+    The values are range-partitioned and sorted across the cluster (equal
+    values split over partitions by a random tiebreaker), then checkpointed
+    so every position is fixed even if an executor is lost.
     Counting the rows of each partition (one small row per partition and
     column) gives every value's global rank, so only the few order
     statistics the quantiles need are fetched. No task or buffer ever holds
@@ -248,8 +249,11 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pid = F.spark_partition_id()
+    # A random tiebreaker spreads copies of one value over several partitions,
+    # so a value held by a large share of rows never lands in a single task.
     ordered = (
-        _values(df, columns).repartitionByRange(parts, "column_name", "v").sortWithinPartitions("column_name", "v")
+        _values(df, columns).withColumn("tie", F.rand(17))
+        .repartitionByRange(parts, "column_name", "v", "tie").sortWithinPartitions("column_name", "v", "tie")
         .withColumn("pid", pid)
         .withColumn("pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
         .checkpoint(eager=True)

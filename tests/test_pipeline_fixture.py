@@ -189,3 +189,19 @@ def test_exact_quartiles_interpolate(spark):
     prof = {r["column_name"]: r for r in QL.describe_fares(df).collect()}
     assert (prof["base_fare"]["p25"], prof["base_fare"]["p50"], prof["base_fare"]["p75"]) == (1.75, 2.5, 3.25)
     assert prof["tax_and_surcharge"]["stddev"] is None and prof["total_fare"]["count"] == 3
+
+
+def test_exact_quartiles_with_a_hot_value(spark):
+    # Made-up skewed fares: a third of the rows share one value.
+    df = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(500.0)).otherwise((F.col("id") * 7 % 1000).cast("double")).alias("base_fare")
+    )
+    values = sorted(r[0] for r in df.collect())
+    n = len(values)
+
+    def interpolated(p):
+        h = p * (n - 1)
+        lo, hi = int(h), min(int(h) + 1, n - 1)
+        return values[lo] + (h - lo) * (values[hi] - values[lo])
+
+    assert QL.exact_quantiles(df, ["base_fare"])["base_fare"] == pytest.approx([interpolated(p) for p in (0.25, 0.5, 0.75)])
