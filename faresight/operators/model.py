@@ -32,8 +32,8 @@ SPLIT_SEED = 42
 TEST_PERCENT = 20
 NUM_TREES = 100
 FOREST_SEED = 42
-# scikit-learn grows unlimited trees on exact splits; MLlib needs bounds. These
-# keep the hold-out error several times below the mean predictor's.
+# Depth and bin bounds for the trees; with them the hold-out error stays far
+# below that of predicting the training mean.
 MAX_DEPTH = 8
 MAX_BINS = 128
 # Split statistics each training task may hold at once. Small buffers keep
