@@ -93,19 +93,16 @@ def tuple_counts(
     )
 
 
-def report_from_tuples(per_tuple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Second level of the report: sum the tuple counts per ``by`` group."""
-    by = list(by)
-    sums = [F.sum(name).cast("bigint").alias(name) for name in ISSUE_COUNTERS]
-    totals = [F.sum("_n").cast("bigint").alias("total_rows"), F.sum(F.col("_n") - 1).cast("bigint").alias("duplicates")]
-    agg = per_tuple.groupBy(*by).agg(*sums, *totals) if by else per_tuple.agg(*sums, *totals)
+def report_from_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Finish the report from summed counters, ``total_rows`` and ``duplicates``:
+    nulls become 0, ``valid_rows`` = rows minus the nine counters, and the score."""
     counters = [F.coalesce(F.col(n), F.lit(0)) for n in ISSUE_COUNTERS]
     issues = counters[0]
     for c in counters[1:]:
         issues = issues + c
     total = F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint")
     valid = (total - issues).cast("bigint")
-    return agg.select(
+    return totals.select(
         *by,
         *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in ISSUE_COUNTERS],
         F.coalesce(F.col("duplicates"), F.lit(0)).cast("bigint").alias("duplicates"),
@@ -115,6 +112,15 @@ def report_from_tuples(per_tuple: DataFrame, by: Sequence[str] = ()) -> DataFram
     )
 
 
+def report_from_tuples(per_tuple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Second level of the report: sum the tuple counts per ``by`` group."""
+    by = list(by)
+    sums = [F.sum(name).cast("bigint").alias(name) for name in ISSUE_COUNTERS]
+    totals = [F.sum("_n").cast("bigint").alias("total_rows"), F.sum(F.col("_n") - 1).cast("bigint").alias("duplicates")]
+    agg = per_tuple.groupBy(*by).agg(*sums, *totals) if by else per_tuple.agg(*sums, *totals)
+    return report_from_totals(agg, by)
+
+
 def quality_report(
     df: DataFrame, by: Sequence[str] = (), tolerance: float = DEFAULT_TOLERANCE,
     duplicate_key: Sequence[str] = DUPLICATE_KEY,

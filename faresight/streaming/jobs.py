@@ -80,17 +80,33 @@ def stream_route_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_counters(spark: SparkSession, records_path: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Quality report over cleaned landed lines, counted as they arrive.
+    """Running quality report over cleaned landed lines, published after every piece.
 
-    State holds one row per duplicate-key tuple (row count and issue
-    counts), so duplicates are counted across all pieces; the report sums
-    the current tuples.
+    One streaming query keeps the row count and the nine issue counters (a
+    one-row state); another keeps the distinct duplicate-key tuples seen so
+    far (streaming de-duplication, nulls equal) and their count. Both
+    publish their full one-row table per piece; the report combines them,
+    with duplicates = rows - distinct tuples across all pieces.
     """
     cleaned = clean_fare_lines(stream_table(spark, records_path, max_files), REPORT_AS_OF)
-    tuples = QL.tuple_counts(cleaned)
-    log = UpdateLog(f"{out}/tuples", DUPLICATE_KEY)
-    finish(log.start(tuples, f"{out}/_checkpoint"))
-    return QL.report_from_tuples(log.current(spark, tuples.schema))
+    counters = cleaned.agg(F.count(F.lit(1)).alias("total_rows"),
+                           *[F.count_if(flag).alias(name) for name, flag in QL.issue_flags()])
+    distinct = cleaned.dropDuplicates(list(DUPLICATE_KEY)).agg(F.count(F.lit(1)).alias("distinct_tuples"))
+    finish(publish_complete(counters, f"{out}/counters", f"{out}/_checkpoint_counters"))
+    finish(publish_complete(distinct, f"{out}/distinct", f"{out}/_checkpoint_distinct"))
+    return current_quality_report(spark, out, counters.schema, distinct.schema)
+
+
+def current_quality_report(spark: SparkSession, out: str, counters_schema, distinct_schema) -> DataFrame:
+    """The quality report from the latest published counters and distinct-tuple count."""
+    counters = _read_back(spark, f"{out}/counters", counters_schema)
+    distinct = _read_back(spark, f"{out}/distinct", distinct_schema)
+    both = counters.unionByName(distinct, allowMissingColumns=True)
+    totals = both.agg(*[F.max(c).alias(c) for c in both.columns])
+    with_dups = totals.withColumn(
+        "duplicates", F.coalesce(F.col("total_rows"), F.lit(0)) - F.coalesce(F.col("distinct_tuples"), F.lit(0))
+    )
+    return QL.report_from_totals(with_dups)
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
