@@ -168,3 +168,13 @@ def lead_time_kpi(facts: DataFrame, bounds: Sequence[int] = LEAD_TIME_BOUNDS) ->
         _mean("total_fare").alias("avg_total_fare"),
         _mean("base_fare").alias("avg_base_fare"),
     )
+
+
+def class_and_stops_kpi(facts: DataFrame) -> DataFrame:
+    """Per (travel_class, stopovers): ``booking_count``, mean total and base fare and mean flight hours."""
+    return grouped(facts, ["travel_class", "stopovers"]).agg(
+        F.count(F.lit(1)).alias("booking_count"),
+        _mean("total_fare").alias("avg_total_fare"),
+        _mean("base_fare").alias("avg_base_fare"),
+        _mean("duration").alias("avg_duration"),
+    )

@@ -163,3 +163,15 @@ FARE_BY_BOOKING_LEAD_TIME_SQL = (
     "avg(total_fare) AS avg_total_fare, avg(base_fare) AS avg_base_fare "
     "FROM (SELECT *, days_before_departure AS d FROM fare_facts WHERE days_before_departure IS NOT NULL) GROUP BY 1, 2"
 )
+
+
+def fare_by_class_and_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings, mean fares and mean flight hours per cabin class and number of stops."""
+    return K.class_and_stops_kpi(_facts(spark, data_dir))
+
+
+FARE_BY_CLASS_AND_STOPS_SQL = (
+    "SELECT travel_class, stopovers, count(*) AS booking_count, avg(total_fare) AS avg_total_fare, "
+    "avg(base_fare) AS avg_base_fare, avg(CASE WHEN NOT isnan(duration) THEN duration END) AS avg_duration "
+    "FROM fare_facts WHERE travel_class IS NOT NULL AND stopovers IS NOT NULL GROUP BY travel_class, stopovers"
+)

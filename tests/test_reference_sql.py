@@ -59,6 +59,7 @@ PAIRS = {
     "airline_season_fare_matrix": (kpis.airline_season_fare_matrix, kpis.AIRLINE_SEASON_FARE_MATRIX_SQL),
     "monthly_route_volume": (kpis.monthly_route_volume, kpis.MONTHLY_ROUTE_VOLUME_SQL),
     "fare_by_booking_lead_time": (kpis.fare_by_booking_lead_time, kpis.FARE_BY_BOOKING_LEAD_TIME_SQL),
+    "fare_by_class_and_stops": (kpis.fare_by_class_and_stops, kpis.FARE_BY_CLASS_AND_STOPS_SQL),
     "complete_cases": (model.complete_cases, model.COMPLETE_CASES_SQL),
     "one_hot_encode_keys": (model.one_hot_encode_keys, model.ONE_HOT_ENCODE_KEYS_SQL),
     "hash_train_test_split": (model.hash_train_test_split, model.HASH_TRAIN_TEST_SPLIT_SQL),
