@@ -85,18 +85,27 @@ def audit_stamp(df: DataFrame, name: str, as_of: str | _dt.datetime | None = Non
     return df.withColumn(name, F.lit(as_of_text(as_of)).cast("timestamp_ntz"))
 
 
-def has_any_key(columns: Sequence[str]) -> Column:
-    """True when at least one of the key columns is present (not missing)."""
+def has_any_key(columns: Sequence[str], tokens: bool = True) -> Column:
+    """True when at least one key column is present.
+
+    With ``tokens`` a key is missing when null, '' or a missing-value token
+    (raw lines); without, only when null (keys already filled).
+    """
+    missing = is_missing if tokens else (lambda c: c.isNull())
     all_missing = F.lit(True)
     for k in columns:
-        all_missing = all_missing & is_missing(F.col(k))
+        all_missing = all_missing & missing(F.col(k))
     return ~all_missing
 
 
-def drop_keyless(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
-    """Drop rows whose key columns are all missing; one present key keeps a row."""
+def drop_keyless(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS, tokens: bool = True) -> DataFrame:
+    """Drop rows whose key columns are all missing; one present key keeps a row.
+
+    On raw lines (``tokens``) null, '' and the missing-value tokens are
+    missing. After keys are filled only null is, so no row is dropped there.
+    """
     present = [k for k in keys if k in df.columns]
-    return df.where(has_any_key(present)) if present else df
+    return df.where(has_any_key(present, tokens)) if present else df
 
 
 def clean_fare_lines(
@@ -105,8 +114,9 @@ def clean_fare_lines(
     """The ingest cleaning chain over raw text lines, in the order the job applies it.
 
     Keys are filled then stripped, fares parsed and the total repaired, times
-    parsed, ``created_at`` stamped, and rows without any key dropped (which no
-    longer fires once keys are filled). Other raw columns pass through as text.
+    parsed, ``created_at`` stamped, and rows without any key dropped, which
+    never fires once keys are filled (a blank key is '', not null), so every
+    line is kept. Other raw columns pass through as text.
     """
     return (
         raw.transform(fill_and_trim_keys)
@@ -114,7 +124,7 @@ def clean_fare_lines(
         .transform(repair_total)
         .transform(lambda df: parse_times(df, TIME_COLUMNS, layouts))
         .transform(lambda df: audit_stamp(df, "created_at", as_of))
-        .transform(drop_keyless)
+        .transform(lambda df: drop_keyless(df, KEY_COLUMNS, tokens=False))
     )
 
 

@@ -177,7 +177,7 @@ def stage_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = C.fill_and_trim_keys(read_table(spark, data_dir, FARE_RECORDS).select(*KEY_COLUMNS))
     ingest = raw.agg(F.lit("ingest").alias("stage"), F.count(F.lit(1)).alias("rows_in"),
-                     F.count_if(C.has_any_key(KEY_COLUMNS)).alias("rows_out"))
+                     F.count_if(C.has_any_key(KEY_COLUMNS, tokens=False)).alias("rows_out"))
     staged = read_table(spark, data_dir, FARE_STAGING)
     fact = staged.agg(F.lit("fact").alias("stage"), F.count(F.lit(1)).alias("rows_in"),
                       F.count_if(valid_booking()).alias("rows_out"))

@@ -277,16 +277,19 @@ def run_daily_batch(spark: SparkSession, data_dir: str, day: _dt.date | None = N
 
 
 def load_days(spark: SparkSession, records: DataFrame, files: DataFrame, days, fact_path: str,
-              as_of: str | _dt.datetime | None = None) -> int:
+              as_of: str | _dt.datetime | None = None, staging_path: str | None = None) -> int:
     """Build the fact rows of the given landing days (gate not applied) and replace
     those days' partitions of the fact table; ``batch_id`` is the day as YYYYMMDD.
 
+    As in the daily job, the days' lines are cleaned into a staging table
+    first and the facts built from it, so the parsing runs once per line.
     Rerunning a day replaces its earlier rows, so repeats change nothing.
     """
+    staging = staging_path or f"{fact_path.rstrip('/')}_staging"
     lines = lines_of_days(spread(records), files, sorted(set(days)))
-    staged = clean_fare_lines(lines, as_of).withColumn("batch_id", F.date_format("landing_day", "yyyyMMdd"))
-    facts = build_fact(staged.drop("landing_day", "file_id", "line_no", "received_at"), as_of)
-    return overwrite_partitions(facts, fact_path, ["batch_id"])
+    cleaned = clean_fare_lines(lines, as_of).withColumn("batch_id", F.date_format("landing_day", "yyyyMMdd"))
+    overwrite_table(cleaned.drop("landing_day", "file_id", "line_no", "received_at"), staging)
+    return overwrite_partitions(build_fact(spark.read.parquet(staging), as_of), fact_path, ["batch_id"])
 
 
 def reload_batch_idempotent(spark: SparkSession, data_dir: str, runs=None, as_of: str = REPORT_AS_OF) -> DataFrame:

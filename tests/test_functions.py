@@ -111,3 +111,14 @@ def test_off_peak_is_peak_by_default_but_not_when_listed(spark):
 def test_header_rule_on_driver_and_in_spark(spark, raw, clean):
     assert clean_column_name(raw) == clean
     assert _one_col(spark, [raw]).select(clean_header_expr(F.col("v"))).first()[0] == clean
+
+
+def test_cleaning_keeps_a_line_whose_keys_are_all_blank(spark):
+    from faresight.operators.cleaning import clean_fare_lines, drop_keyless
+
+    raw = spark.createDataFrame([("  ", " ", "\t", "100", "10", "110"), (None, "NA", "", "1", "1", "2")],
+                                "airline string, source string, destination string, base_fare string, "
+                                "tax_and_surcharge string, total_fare string")
+    cleaned = clean_fare_lines(raw, "2025-01-01 00:00:00").select("airline", "source", "destination").collect()
+    assert [tuple(r) for r in cleaned] == [("", "", ""), ("Unknown", "Unknown", "Unknown")]
+    assert drop_keyless(raw).count() == 1
