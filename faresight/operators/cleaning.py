@@ -32,8 +32,12 @@ def null_tokens(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 
 def fill_key(c: Column, default: str = UNKNOWN_KEY) -> Column:
-    """Missing key gives ``default``; otherwise strip white space (so blank gives '')."""
-    return F.when(is_missing(c), F.lit(default)).otherwise(strip_space(c))
+    """Missing key gives ``default``; otherwise strip white space (so blank gives '').
+
+    The result is never null, and is declared so (the coalesce changes no
+    value), which lets the optimizer drop later null checks on filled keys.
+    """
+    return F.when(is_missing(c), F.lit(default)).otherwise(F.coalesce(strip_space(c), F.lit("")))
 
 
 def fill_and_trim_keys(
