@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from faresight.operators import KEY_COLUMNS
 from faresight.operators.parallelism import spread
+from faresight.runtime import checkpoint_root
 
 NUMERIC_FEATURES = ("base_fare", "tax_and_surcharge")
 PEAK_FEATURE = "is_peak_season"
@@ -160,6 +161,7 @@ def fit_fare_model(complete: DataFrame, num_trees: int = NUM_TREES, seed: int =
                    max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS,
                    split_seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT) -> PipelineModel:
     """Encoding over all complete rows, forest over the training side; one PipelineModel."""
+    checkpoint_root(complete.sparkSession)  # the node-id cache checkpoints there
     encoding = fit_encoding(complete)
     train, _ = split(complete, split_seed, test_percent)
     fitted = forest(num_trees, seed, max_depth, max_bins).fit(spread(assemble(encoding, train)))

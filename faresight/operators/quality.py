@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from faresight.functions.money import nan_to_null
 from faresight.operators import DUPLICATE_KEY, FARE_COLUMNS, KEY_COLUMNS, REQUIRED_COLUMNS
+from faresight.runtime import checkpoint_root
 
 DEFAULT_TOLERANCE = 0.01
 DEFAULT_THRESHOLD = 90.0
@@ -253,6 +254,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     all values of a column. Returns ``{column: [quantile per prob]}``.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pid = F.spark_partition_id()
     # A random tiebreaker spreads copies of one value over several partitions,

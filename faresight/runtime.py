@@ -20,14 +20,17 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a local one only if unset."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    """The shared checkpoint folder of the session, a local one only if none is set.
+
+    ``spark.checkpoint.dir`` is fixed when the session starts; when it is
+    absent the SparkContext's checkpoint folder is used, and only when that
+    is unset too (as in local tests) is a new local folder chosen for it.
+    """
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="faresight-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="faresight-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
