@@ -132,6 +132,18 @@ def clean_fare_lines(
     )
 
 
+# Types the typed staging table gives the text columns that cleaning passes through.
+EXTRA_COLUMN_TYPES = {"duration": "double", "booking_date": "date", "days_before_departure": "bigint"}
+
+
+def type_extras(df: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
+    """Cast pass-through text columns to the typed staging types; text that does not
+    parse becomes null (blank and token values included)."""
+    types = EXTRA_COLUMN_TYPES if types is None else types
+    text = {n for n, t in df.dtypes if t == "string"}
+    return df.withColumns({c: strip_space(col(c)).try_cast(t) for c, t in types.items() if c in text})
+
+
 def fares_without_nan(df: DataFrame, columns: Sequence[str] = FARE_COLUMNS) -> DataFrame:
     """Read NaN fares as null (for stores that cannot hold NaN)."""
     present = [c for c in columns if c in df.columns]

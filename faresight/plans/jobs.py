@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.operators import quality as QL
-from faresight.operators.cleaning import clean_fare_lines, fares_without_nan, preview
+from faresight.operators.cleaning import clean_fare_lines, fares_without_nan, preview, type_extras
 from faresight.operators.enrich import build_fact
 from faresight.operators import model as M
 from faresight.operators.joins import bounded_broadcast
@@ -22,6 +22,7 @@ from faresight.operators.parallelism import spread
 from faresight.plans import REPORT_AS_OF
 from faresight.plans.cleaning import STAGED_LINE_COLUMNS
 from faresight.plans.kpis import stack_kpis
+from faresight.plans.model import fitted_fare_model
 from faresight.runtime import work_dir
 from faresight.sources.csv import read_fare_csv
 from faresight.sources.sinks import append_table, overwrite_partitions, overwrite_table
@@ -193,8 +194,6 @@ def evaluate(model, complete: DataFrame) -> DataFrame:
 
 def retrain_fare_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Retrain the fare forest on the fact table, save it and report its hold-out error."""
-    from faresight.plans.model import fitted_fare_model
-
     target = model_path or work_dir(spark, "fare_model")
     facts = read_table(spark, data_dir, FARE_FACTS)
     model = fitted_fare_model(spark, data_dir)
@@ -247,7 +246,7 @@ def run_daily(spark: SparkSession, records: DataFrame, files: DataFrame, day: _d
     if not verdict.passed:
         return DailyResult(day, ingest.rows_read, row["quality_score"], False, 0)
     batch_id = day.strftime("%Y%m%d")
-    typed = staged.drop("file_id", "line_no", "received_at")
+    typed = type_extras(staged.drop("file_id", "line_no", "received_at"))
     appended = append_facts(typed, fact_path, as_of, batch_id=batch_id)
     facts = read_partitioned(spark, fact_path)
     if history is not None:
@@ -289,7 +288,8 @@ def load_days(spark: SparkSession, records: DataFrame, files: DataFrame, days, f
     lines = lines_of_days(spread(records), files, sorted(set(days)))
     cleaned = clean_fare_lines(lines, as_of).withColumn("batch_id", F.date_format("landing_day", "yyyyMMdd"))
     overwrite_table(cleaned.drop("landing_day", "file_id", "line_no", "received_at"), staging)
-    return overwrite_partitions(build_fact(spark.read.parquet(staging), as_of), fact_path, ["batch_id"])
+    facts = build_fact(type_extras(spark.read.parquet(staging)), as_of)
+    return overwrite_partitions(facts, fact_path, ["batch_id"])
 
 
 def reload_batch_idempotent(spark: SparkSession, data_dir: str, runs=None, as_of: str = REPORT_AS_OF) -> DataFrame:

@@ -122,3 +122,13 @@ def test_cleaning_keeps_a_line_whose_keys_are_all_blank(spark):
     cleaned = clean_fare_lines(raw, "2025-01-01 00:00:00").select("airline", "source", "destination").collect()
     assert [tuple(r) for r in cleaned] == [("", "", ""), ("Unknown", "Unknown", "Unknown")]
     assert drop_keyless(raw).count() == 1
+
+
+def test_type_extras_casts_text_and_nulls_the_rest(spark):
+    from faresight.operators.cleaning import type_extras
+
+    df = spark.createDataFrame([(" 3.5 ", "2025-01-02", "12"), ("NA", "02/01/2025", "x")],
+                               "duration string, booking_date string, days_before_departure string")
+    rows = [tuple(r) for r in type_extras(df).collect()]
+    assert rows == [(3.5, dt.date(2025, 1, 2), 12), (None, None, None)]
+    assert dict(type_extras(df).dtypes) == {"duration": "double", "booking_date": "date", "days_before_departure": "bigint"}
