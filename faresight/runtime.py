@@ -19,6 +19,41 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+# Settings the jobs are designed for: adaptive execution (partition coalescing,
+# skew-join splitting, runtime broadcast choice), RocksDB for large streaming
+# state, and 128 MB scan splits.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
+def build_session(app_name: str = "faresight", master: str | None = None,
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with :data:`CLUSTER_SETTINGS`; on a cluster the checkpoint folder
+    comes from the cluster's own ``spark.checkpoint.dir``.
+
+    ``shuffle_partitions`` should give partitions of roughly 100-200 MB of
+    shuffled data at the target size (adaptive execution merges small ones).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    settings = dict(CLUSTER_SETTINGS)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    settings.update(extra or {})
+    for key, value in settings.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, a local one only if none is set.
 

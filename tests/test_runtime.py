@@ -21,3 +21,17 @@ def test_work_dirs_are_new_folders_below_the_checkpoint_root(spark):
     root = checkpoint_root(spark)
     a, b = work_dir(spark, "kpis"), work_dir(spark, "kpis")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_cluster_settings_are_valid_spark_settings(spark):
+    from faresight.runtime import CLUSTER_SETTINGS
+
+    for key, value in CLUSTER_SETTINGS.items():
+        if key.startswith("spark.sql.") and "stateStore" not in key:
+            previous = spark.conf.get(key, None)
+            spark.conf.set(key, value)
+            assert spark.conf.get(key) == value
+            if previous is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, previous)
