@@ -28,7 +28,9 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     The row count is observed during the write itself, with no second pass.
     """
     seen = Observation("rows_written")
-    writer = _grouped_for(df.observe(seen, F.count(F.lit(1)).alias("rows")), partition_by).write.mode("append")
+    # Observed after any exchange, in the write stage, so a retried map stage
+    # never counts rows twice.
+    writer = _grouped_for(df, partition_by).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -39,7 +41,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     """Replace only the partitions present in ``df``; others stay. Returns rows written."""
     seen = Observation("rows_written")
     (
-        _grouped_for(df.observe(seen, F.count(F.lit(1)).alias("rows")), partition_by)
+        _grouped_for(df, partition_by).observe(seen, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
