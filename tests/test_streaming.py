@@ -88,3 +88,26 @@ def test_running_kpi_equals_batch(spark, scratch):
         df.coalesce(1).write.mode("append").parquet(f"{scratch}/facts")
     streamed = S.run_complete_kpi(spark, f"{scratch}/facts", f"{scratch}/out", K.airline_kpi, max_files=1)
     assert _sorted(streamed.collect()) == _sorted(K.airline_kpi(facts).collect())
+
+
+def test_daily_volume_and_fact_append_resume_after_a_stop(spark, scratch):
+    from faresight.operators.enrich import build_fact
+    from faresight.plans.jobs import ingest_lines
+
+    records, _ = _setup(spark, scratch, PIECES[:1])
+    S.run_daily_landing_volume(spark, records, f"{scratch}/vol", max_files=1)
+    _write_pieces(spark, scratch, PIECES)
+    volume = {r["day"].isoformat(): (r["lines"], r["files"]) for r in S.run_daily_landing_volume(spark, records, f"{scratch}/vol", 1).collect()}
+    assert volume == {"2025-01-01": (6, 3), "2025-01-03": (2, 2)}
+
+    ingest_lines(spark.read.parquet(records), f"{scratch}/staging", "2025-01-05 00:00:00")
+    staged = spark.read.parquet(f"{scratch}/staging").drop("file_id", "line_no", "received_at")
+    from faresight.operators.cleaning import type_extras
+    staged = type_extras(staged)
+    halves = staged.randomSplit([0.5, 0.5], seed=3)
+    halves[0].coalesce(1).write.parquet(f"{scratch}/typed")
+    S.run_fact_append(spark, f"{scratch}/typed", f"{scratch}/facts", max_files=1)
+    halves[1].coalesce(1).write.mode("append").parquet(f"{scratch}/typed")
+    streamed = S.run_fact_append(spark, f"{scratch}/typed", f"{scratch}/facts", max_files=1).drop("processed_at")
+    batch = build_fact(spark.read.parquet(f"{scratch}/typed"), "2025-01-05 00:00:00").drop("processed_at")
+    assert _sorted(streamed.collect()) == _sorted(batch.select(*streamed.columns).collect())
