@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from faresight.functions.money import nan_to_null
 from faresight.operators import DUPLICATE_KEY, FARE_COLUMNS, KEY_COLUMNS, REQUIRED_COLUMNS
+from faresight.operators.joins import bounded_broadcast
 from faresight.runtime import checkpoint_root
 
 DEFAULT_TOLERANCE = 0.01
@@ -242,74 +243,74 @@ def _values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(pairs.alias("p")).select("p.*").where(F.col("v").isNotNull())
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES) -> dict:
-    """Exact quantiles of each column, interpolating linearly between order statistics.
-
-    The values are range-partitioned and sorted across the cluster (equal
-    values split over partitions by a random tiebreaker), then checkpointed
-    so every position is fixed even if an executor is lost.
-    Counting the rows of each partition (one small row per partition and
-    column) gives every value's global rank, so only the few order
-    statistics the quantiles need are fetched. No task or buffer ever holds
-    all values of a column. Returns ``{column: [quantile per prob]}``.
+def grouped_exact_quantiles(pairs: DataFrame, group: str, value: str, probs: Sequence[float]) -> dict:
+    """Exact quantiles of ``value`` per ``group``, interpolating linearly between
+    order statistics (``p * (n - 1)``, as for 1, 2, 3, 4 → 1.75, 2.5, 3.25).
+
+    The rows are range-partitioned and sorted by (group, value) across the
+    cluster, with a random tiebreaker so copies of one value spread over
+    partitions, then checkpointed so every position is fixed even if an
+    executor is lost. Counting rows per partition and group (one small row
+    each) gives every row's rank, so only the order statistics the quantiles
+    need are fetched. No task or buffer holds a whole group. Null values are
+    skipped. Returns ``{group: [quantile per prob]}``; a group without values
+    is absent.
     """
-    spark = df.sparkSession
+    spark = pairs.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pid = F.spark_partition_id()
-    # A random tiebreaker spreads copies of one value over several partitions,
-    # so a value held by a large share of rows never lands in a single task.
     ordered = (
-        _values(df, columns).withColumn("tie", F.rand(17))
-        .repartitionByRange(parts, "column_name", "v", "tie").sortWithinPartitions("column_name", "v", "tie")
+        pairs.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
+        .where(F.col("v").isNotNull()).withColumn("tie", F.rand(17))
+        .repartitionByRange(parts, "g", "v", "tie").sortWithinPartitions("g", "v", "tie")
         .withColumn("pid", pid)
         .withColumn("pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
         .checkpoint(eager=True)
     )
-    segments = ordered.groupBy("column_name", "pid").agg(
-        F.count(F.lit(1)).alias("n"), F.min("pos").alias("first")
-    ).collect()
-    where = {}  # (column, rank) -> (pid, pos)
-    wanted = {}
-    for c in columns:
-        segs = sorted((r["pid"], r["n"], r["first"]) for r in segments if r["column_name"] == c)
+    segments = ordered.groupBy("g", "pid").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first")).collect()
+    by_group: dict = {}
+    for r in segments:
+        by_group.setdefault(r["g"], []).append((r["pid"], r["n"], r["first"]))
+    targets, sizes = [], {}
+    for g, segs in by_group.items():
+        segs.sort()
         total = sum(n for _, n, _ in segs)
-        wanted[c] = total
-        if total == 0:
-            continue
+        sizes[g] = total
         ranks = set()
         for p in probs:
             h = p * (total - 1)
             ranks |= {math.floor(h), math.ceil(h)}
         offset = 0
         for part, n, first in segs:
-            for rank in ranks:
-                if offset <= rank < offset + n:
-                    where[(c, rank)] = (part, first + rank - offset)
+            targets += [(g, rank, part, first + rank - offset) for rank in ranks if offset <= rank < offset + n]
             offset += n
-    values = {}
-    if where:
-        cond = F.lit(False)
-        for (c, _), (part, pos) in where.items():
-            cond = cond | ((F.col("column_name") == c) & (F.col("pid") == part) & (F.col("pos") == pos))
-        found = {(r["column_name"], r["pid"], r["pos"]): r["v"] for r in ordered.where(cond).collect()}
-        values = {key: found[(key[0], *loc)] for key, loc in where.items()}
+    if not targets:
+        return {}
+    wanted = spark.createDataFrame(
+        [(part, pos, rank) for _, rank, part, pos in targets], "pid int, pos bigint, rank bigint"
+    )
+    found = ordered.join(bounded_broadcast(wanted), ["pid", "pos"]).select("g", "rank", "v").collect()
+    values = {(r["g"], r["rank"]): r["v"] for r in found}
     result = {}
-    for c in columns:
-        total = wanted[c]
+    for g, total in sizes.items():
         out = []
         for p in probs:
-            if total == 0:
-                out.append(None)
-                continue
             h = p * (total - 1)
             lo, hi = math.floor(h), math.ceil(h)
-            a, b = values[(c, lo)], values[(c, hi)]
+            a, b = values[(g, lo)], values[(g, hi)]
             out.append(a if lo == hi else (hi - h) * a + (h - lo) * b)
-        result[c] = out
+        result[g] = out
     return result
 
 
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES) -> dict:
+    """Exact quantiles of each column (see :func:`grouped_exact_quantiles`);
+    ``{column: [quantile per prob]}``, with ``None`` for a column without values."""
+    found = grouped_exact_quantiles(_values(df, columns), "column_name", "v", probs)
+    return {c: found.get(c, [None] * len(probs)) for c in columns}
+
+
 def describe_fares(
     df: DataFrame, columns: Sequence[str] = FARE_COLUMNS, exact: bool = True, accuracy: int = 10000
 ) -> DataFrame:

@@ -175,3 +175,15 @@ FARE_BY_CLASS_AND_STOPS_SQL = (
     "avg(base_fare) AS avg_base_fare, avg(CASE WHEN NOT isnan(duration) THEN duration END) AS avg_duration "
     "FROM fare_facts WHERE travel_class IS NOT NULL AND stopovers IS NOT NULL GROUP BY travel_class, stopovers"
 )
+
+
+def fare_percentiles_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings and exact 10th, 50th and 90th percentile total fare per airline."""
+    return K.airline_fare_percentiles(_facts(spark, data_dir))
+
+
+FARE_PERCENTILES_BY_AIRLINE_SQL = (
+    "SELECT airline, count(*) AS booking_count, quantile_cont(t, 0.1) AS p10, quantile_cont(t, 0.5) AS p50, "
+    "quantile_cont(t, 0.9) AS p90 FROM (SELECT airline, CASE WHEN NOT isnan(total_fare) THEN total_fare END AS t "
+    "FROM fare_facts WHERE airline IS NOT NULL) GROUP BY airline"
+)

@@ -60,6 +60,7 @@ PAIRS = {
     "monthly_route_volume": (kpis.monthly_route_volume, kpis.MONTHLY_ROUTE_VOLUME_SQL),
     "fare_by_booking_lead_time": (kpis.fare_by_booking_lead_time, kpis.FARE_BY_BOOKING_LEAD_TIME_SQL),
     "fare_by_class_and_stops": (kpis.fare_by_class_and_stops, kpis.FARE_BY_CLASS_AND_STOPS_SQL),
+    "fare_percentiles_by_airline": (kpis.fare_percentiles_by_airline, kpis.FARE_PERCENTILES_BY_AIRLINE_SQL),
     "complete_cases": (model.complete_cases, model.COMPLETE_CASES_SQL),
     "one_hot_encode_keys": (model.one_hot_encode_keys, model.ONE_HOT_ENCODE_KEYS_SQL),
     "hash_train_test_split": (model.hash_train_test_split, model.HASH_TRAIN_TEST_SPLIT_SQL),
