@@ -24,11 +24,13 @@ from faresight.operators import KEY_COLUMNS
 from faresight.operators.parallelism import spread
 from faresight.runtime import checkpoint_root
 
+# Model inputs besides the three keys, and the label.
 NUMERIC_FEATURES = ("base_fare", "tax_and_surcharge")
 PEAK_FEATURE = "is_peak_season"
 TARGET = "total_fare"
 MODEL_INPUTS = (*KEY_COLUMNS, *NUMERIC_FEATURES, PEAK_FEATURE, TARGET)
 
+# Split seed and held-out share (percent), and the forest's size and seed.
 SPLIT_SEED = 42
 TEST_PERCENT = 20
 NUM_TREES = 100

@@ -20,6 +20,7 @@ from faresight.operators import DUPLICATE_KEY, FARE_COLUMNS, KEY_COLUMNS, REQUIR
 from faresight.operators.joins import bounded_broadcast
 from faresight.runtime import checkpoint_root
 
+# Largest accepted gap between a total and base + tax, and the passing score.
 DEFAULT_TOLERANCE = 0.01
 DEFAULT_THRESHOLD = 90.0
 
