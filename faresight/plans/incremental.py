@@ -205,8 +205,8 @@ def kpi_from_state(spark: SparkSession, store: str) -> DataFrame:
     state, _ = _state_at(spark, store, _latest_version(spark, store))
     return state.select(
         "airline",
-        (F.col("sum_base") / F.col("n_base")).alias("avg_base_fare"),
-        (F.col("sum_total") / F.col("n_total")).alias("avg_total_fare"),
+        F.try_divide(F.col("sum_base"), F.col("n_base")).alias("avg_base_fare"),
+        F.try_divide(F.col("sum_total"), F.col("n_total")).alias("avg_total_fare"),
         F.col("rows").alias("booking_count"),
     )
 

@@ -142,10 +142,10 @@ def refresh_kpis(facts: DataFrame, kpi_dir: str) -> dict[str, str]:
             present = present & F.col(k).isNotNull()
         return grain.where(present).groupBy(*keys).agg(*measures)
 
-    mean_total = (F.sum("sum_total") / F.sum("n_total"))
+    mean_total = F.try_divide(F.sum("sum_total"), F.sum("n_total"))
     tables = {
         "kpi_avg_fare_by_airline": rollup(["airline"], [
-            (F.sum("sum_base") / F.sum("n_base")).alias("avg_base_fare"), mean_total.alias("avg_total_fare"),
+            F.try_divide(F.sum("sum_base"), F.sum("n_base")).alias("avg_base_fare"), mean_total.alias("avg_total_fare"),
             F.sum("rows").cast("bigint").alias("booking_count")]),
         "kpi_seasonal_variation": rollup(["season", "is_peak_season"], [
             mean_total.alias("avg_fare"), F.sum("rows").cast("bigint").alias("booking_count")]),
