@@ -38,7 +38,8 @@ def test_repair_is_idempotent(spark, rows):
 @given(st.lists(ROW, min_size=1, max_size=40))
 def test_kpi_counts_sum_to_rows_with_keys(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA).withColumn("season", F.lit("Regular"))
-    assert K.airline_kpi(df).agg(F.sum("booking_count")).first()[0] == sum(1 for r in rows if r[0] is not None)
+    assert (K.airline_kpi(df).agg(F.coalesce(F.sum("booking_count"), F.lit(0))).first()[0]
+            == sum(1 for r in rows if r[0] is not None))
     assert (K.route_kpi(df).agg(F.coalesce(F.sum("booking_count"), F.lit(0))).first()[0]
             == sum(1 for r in rows if r[1] is not None and r[2] is not None))
 
