@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -36,6 +36,7 @@ def test_repair_is_idempotent(spark, rows):
 
 @SETTINGS
 @given(st.lists(ROW, min_size=1, max_size=40))
+@example(rows=[(None, "Alpha", "Alpha", None, None, None, False)])
 def test_kpi_counts_sum_to_rows_with_keys(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA).withColumn("season", F.lit("Regular"))
     assert (K.airline_kpi(df).agg(F.coalesce(F.sum("booking_count"), F.lit(0))).first()[0]
