@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import deque
 from functools import lru_cache
 
@@ -28,7 +29,9 @@ from faresight.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 500_000
+WORD_END = "</w>"
+PUNCTUATION = ".,;:!?&%$#*|()[]-\"'"
 RANK_PARTS = 64
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -37,28 +40,63 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class ChunkTokenizer:
     """Token ids of texts, with the ids of recent white-space-free chunks remembered.
 
-    Fits tokenizers that drop white space and never join characters across
-    it: a text then has the ids of its chunks in a row. Ids are little-endian
-    unsigned 32-bit values.
+    Fits tokenizers that drop white space, split letters from punctuation and
+    mark the end of each word: a text then has the ids of its chunks in a row,
+    and a word the same ids with or without punctuation after it. Ids are
+    little-endian unsigned 32-bit values.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.chunks: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _learn_each(self, parts: list[str]) -> None:
+        for part, coded in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self.words[part] = array("I", coded.ids).tobytes()
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words of letters together; their ids are told apart by the word ends."""
+        coded = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        ids = np.array(coded, "<u4")
+        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) != len(words):  # lower-casing can turn a letter into two signs
+            self._learn_each(words)
+            return
+        body, start = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist()):
+            self.words[word] = body[start:end]
+            start = end
+
+    def _learn(self, chunks: list[bytes]) -> None:
+        split = []
+        for chunk in chunks:
+            text = chunk.decode()
+            word = text.rstrip(PUNCTUATION)
+            split.append((chunk, word, text[len(word):]) if word.isalpha() else (chunk, "", text))
+        words = list({w for _, w, _ in split if w and w not in self.words})
+        for at in range(0, len(words), 5_000):
+            self._learn_words(words[at: at + 5_000])
+        self._learn_each(list({rest for _, _, rest in split if rest and rest not in self.words}))
+        self.words[""] = b""
+        for chunk, word, rest in split:
+            self.chunks[chunk] = self.words[word] + self.words[rest]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as bytes."""
         split = [t.split() for t in texts]
-        new = list({c for chunks in split for c in chunks if c not in self.known})
-        if len(self.known) + len(new) > REMEMBERED_CHUNKS:
-            self.known.clear()
-            new = list({c for chunks in split for c in chunks})
-        for at in range(0, len(new), 10_000):
-            part = new[at: at + 10_000]
-            for chunk, coded in zip(part, self.tokenizer.encode_batch_fast([c.decode() for c in part], add_special_tokens=False)):
-                self.known[chunk] = np.array(coded.ids, "<u4").tobytes()
-        find = self.known.__getitem__
+        new = {c for chunks in split for c in chunks if c not in self.chunks}
+        if len(self.chunks) + len(new) > REMEMBERED_CHUNKS:
+            self.chunks.clear()
+            new = {c for chunks in split for c in chunks}
+        if len(self.words) > REMEMBERED_CHUNKS:
+            self.words.clear()
+        self._learn(list(new))
+        find = self.chunks.__getitem__
         return [b"".join(map(find, chunks)) for chunks in split]
 
 
