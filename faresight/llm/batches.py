@@ -125,6 +125,19 @@ def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return span_hashes(hashes, at, at + n)
 
 
+def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For every ``window`` consecutive hashes, the position of the smallest (the first of equals)."""
+    if len(hashes) < window:
+        return np.zeros(0, np.int64)
+    best, reach = np.arange(len(hashes)), 1
+    while reach < window:
+        step = min(reach, window - reach)
+        left, right = best[:-step], best[step:]
+        best = np.where(hashes[right] < hashes[left], right, left)
+        reach += step
+    return best
+
+
 def held_out(modulus: int, remainder: int, id_col: str = "doc_id"):
     """Whether crc32 of the id as text leaves ``remainder``: the fixed held-out fold."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % modulus == remainder, F.lit(False))

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.llm.batches import (
-    BYTE_CODES, LOWER, byte_table, id_and_text, run_hashes, span_hashes, text_bytes, text_slices, word_spans,
+    BYTE_CODES, LOWER, byte_table, id_and_text, run_hashes, span_hashes, text_bytes, text_slices, window_minima,
+    word_spans,
 )
 from faresight.sources.tables import read_table
 
@@ -32,16 +33,8 @@ IN_WORD = byte_table(lambda b: 48 <= b <= 57 or 97 <= b <= 122 or b >= 128)
 
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     """Positions of the smallest hash (the first of equals) of every ``window`` consecutive ones."""
-    if len(hashes) < window:
-        return np.zeros(0, np.int64)
-    best = np.arange(len(hashes))
-    reach = 1
-    while reach < window:
-        step = min(reach, window - reach)
-        left, right = best[:-step], best[step:]
-        best = np.where(hashes[right] < hashes[left], right, left)
-        reach += step
-    return best[np.r_[True, best[1:] != best[:-1]]]
+    best = window_minima(hashes, window)
+    return best[np.r_[True, best[1:] != best[:-1]]] if len(best) else best
 
 
 class BenchmarkIndex:
