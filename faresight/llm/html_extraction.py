@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faresight.llm.batches import materialize
 from faresight.sources.tables import read_table
 
 MIN_PAGES = 200
@@ -162,7 +163,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     rows = pages.select(
         F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"),
         F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[a-zA-Z]+://([^/?#:]+)", 1)).alias("host"))
-    dropped = low_importance_nodes(rows.select("host", "html"))
+    dropped = materialize(low_importance_nodes(rows.select("host", "html")), "style-trees")
 
     def run(batches):
         for batch in batches:
