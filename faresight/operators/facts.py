@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faresight.operators.joins import bounded_broadcast
+from faresight.operators.joins import stored_side
 
 
 def loads(facts: DataFrame) -> DataFrame:
@@ -40,5 +40,5 @@ def dedupe_reloads(facts: DataFrame) -> DataFrame:
     one row per batch and is broadcast when its checked size allows, so the
     fact table itself is never shuffled.
     """
-    keep = bounded_broadcast(latest_loads(facts))
+    keep = stored_side(latest_loads(facts))
     return facts.join(keep, ["batch_id", "processed_at"], "left_semi").select(*facts.columns)

@@ -1,22 +1,20 @@
-"""Joins against small tables whose size is checked before broadcasting."""
+"""Small computed sides of joins, stored so that Spark knows their real size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest row count this library broadcasts. Dimension-like inputs here
-# (per-batch maxima, landing manifests, vocabularies) stay far below it.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from faresight.runtime import work_dir
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast only when it has at most ``max_rows`` rows.
+def stored_side(small: DataFrame) -> DataFrame:
+    """Write a computed join side to a new folder and read it back.
 
-    ``small`` is persisted first, so the size check and the join read it once.
-    Beyond the bound it stays a normal input and Spark plans a shuffle join,
-    with adaptive execution splitting skewed partitions.
+    Spark then plans the join by the side's bytes: a small one is broadcast, a
+    large one is shuffled with skew handling. Each call stores current data, so
+    nothing read earlier in the session is used again.
     """
-    small = small.persist()
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
+    spark = small.sparkSession
+    path = work_dir(spark, "join_side")
+    small.write.parquet(path)
+    return spark.read.schema(small.schema).parquet(path)

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faresight.operators import KEY_COLUMNS
-from faresight.operators.parallelism import spread
 from faresight.runtime import checkpoint_root
 
 # Model inputs besides the three keys, and the label.
@@ -41,6 +40,7 @@ MAX_DEPTH = 8
 MAX_BINS = 128
 # Split statistics each training task may hold at once. Small buffers keep
 # many concurrent tasks within a modest heap at the cost of a few more passes.
+TRAINING_PARTITIONS = 16
 MAX_MEMORY_MB = 32
 
 # Prefix of every category value inside the model, so that '' is a valid label.
@@ -161,12 +161,20 @@ def forest(num_trees: int = NUM_TREES, seed: int = FOREST_SEED, max_depth: int =
 
 def fit_fare_model(complete: DataFrame, num_trees: int = NUM_TREES, seed: int = FOREST_SEED,
                    max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS,
-                   split_seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT) -> PipelineModel:
-    """Encoding over all complete rows, forest over the training side; one PipelineModel."""
+                   split_seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT,
+                   partitions: int = TRAINING_PARTITIONS) -> PipelineModel:
+    """Encoding over all complete rows, forest over the training side; one PipelineModel.
+
+    Raise ``partitions`` for large tables; the model depends on it, not on the cluster.
+    """
     checkpoint_root(complete.sparkSession)  # the node-id cache checkpoints there
     encoding = fit_encoding(complete)
     train, _ = split(complete, split_seed, test_percent)
-    fitted = forest(num_trees, seed, max_depth, max_bins).fit(spread(assemble(encoding, train)))
+    # Trees sample rows by partition: a fixed number of partitions, dealt and sorted by content,
+    # gives the same model on any number of cores.
+    columns = sorted(c for c in train.columns if c in (*KEY_COLUMNS, *NUMERIC_FEATURES, PEAK_FEATURE, TARGET))
+    dealt = train.repartition(partitions, *columns).sortWithinPartitions(*columns)
+    fitted = forest(num_trees, seed, max_depth, max_bins).fit(assemble(encoding, dealt))
     return PipelineModel(stages=[*encoding.stages, fitted])
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from faresight.functions.money import nan_to_null
 from faresight.operators import DUPLICATE_KEY, FARE_COLUMNS, KEY_COLUMNS, REQUIRED_COLUMNS
-from faresight.operators.joins import bounded_broadcast
 from faresight.runtime import checkpoint_root
 
 # Largest accepted gap between a total and base + tax, and the passing score.
@@ -291,7 +290,7 @@ def grouped_exact_quantiles(pairs: DataFrame, group: str, value: str, probs: Seq
     wanted = spark.createDataFrame(
         [(part, pos, rank) for _, rank, part, pos in targets], "pid int, pos bigint, rank bigint"
     )
-    found = ordered.join(bounded_broadcast(wanted), ["pid", "pos"]).select("g", "rank", "v").collect()
+    found = ordered.join(wanted, ["pid", "pos"]).select("g", "rank", "v").collect()
     values = {(r["g"], r["rank"]): r["v"] for r in found}
     result = {}
     for g, total in sizes.items():

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faresight.operators.cleaning import clean_fare_lines
-from faresight.operators.joins import bounded_broadcast
+from faresight.operators.joins import stored_side
 from faresight.plans import REPORT_AS_OF
 from faresight.runtime import path_exists, work_dir
 from faresight.sources.sinks import overwrite_partitions
 from faresight.sources.tables import FARE_FACTS, FARE_RECORDS, LANDING_FILES, read_table
 
-_COMMITTED_SCHEMA = "file_id bigint, file_name string, step string"
+_COMMITTED_SCHEMA = "file_id bigint, file_name string, step string, load int"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -65,11 +65,11 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, records: DataFrame,
 
     One run loads every pending step (landing quarter), or the first
     ``max_steps`` of them, as a run stopped early would. The cleaned lines go
-    to ``<store>/staging`` partitioned by step in one write that replaces
-    just those partitions; only then are the files recorded in
-    ``<store>/committed``. A run stopped before its commit is replayed whole
-    by the next run and overwrites its own partitions, so no file is loaded
-    twice.
+    to ``<store>/staging`` in a partition of their own, ``load``, numbered after
+    the last committed one; only then are the files recorded in
+    ``<store>/committed``. A run stopped before its commit left lines under the
+    number that the next run uses, which overwrites them. Lines of committed
+    runs are never touched, and no file is loaded twice.
     """
     committed_path, staging_path = f"{store}/committed", f"{store}/staging"
     committed = _read_or_empty(spark, committed_path, _COMMITTED_SCHEMA)
@@ -79,11 +79,11 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, records: DataFrame,
         steps = steps[:max_steps]
     if not steps:
         return 0
-    run_files = bounded_broadcast(todo.where(F.col("step").isin(steps)))
-    lines = records.join(run_files.select("file_id", "step"), "file_id")
-    overwrite_partitions(clean_fare_lines(lines, as_of), staging_path, ["step"])
+    load = (committed.agg(F.max("load")).first()[0] or 0) + 1
+    run_files = stored_side(todo.where(F.col("step").isin(steps)).withColumn("load", F.lit(load)))
+    lines = records.join(run_files.select("file_id", "load"), "file_id")
+    overwrite_partitions(clean_fare_lines(lines, as_of), staging_path, ["load"])
     run_files.write.mode("append").parquet(committed_path)
-    run_files.unpersist()
     return len(steps)
 
 
@@ -99,7 +99,7 @@ def ingest_new_files_only(spark: SparkSession, data_dir: str, stop_after: int =
     ingest_new_files(spark, files, records, store, max_steps=stop_after, as_of=REPORT_AS_OF)
     ingest_new_files(spark, files, records, store, as_of=REPORT_AS_OF)
     committed = spark.read.parquet(f"{store}/committed")
-    staged = _read_or_empty(spark, f"{store}/staging", "file_id bigint, step string")
+    staged = _read_or_empty(spark, f"{store}/staging", "file_id bigint, load int")
     lines = staged.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
     return (
         committed.join(lines, "file_id", "left")
@@ -181,7 +181,7 @@ def merge_loads(spark: SparkSession, facts: DataFrame, store: str, max_steps: in
         steps = steps[:max_steps]
     if not steps:
         return 0
-    new_loads = bounded_broadcast(loads.where(F.col("step").isin(steps)).drop("step"))
+    new_loads = stored_side(loads.where(F.col("step").isin(steps)).drop("step"))
     lo, hi = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
               for t in (_quarter_bounds(steps[0])[0], _quarter_bounds(steps[-1])[1]))
     in_range = facts.where((F.col("processed_at") >= lo) & (F.col("processed_at") < hi))
@@ -192,11 +192,10 @@ def merge_loads(spark: SparkSession, facts: DataFrame, store: str, max_steps: in
         F.sum("n_total").cast("bigint").alias("n_total"),
     )
     target = f"{store}/v={version + 1:06d}"
-    merged.coalesce(1).write.mode("overwrite").parquet(f"{target}/state")
-    applied.unionByName(new_loads).coalesce(1).write.mode("overwrite").parquet(f"{target}/applied")
+    merged.write.mode("overwrite").parquet(f"{target}/state")
+    applied.unionByName(new_loads).write.mode("overwrite").parquet(f"{target}/applied")
     fs, marker = _fs(spark, f"{target}/{_MARKER}")
     fs.create(marker, True).close()
-    new_loads.unpersist()
     return len(steps)
 
 

@@ -17,15 +17,13 @@ from faresight.operators import quality as QL
 from faresight.operators.cleaning import clean_fare_lines, fares_without_nan, preview, type_extras
 from faresight.operators.enrich import build_fact
 from faresight.operators import model as M
-from faresight.operators.joins import bounded_broadcast
 from faresight.operators.parallelism import spread
 from faresight.plans import REPORT_AS_OF
 from faresight.plans.cleaning import STAGED_LINE_COLUMNS
 from faresight.plans.kpis import stack_kpis
-from faresight.plans.model import fitted_fare_model
-from faresight.runtime import work_dir
+from faresight.runtime import path_exists, work_dir
 from faresight.sources.csv import read_fare_csv
-from faresight.sources.sinks import append_table, overwrite_partitions, overwrite_table
+from faresight.sources.sinks import append_table, empty_partition, overwrite_partitions, overwrite_table
 from faresight.sources.tables import FARE_FACTS, FARE_RECORDS, FARE_STAGING, LANDING_FILES, read_partitioned, read_table
 
 KPI_TABLES = ("kpi_avg_fare_by_airline", "kpi_seasonal_variation", "kpi_popular_routes")
@@ -118,7 +116,10 @@ def append_facts(staging: DataFrame, fact_path: str, as_of: str | _dt.datetime |
     facts = build_fact(staging, as_of)
     if batch_id is None:
         return append_table(facts, fact_path)
-    return overwrite_partitions(facts.withColumn("batch_id", F.lit(batch_id)), fact_path, ["batch_id"])
+    written = overwrite_partitions(facts.withColumn("batch_id", F.lit(batch_id)), fact_path, ["batch_id"])
+    if not written and path_exists(staging.sparkSession, f"{fact_path}/batch_id={batch_id}"):
+        empty_partition(facts, fact_path, "batch_id", batch_id)
+    return written
 
 
 def refresh_kpis(facts: DataFrame, kpi_dir: str) -> dict[str, str]:
@@ -155,7 +156,7 @@ def refresh_kpis(facts: DataFrame, kpi_dir: str) -> dict[str, str]:
     paths = {}
     for name, df in tables.items():
         paths[name] = f"{kpi_dir.rstrip('/')}/{name}"
-        overwrite_table(df.coalesce(1), paths[name])
+        overwrite_table(df, paths[name])
     grain.unpersist()
     return paths
 
@@ -196,20 +197,18 @@ def retrain_fare_model(spark: SparkSession, data_dir: str, model_path: str | Non
     """Retrain the fare forest on the fact table, save it and report its hold-out error."""
     target = model_path or work_dir(spark, "fare_model")
     facts = read_table(spark, data_dir, FARE_FACTS)
-    model = fitted_fare_model(spark, data_dir)
-    M.save_model(model, target)
-    return evaluate(model, M.complete_cases(facts))
+    return retrain(facts, target)
 
 
 def lines_of_days(records: DataFrame, files: DataFrame, days) -> DataFrame:
     """Landed lines whose file landed on one of ``days`` (dates), with ``landing_day``.
 
-    The day's files are a small, size-checked broadcast; the lines are never shuffled.
+    Spark broadcasts the day's few files by their size; the lines are then never shuffled.
     """
     chosen = files.select("file_id", F.to_date("landed_at").alias("landing_day")).where(
         F.col("landing_day").isin(list(days))
     )
-    return records.join(bounded_broadcast(chosen), "file_id")
+    return records.join(chosen, "file_id")
 
 
 @dataclass
@@ -257,18 +256,20 @@ def run_daily(spark: SparkSession, records: DataFrame, files: DataFrame, day: _d
 
 
 def run_daily_batch(spark: SparkSession, data_dir: str, day: _dt.date | None = None,
-                    as_of: str = REPORT_AS_OF) -> DataFrame:
+                    as_of: str = REPORT_AS_OF, fact_path: str | None = None) -> DataFrame:
     """Run one landing day end to end on top of the given fact table.
 
-    Without ``day`` the latest landing day is run.
+    Without ``day`` the latest landing day is run. New facts go to ``fact_path``,
+    which accumulates over the days run with it; the KPIs and the model cover
+    it together with the given fact table, a day found in both counting once.
     """
     files = read_table(spark, data_dir, LANDING_FILES)
     records = read_table(spark, data_dir, FARE_RECORDS)
     if day is None:
         day = files.agg(F.max(F.to_date("landed_at"))).first()[0]
     workspace = work_dir(spark, "daily")
-    history = read_table(spark, data_dir, FARE_FACTS)
-    result = run_daily(spark, records, files, day, workspace, f"{workspace}/fare_facts", as_of, history)
+    history = read_table(spark, data_dir, FARE_FACTS).where(F.col("batch_id") != day.strftime("%Y%m%d"))
+    result = run_daily(spark, records, files, day, workspace, fact_path or f"{workspace}/fare_facts", as_of, history)
     return spark.createDataFrame(
         [(result.day, result.lines_read, result.quality_score, result.passed, result.fact_rows_appended)],
         "day date, lines_read bigint, quality_score double, passed boolean, fact_rows_appended bigint",
@@ -289,7 +290,12 @@ def load_days(spark: SparkSession, records: DataFrame, files: DataFrame, days, f
     cleaned = clean_fare_lines(lines, as_of).withColumn("batch_id", F.date_format("landing_day", "yyyyMMdd"))
     overwrite_table(cleaned.drop("landing_day", "file_id", "line_no", "received_at"), staging)
     facts = build_fact(type_extras(spark.read.parquet(staging)), as_of)
-    return overwrite_partitions(facts, fact_path, ["batch_id"])
+    written = overwrite_partitions(facts, fact_path, ["batch_id"])
+    filled = {r[0] for r in facts.select("batch_id").distinct().collect()}
+    for day in {d.strftime("%Y%m%d") for d in days} - filled:
+        if path_exists(spark, f"{fact_path}/batch_id={day}"):
+            empty_partition(facts, fact_path, "batch_id", day)
+    return written
 
 
 def reload_batch_idempotent(spark: SparkSession, data_dir: str, runs=None, as_of: str = REPORT_AS_OF) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.operators import quality as QL
-from faresight.operators.joins import bounded_broadcast
 from faresight.plans import REPORT_AS_OF
 from faresight.plans.cleaning import INGEST_RAW_TO_STAGING_SQL, cleaned_lines
 from faresight.plans.jobs import validate_staging
@@ -206,7 +205,7 @@ QUALITY_BY_FILE_SQL = f"SELECT *, quality_score >= 90 AS passed FROM ({report_sq
 def _lines_with_file(spark: SparkSession, data_dir: str, *file_cols) -> DataFrame:
     """Cleaned lines joined to their file's manifest columns; unknown files drop out."""
     files = read_table(spark, data_dir, LANDING_FILES).select("file_id", *file_cols)
-    return cleaned_lines(spark, data_dir).join(bounded_broadcast(files), "file_id")
+    return cleaned_lines(spark, data_dir).join(files, "file_id")
 
 
 def quality_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,13 +239,9 @@ QUALITY_DAILY_TREND_SQL = (
 def flag_record_issues(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Per cleaned landed line, the issues it carries; lines with issues go to a quarantine folder.
 
-    Returns the issue list of every line, read back from what was written:
-    the quarantine holds the flagged lines in full, the rest are clean.
+    The quarantine holds the flagged lines in full; the result lists the issues of every line.
     """
     flagged = QL.row_issues(cleaned_lines(spark, data_dir, REPORT_AS_OF))
     target = quarantine_dir or work_dir(spark, "record_issues")
-    (
-        flagged.withColumn("quarantined", F.col("issue_count") > 0)
-        .write.mode("overwrite").partitionBy("quarantined").parquet(target)
-    )
-    return spark.read.parquet(target).select("file_id", "line_no", "issues", "issue_count")
+    flagged.where(F.col("issue_count") > 0).write.mode("overwrite").parquet(target)
+    return flagged.select("file_id", "line_no", "issues", "issue_count")

@@ -59,10 +59,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` is fixed when the session starts; when it is
     absent the SparkContext's checkpoint folder is used, and only when that
-    is unset too (as in local tests) is a new local folder chosen for it.
+    is unset too, on a local master, is a new local folder chosen for it. A
+    cluster without one is refused: its executors would not see local files.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all machines share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="faresight-"))
         root = spark.sparkContext.getCheckpointDir()
     elif not spark.sparkContext.getCheckpointDir():

@@ -37,6 +37,11 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return int(seen.get.get("rows", 0))
 
 
+def empty_partition(table: DataFrame, path: str, column: str, value: str) -> None:
+    """Replace one partition with no rows; ``table`` gives the columns."""
+    table.drop(column).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> int:
     """Replace only the partitions present in ``df``; others stay. Returns rows written."""
     seen = Observation("rows_written")

@@ -19,7 +19,6 @@ from faresight.operators import kpis as K
 from faresight.operators import quality as QL
 from faresight.operators.cleaning import clean_fare_lines
 from faresight.operators.enrich import build_fact
-from faresight.operators.joins import bounded_broadcast
 from faresight.plans import REPORT_AS_OF
 from faresight.plans.cleaning import STAGED_LINE_COLUMNS
 from faresight.plans.facts import STAGING_COLUMNS
@@ -138,7 +137,7 @@ DAILY_LANDING_VOLUME_SQL = (
 def _with_file(spark: SparkSession, lines: DataFrame, files_path: str, cols, how: str) -> DataFrame:
     """Stream-static join of lines with their file's manifest columns (size-checked broadcast)."""
     files = spark.read.parquet(files_path).select("file_id", *cols)
-    return lines.join(bounded_broadcast(files), "file_id", how)
+    return lines.join(files, "file_id", how)
 
 
 def run_late_record_split(spark: SparkSession, records_path: str, files_path: str, out: str,
@@ -214,15 +213,20 @@ def run_hourly_fares(spark: SparkSession, records_path: str, out: str, max_files
                      delay: str = WATERMARK_DELAY) -> DataFrame:
     """Bookings and mean fares per arrival hour; lines later than the watermark are dropped."""
     cleaned = clean_fare_lines(stream_table(spark, records_path, max_files), REPORT_AS_OF)
-    # Event time must be a zoned timestamp; wall-clock values go through the session zone and back.
+    # Event time must be a zoned timestamp: wall-clock values count as UTC, whatever the session zone.
+    as_utc = F.concat(F.date_format("received_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("+00:00")).cast("timestamp")
+
+    def wall_clock(instant: str):
+        return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({instant}))")
+
     hourly = (
-        cleaned.withColumn("event_time", F.col("received_at").cast("timestamp"))
+        cleaned.withColumn("event_time", as_utc)
         .withWatermark("event_time", delay)
         .groupBy(F.window("event_time", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("bookings"), F.avg("total_fare").alias("avg_total_fare"),
              F.avg("base_fare").alias("avg_base_fare"))
-        .select(F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
-                F.col("w.end").cast("timestamp_ntz").alias("hour_end"),
+        .select(wall_clock("w.start").alias("hour_start"),
+                wall_clock("w.end").alias("hour_end"),
                 "bookings", "avg_total_fare", "avg_base_fare")
     )
     log = UpdateLog(f"{out}/hourly", ["hour_start", "hour_end"])

@@ -21,13 +21,24 @@ def test_new_files_resume_equals_one_run(spark, small_dir, scratch):
     assert ingest_new_files(spark, files, records, f"{scratch}/a") == 0
     ingest_new_files(spark, files, records, f"{scratch}/b")
     for part in ("committed", "staging"):
-        a = spark.read.parquet(f"{scratch}/a/{part}").drop("created_at")
-        b = spark.read.parquet(f"{scratch}/b/{part}").drop("created_at")
+        a = spark.read.parquet(f"{scratch}/a/{part}").drop("created_at", "load")
+        b = spark.read.parquet(f"{scratch}/b/{part}").drop("created_at", "load")
         assert _rows(a) == _rows(b.select(*a.columns))
     names = spark.read.parquet(f"{scratch}/a/committed").groupBy("file_name").count()
     assert names.where(F.col("count") > 1).count() == 0
 
 
+def test_files_landing_between_runs_are_added(spark, small_dir, scratch):
+    files = read_table(spark, small_dir, LANDING_FILES).dropDuplicates(["file_name"])
+    records = read_table(spark, small_dir, FARE_RECORDS)
+    first, second = (r["file_id"] for r in files.join(records, "file_id").select("file_id").distinct().orderBy("file_id").take(2))
+    same_day = files.withColumn("landed_at", F.lit("2024-02-01 08:00:00").cast("timestamp_ntz"))
+    ingest_new_files(spark, same_day.where(F.col("file_id") == first), records, f"{scratch}/s")
+    ingest_new_files(spark, same_day.where(F.col("file_id").isin(first, second)), records, f"{scratch}/s")
+    staged = {r["file_id"] for r in spark.read.parquet(f"{scratch}/s/staging").select("file_id").distinct().collect()}
+    assert staged == {first, second}
+
+
 def test_kpi_merge_resume_equals_batch(spark, small_dir, scratch):
     facts = read_table(spark, small_dir, FARE_FACTS)
     store = f"{scratch}/state"
