@@ -6,7 +6,9 @@ belong to equal hashes. Neighbouring windows with the same smallest gram form
 a segment. Segments are shuffled by that hash as small records. Copies of a
 whole segment are settled there: all but the first are repeats. Where different
 segments share a hash, one of each kind is fetched and handed to an index,
-which finds the windows they have in common.
+which finds the windows they have in common. A gram so frequent that its
+segments would not fit one index is not indexed: its segments are split into
+single windows, which are shuffled by their own hash and settled as copies.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from faresight.llm.batches import MULTIPLIER, materialize, mix, run_hashes, span_hashes, text_bytes, text_slices, window_minima
 
 INDEX_BYTES = 4 << 20
+# Units of different segments that one gram may bring into an index.
+FREQUENT_UNITS = 1 << 20
 
 # Units of some texts: a hash of every unit, and where each text's units start.
 Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -58,7 +62,10 @@ RECORD = "key int, content long, doc_id long, first int, units int, repeated boo
 
 
 def _records(units: Units, span: int, gram: int, within: bool):
-    """Segment records of each slice; repeats inside the slice are settled at once and spread over keys."""
+    """Segment records of each slice; repeats inside the slice are settled at once and spread over keys.
+
+    ``offset`` is the place of each text's first unit in its document.
+    """
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -69,7 +76,7 @@ def _records(units: Units, span: int, gram: int, within: bool):
             content = span_hashes(hashes, first, first + size).view(np.int64)
             key = (gram_hash >> np.uint64(32)).astype(np.uint32).view(np.int32)
             doc = batch["doc_id"].to_numpy()[text]
-            first = first - limits[text]
+            first = first - limits[text] + batch["offset"].to_numpy()[text]
             order, _, repeated = _repeats(key, content, doc, first, within)
             key, content, doc, first, size = key[order], content[order], doc[order], first[order], size[order]
             spread = (mix(doc.astype(np.uint64) * np.uint64(MULTIPLIER)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
@@ -167,13 +174,26 @@ def repeated_ranges(docs: DataFrame, units: Units, body_of, index: Index, span:
     Ranges of a document may overlap. Rows with a null id take no part and get
     null ranges.
     """
-    records = docs.where("doc_id is not null").mapInArrow(_records(units, span, gram, within), RECORD)
-    settled = materialize(records.repartition("key").mapInArrow(
-        _settle(within), "doc_id long, first int, units int, key int"), "segments")
-    wanted = settled.where("key is not null").groupBy("doc_id").agg(F.collect_list(F.struct("first", "units", "key")).alias("parts"))
-    bodies = docs.join(wanted, "doc_id", "left").select("doc_id", "text", "parts").mapInArrow(
-        _cut(body_of), "key int, doc_id long, first int, body binary")
-    shared = bodies.repartition("key").mapInArrow(_index_partition(index, span), "doc_id long, first int, last int")
+    def settle(texts: DataFrame, gram: int) -> DataFrame:
+        records = texts.mapInArrow(_records(units, span, gram, within), RECORD)
+        return records.repartition("key").mapInArrow(_settle(within), "doc_id long, first int, units int, key int")
+
+    def bodies(parts: DataFrame) -> DataFrame:
+        wanted = parts.groupBy("doc_id").agg(F.collect_list(F.struct("first", "units", "key")).alias("parts"))
+        return docs.join(wanted, "doc_id", "left").select("doc_id", "text", "parts").mapInArrow(
+            _cut(body_of), "key int, doc_id long, first int, body binary")
+
+    whole = docs.where("doc_id is not null").select("doc_id", "text", F.lit(0).alias("offset"))
+    settled = materialize(settle(whole, gram), "segments")
+    different = settled.where("key is not null")
+    frequent = materialize(different.groupBy("key").agg(F.sum("units").alias("size")).where(
+        F.col("size") > FREQUENT_UNITS).select("key"), "frequent-grams")
+    if not frequent.isEmpty():
+        pieces = bodies(different.join(frequent, "key", "left_semi")).select(
+            "doc_id", F.col("body").alias("text"), F.col("first").alias("offset"))
+        settled = settled.union(settle(pieces, span).where("key is null"))
+        different = different.join(frequent, "key", "left_anti")
+    shared = bodies(different).repartition("key").mapInArrow(_index_partition(index, span), "doc_id long, first int, last int")
     copied = settled.where("key is null").select("doc_id", "first", (F.col("first") + F.col("units")).alias("last"))
     ranges = copied.union(shared).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     return docs.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges")

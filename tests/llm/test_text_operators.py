@@ -15,8 +15,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from faresight.llm import (
-    decontamination, exact_dedup, html_extraction, language_id, lm_scoring, packing, simhash_dedup, substring_dedup,
-    suffix_dedup, toxicity,
+    decontamination, exact_dedup, html_extraction, language_id, lm_scoring, packing, passages, simhash_dedup,
+    substring_dedup, suffix_dedup, toxicity,
 )
 
 random.seed(7)
@@ -111,7 +111,14 @@ def test_suffix_array_orders_all_suffixes():
         assert order.tolist() == sorted(range(size), key=lambda i: text[i:])
 
 
-def test_repeated_strings(docs, no_docs):
+@pytest.fixture(params=["indexed", "split"])
+def frequent_grams(request, monkeypatch):
+    """Repeats are found alike whether a gram's segments are indexed or split into windows."""
+    if request.param == "split":
+        monkeypatch.setattr(passages, "FREQUENT_UNITS", 0)
+
+
+def test_repeated_strings(docs, no_docs, frequent_grams):
     seen, expected = set(), {}
     for i, t, *_ in ROWS:
         body = (t or "").encode()
@@ -127,7 +134,7 @@ def test_repeated_strings(docs, no_docs):
     assert suffix_dedup.remove_repeated_strings(no_docs).count() == 0
 
 
-def test_repeated_word_sequences(docs, no_docs):
+def test_repeated_word_sequences(docs, no_docs, frequent_grams):
     seen, expected = set(), {}
     for i, t, *_ in ROWS:
         words = (t or "").encode().split()
