@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from faresight.llm.batches import MULTIPLIER, materialize, mix, run_hashes, span_hashes, text_bytes, text_slices, window_minima
 
-INDEX_BYTES = 4 << 20
+INDEX_BYTES = 1 << 20
 # Units of different segments that one gram may bring into an index.
-FREQUENT_UNITS = 1 << 20
+FREQUENT_UNITS = 1 << 19
 
 # Units of some texts: a hash of every unit, and where each text's units start.
 Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
