@@ -83,13 +83,14 @@ def peak_fare_variation(facts: DataFrame) -> DataFrame:
 def rank_routes(routes: DataFrame) -> DataFrame:
     """Add ``route_rank`` = 1 + routes with a strictly larger ``booking_count``.
 
-    Ties share a rank and the next rank skips. The input has one row per
-    route, which the fixed airport vocabulary bounds, so the one ordered
-    window over it is small.
+    Ties share a rank and the next rank skips. Only the distinct booking
+    counts are put in one order, then joined back; n bookings have fewer than
+    sqrt(2n) of them, however many routes there are.
     """
-    return routes.withColumn(
-        "route_rank", F.rank().over(Window.orderBy(F.col("booking_count").desc())).cast("int")
-    )
+    larger = Window.orderBy(F.col("booking_count").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = routes.groupBy("booking_count").agg(F.count(F.lit(1)).alias("_routes")).select(
+        "booking_count", (F.coalesce(F.sum("_routes").over(larger), F.lit(0)) + 1).cast("int").alias("route_rank"))
+    return routes.join(ranks, "booking_count").select(*routes.columns, "route_rank")
 
 
 def stamp_kpis(airline: DataFrame, routes: DataFrame, as_of: str | _dt.datetime | None = None) -> DataFrame:

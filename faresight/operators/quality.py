@@ -154,7 +154,7 @@ def enforce_gate(report_row, threshold: float = DEFAULT_THRESHOLD) -> None:
     """Raise :class:`QualityGateError` when a collected report row scores below ``threshold``."""
     score = report_row["quality_score"]
     if score is None or score < threshold:
-        raise QualityGateError(f"Data quality score too low: {score} < {threshold}")
+        raise QualityGateError(f"the table scores {score}, and at least {threshold} is needed to go on")
 
 
 def row_issues(df: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
@@ -175,7 +175,7 @@ def nonempty_verdict(df: DataFrame) -> DataFrame:
 def require_rows(df: DataFrame) -> None:
     """Raise :class:`EmptyTableError` on a table without rows."""
     if df.isEmpty():
-        raise EmptyTableError("No data found in staging table")
+        raise EmptyTableError("the table to validate is empty; was anything ingested?")
 
 
 def columns_verdict(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -189,7 +189,7 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
     """Raise :class:`MissingColumnsError` naming every absent required column."""
     missing = [c for c in required if c not in df.columns]
     if missing:
-        raise MissingColumnsError(f"Missing required columns: {missing}")
+        raise MissingColumnsError(f"the table lacks {', '.join(missing)}; it has {', '.join(df.columns)}")
 
 
 def _unpivot_one_row(agg: DataFrame, names: Sequence[str], fields: Sequence[str], label: str) -> DataFrame:

@@ -139,9 +139,13 @@ AUDIT_STAMP_ROWS_SQL = (
 
 
 def preview_first_rows(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """The first five cleaned lines by file, line number and arrival time."""
+    """The first five cleaned lines by file, line number and arrival time.
+
+    Cleaning drops no landed line, so the five are chosen first and only they are cleaned.
+    """
     cols = ["file_id", "line_no", "received_at", *KEY_COLUMNS, *FARE_COLUMNS, "departure_date_and_time"]
-    return C.preview(cleaned_lines(spark, data_dir, as_of), ["file_id", "line_no", "received_at"]).select(*cols)
+    first = C.preview(read_table(spark, data_dir, FARE_RECORDS), ["file_id", "line_no", "received_at"])
+    return C.clean_fare_lines(first, as_of).select(*cols)
 
 
 def cleaned_lines_sql(as_of: str = REPORT_AS_OF) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from faresight.runtime import work_dir
 from faresight.sources.sinks import append_table
 from faresight.sources.tables import FARE_FACTS, FARE_STAGING, read_table
 
+LOG = logging.getLogger(__name__)
+
 STAGING_COLUMNS = (
     "airline", "source", "destination", "departure_date_and_time", "arrival_date_and_time", "duration",
     "stopovers", "travel_class", "booking_source", "booking_date", "days_before_departure",
@@ -92,10 +96,13 @@ FLAG_PEAK_WITH_OFF_PEAK_SQL = (
 
 def build_fact_from_staging(spark: SparkSession, data_dir: str, fact_path: str | None = None,
                             as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Append the staged bookings' fact rows to a fact table (created if absent) and read them back."""
+    """Append the staged bookings' fact rows to a fact table (created if absent) and read them back.
+
+    The number of rows appended is logged.
+    """
     target = fact_path or work_dir(spark, "fare_facts")
     staged = read_table(spark, data_dir, FARE_STAGING).select(*STAGING_COLUMNS)
-    append_table(build_fact(staged, as_of), target)
+    LOG.info("facts: %d rows appended to %s", append_table(build_fact(staged, as_of), target), target)
     return spark.read.parquet(target)
 
 

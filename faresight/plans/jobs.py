@@ -8,6 +8,7 @@ the writes themselves, never a second pass over the data.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,39 +23,60 @@ from faresight.plans import REPORT_AS_OF
 from faresight.plans.cleaning import STAGED_LINE_COLUMNS
 from faresight.plans.kpis import stack_kpis
 from faresight.runtime import path_exists, work_dir
-from faresight.sources.csv import read_fare_csv
+from faresight.sources.csv import MALFORMED_LINE, read_fare_csv
 from faresight.sources.sinks import append_table, empty_partition, overwrite_partitions, overwrite_table
 from faresight.sources.tables import FARE_FACTS, FARE_RECORDS, FARE_STAGING, LANDING_FILES, read_partitioned, read_table
 
+LOG = logging.getLogger(__name__)
+
 KPI_TABLES = ("kpi_avg_fare_by_airline", "kpi_seasonal_variation", "kpi_popular_routes")
 PREVIEW_ORDER = ("file_id", "line_no", "received_at")
 
 
 @dataclass
 class IngestResult:
-    """What an ingest wrote: counts and a five-row preview of the staging table."""
+    """What an ingest wrote: counts and a five-row preview of the staging table.
+
+    Every row read is written, removed for lack of any key, or malformed;
+    malformed lines are kept in ``malformed_path`` (None when there are none).
+    """
 
     staging_path: str
     rows_read: int
     rows_written: int
     rows_removed: int
     preview: DataFrame
+    rows_malformed: int = 0
+    malformed_path: str | None = None
 
 
 def ingest_lines(raw: DataFrame, staging_path: str, as_of: str | _dt.datetime | None = None) -> IngestResult:
     """Clean raw text lines and overwrite the staging table with them.
 
     Rows read and rows written are observed during the single write pass.
+    Lines that the CSV reader marked as malformed never reach staging: they
+    go, unchanged, to a new folder below the checkpoint folder.
     """
     read_obs, kept_obs = Observation("rows_read"), Observation("rows_kept")
-    counted = raw.observe(read_obs, F.count(F.lit(1)).alias("n"))
+    marked = MALFORMED_LINE in raw.columns
+    malformed = F.col(MALFORMED_LINE) if marked else F.lit(None)
+    counted = raw.observe(read_obs, F.count(F.lit(1)).alias("n"), F.count(malformed).alias("bad"))
+    if marked:
+        counted = counted.where(F.col(MALFORMED_LINE).isNull()).drop(MALFORMED_LINE)
     cleaned = clean_fare_lines(counted, as_of).observe(kept_obs, F.count(F.lit(1)).alias("n"))
     overwrite_table(cleaned, staging_path)
-    rows_read, rows_kept = int(read_obs.get["n"]), int(kept_obs.get["n"])
+    rows_read, rows_bad, rows_kept = int(read_obs.get["n"]), int(read_obs.get["bad"]), int(kept_obs.get["n"])
+    malformed_path = None
+    if rows_bad:
+        malformed_path = work_dir(raw.sparkSession, "malformed_lines")
+        raw.where(F.col(MALFORMED_LINE).isNotNull()).write.parquet(malformed_path)
+    LOG.info("ingest: %d rows read, %d written, %d without any key, %d malformed", rows_read, rows_kept,
+             rows_read - rows_bad - rows_kept, rows_bad)
     staged = raw.sparkSession.read.parquet(staging_path)
     # Lines from the landing zone sort by file and line; plain CSV rows by every column.
     order = [c for c in PREVIEW_ORDER if c in staged.columns] or staged.columns
-    return IngestResult(staging_path, rows_read, rows_kept, rows_read - rows_kept, preview(staged, order))
+    return IngestResult(staging_path, rows_read, rows_kept, rows_read - rows_bad - rows_kept, preview(staged, order),
+                        rows_bad, malformed_path)
 
 
 def ingest_csv(spark: SparkSession, paths, staging_path: str, as_of: str | _dt.datetime | None = None,
@@ -65,9 +87,14 @@ def ingest_csv(spark: SparkSession, paths, staging_path: str, as_of: str | _dt.d
 
 def ingest_raw_to_staging(spark: SparkSession, data_dir: str, staging_path: str | None = None,
                           as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Clean every landed line into a fresh staging table and read it back whole."""
+    """Clean every landed line into a fresh staging table and read it back whole.
+
+    The row counts and the first five staged rows are logged.
+    """
     target = staging_path or work_dir(spark, "fare_staging")
-    ingest_lines(spread(read_table(spark, data_dir, FARE_RECORDS)), target, as_of)
+    result = ingest_lines(spread(read_table(spark, data_dir, FARE_RECORDS)), target, as_of)
+    for row in result.preview.collect():
+        LOG.info("staged: %s", row)
     return spark.read.parquet(target).select(*STAGED_LINE_COLUMNS)
 
 
@@ -87,18 +114,22 @@ def validate_staging(staging: DataFrame, threshold: float = QL.DEFAULT_THRESHOLD
     """Validate a staging table: non-empty, required columns, report, profile, top-k, gate.
 
     Fails on an empty table before any other check and names every missing
-    required column. The one-row report is computed once and kept.
+    required column. The report, profile and lists are a few rows each; they
+    are computed once and kept.
     """
     QL.require_rows(staging)
     QL.require_columns(staging)
     report_df = QL.with_gate(QL.quality_report(staging), threshold)
     row = report_df.first()
-    report = staging.sparkSession.createDataFrame([row], report_df.schema)
+
+    def kept(df: DataFrame) -> DataFrame:
+        return staging.sparkSession.createDataFrame(df.collect(), df.schema)
+
     result = ValidationResult(
-        report=report,
-        profile=QL.describe_fares(staging),
-        top_airlines=QL.top_values(staging, ["airline"], 10),
-        top_routes=QL.top_values(staging, ["source", "destination"], 10),
+        report=staging.sparkSession.createDataFrame([row], report_df.schema),
+        profile=kept(QL.describe_fares(staging)),
+        top_airlines=kept(QL.top_values(staging, ["airline"], 10)),
+        top_routes=kept(QL.top_values(staging, ["source", "destination"], 10)),
         passed=bool(row["passed"]),
     )
     if raise_on_failure:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faresight.operators import kpis as K
 from faresight.plans import REPORT_AS_OF
+from faresight.runtime import work_dir
+from faresight.sources.sinks import overwrite_table
 from faresight.sources.tables import FARE_FACTS, read_table
 
 
@@ -13,9 +15,17 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FARE_FACTS)
 
 
-def kpi_avg_fare_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean base fare, mean total fare and bookings per airline."""
-    return K.airline_kpi(_facts(spark, data_dir))
+def _stored(kpi: DataFrame, name: str, kpi_dir: str | None) -> DataFrame:
+    """Overwrite the KPI table ``name`` in ``kpi_dir`` (by default a new folder) and read it back."""
+    spark = kpi.sparkSession
+    path = f"{(kpi_dir or work_dir(spark, 'kpis')).rstrip('/')}/{name}"
+    overwrite_table(kpi, path)
+    return spark.read.schema(kpi.schema).parquet(path)
+
+
+def kpi_avg_fare_by_airline(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
+    """Mean base fare, mean total fare and bookings per airline, written as a table."""
+    return _stored(K.airline_kpi(_facts(spark, data_dir)), "kpi_avg_fare_by_airline", kpi_dir)
 
 
 KPI_AVG_FARE_BY_AIRLINE_SQL = (
@@ -25,9 +35,9 @@ KPI_AVG_FARE_BY_AIRLINE_SQL = (
 )
 
 
-def kpi_seasonal_variation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean total fare and bookings per stored season and peak flag."""
-    return K.season_kpi(_facts(spark, data_dir))
+def kpi_seasonal_variation(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
+    """Mean total fare and bookings per stored season and peak flag, written as a table."""
+    return _stored(K.season_kpi(_facts(spark, data_dir)), "kpi_seasonal_variation", kpi_dir)
 
 
 KPI_SEASONAL_VARIATION_SQL = (
@@ -37,9 +47,9 @@ KPI_SEASONAL_VARIATION_SQL = (
 )
 
 
-def kpi_popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bookings and mean total fare for every directed route."""
-    return K.route_kpi(_facts(spark, data_dir))
+def kpi_popular_routes(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
+    """Bookings and mean total fare for every directed route, written as a table."""
+    return _stored(K.route_kpi(_facts(spark, data_dir)), "kpi_popular_routes", kpi_dir)
 
 
 KPI_POPULAR_ROUTES_SQL = (

@@ -10,6 +10,7 @@ from faresight.plans import REPORT_AS_OF
 from faresight.plans.cleaning import INGEST_RAW_TO_STAGING_SQL, cleaned_lines
 from faresight.plans.jobs import validate_staging
 from faresight.runtime import work_dir
+from faresight.sources.sinks import overwrite_table
 from faresight.sources.tables import FARE_STAGING, LANDING_FILES, read_table
 
 
@@ -55,32 +56,55 @@ STREAM_QUALITY_COUNTERS_SQL = report_sql(INGEST_RAW_TO_STAGING_SQL)
 VALIDATE_STAGING_QUALITY_SQL = f"SELECT *, quality_score >= 90 AS passed FROM ({QUALITY_REPORT_SQL})"
 
 
-def validate_staging_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validation job's verdict on the staging table (see :func:`faresight.plans.jobs.validate_staging`)."""
-    return validate_staging(_staging(spark, data_dir), raise_on_failure=False).report
+def validate_staging_quality(spark: SparkSession, data_dir: str, raise_on_failure: bool = True,
+                             results_dir: str | None = None) -> DataFrame:
+    """The validation job's verdict on the staging table (see :func:`faresight.plans.jobs.validate_staging`).
 
-
-def quality_gate(spark: SparkSession, data_dir: str, threshold: float = QL.DEFAULT_THRESHOLD) -> DataFrame:
-    """Score, threshold and pass flag; an empty table raises the empty-table error."""
+    The report, fare profile and top lists are stored as tables in
+    ``results_dir``, also when the score is too low.
+    """
+    staged = _staging(spark, data_dir)
+    result = validate_staging(staged, raise_on_failure=False)
+    target = results_dir or work_dir(spark, "validation")
+    for name in ("report", "profile", "top_airlines", "top_routes"):
+        overwrite_table(getattr(result, name), f"{target}/{name}")
+    if raise_on_failure:
+        QL.enforce_gate(result.report.first())
+    return result.report
+
+
+def quality_gate(spark: SparkSession, data_dir: str, threshold: float = QL.DEFAULT_THRESHOLD,
+                 raise_on_failure: bool = True) -> DataFrame:
+    """Score, threshold and pass flag; an empty table or, by default, too low a score raises."""
     staged = _staging(spark, data_dir)
     QL.require_rows(staged)
-    return QL.gate_verdict(QL.quality_report(staged), threshold)
+    verdict = QL.gate_verdict(QL.quality_report(staged), threshold)
+    row = verdict.first()
+    if raise_on_failure:
+        QL.enforce_gate(row, threshold)
+    return spark.createDataFrame([row], verdict.schema)
 
 
 QUALITY_GATE_SQL = f"SELECT quality_score, 90.0::DOUBLE AS threshold, quality_score >= 90 AS passed FROM ({QUALITY_REPORT_SQL})"
 
 
-def require_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count of the staging table and whether it has rows."""
-    return QL.nonempty_verdict(_staging(spark, data_dir))
+def require_nonempty(spark: SparkSession, data_dir: str, raise_on_failure: bool = True) -> DataFrame:
+    """Row count of the staging table and whether it has rows; by default an empty table raises."""
+    staged = _staging(spark, data_dir)
+    if raise_on_failure:
+        QL.require_rows(staged)
+    return QL.nonempty_verdict(staged)
 
 
 REQUIRE_NONEMPTY_SQL = "SELECT count(*) AS total_rows, count(*) > 0 AS nonempty FROM fare_staging"
 
 
-def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the six required columns the staging table has."""
-    return QL.columns_verdict(_staging(spark, data_dir))
+def require_columns(spark: SparkSession, data_dir: str, raise_on_failure: bool = True) -> DataFrame:
+    """Which of the six required columns the staging table has; by default an absent one raises."""
+    staged = _staging(spark, data_dir)
+    if raise_on_failure:
+        QL.require_columns(staged)
+    return QL.columns_verdict(staged)
 
 
 def blank_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from faresight.operators import quality as QL
 from faresight.operators.enrich import build_fact
 from faresight.operators.headers import HeaderCollisionError
 from faresight.plans.jobs import ingest_csv, ingest_lines, validate_staging
-from faresight.sources.csv import read_fare_csv
+from faresight.plans import quality
+from faresight.sources.csv import MALFORMED_LINE, read_fare_csv
 from faresight.sources.sinks import append_table, overwrite_partitions
 
 # Made-up bookings for the test: padded and blank keys, currency text, a zero
@@ -133,6 +134,31 @@ def test_files_with_different_headers_align_by_name(spark, scratch):
     assert rows["Beta"]["seat-no."] == "7C" and rows["Beta"].get("tax__and_surcharge") == "200"
 
 
+def test_malformed_lines_stay_out_of_staging(spark, scratch):
+    path = f"{scratch}/shifted.csv"
+    # Made up for the test: an unquoted thousands separator, a cut line and a lone missing-value token.
+    bad = ["Beta,X,Y,5,200.50,100,5300.50", "Gamma,X", "NA"]
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(["Airline,Source,Destination,Base Fare (BDT),Tax & Surcharge (BDT),Total Fare (BDT)",
+                           "Alpha,DAC,CGP,1000,100,1100", *bad]) + "\n")
+    result = ingest_csv(spark, path, f"{scratch}/staging", AS_OF)
+    assert (result.rows_read, result.rows_written, result.rows_removed, result.rows_malformed) == (4, 1, 0, 3)
+    staged = spark.read.parquet(result.staging_path)
+    assert [r["airline"] for r in staged.collect()] == ["Alpha"] and MALFORMED_LINE not in staged.columns
+    assert sorted(r[MALFORMED_LINE] for r in spark.read.parquet(result.malformed_path).collect()) == sorted(bad)
+
+
+def test_validation_plans_raise_and_store_their_lists(spark, scratch):
+    rows = [("", "X", "Y", None, 1.0, None), ("A", "X", "Y", 1.0, 1.0, 2.0)]
+    spark.createDataFrame(rows, STAGING_SCHEMA).write.parquet(f"{scratch}/fare_staging.parquet")
+    for plan in (quality.quality_gate, quality.validate_staging_quality):
+        with pytest.raises(QL.QualityGateError):
+            plan(spark, scratch)
+        assert plan(spark, scratch, raise_on_failure=False).first()["passed"] is False
+    quality.validate_staging_quality(spark, scratch, raise_on_failure=False, results_dir=f"{scratch}/validation")
+    assert spark.read.parquet(f"{scratch}/validation/top_routes").first()["bookings"] == 2
+
+
 def test_colliding_headers_refuse_to_load(spark, scratch):
     path = f"{scratch}/collide.csv"
     with open(path, "w", encoding="utf-8") as f:
