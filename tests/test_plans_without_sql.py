@@ -85,7 +85,7 @@ def test_record_issues_add_up_to_report(spark, small_dir, scratch):
     flagged = quality.flag_record_issues(spark, small_dir, quarantine_dir=f"{scratch}/q")
     report = QL.quality_report(cleaning.cleaned_lines(spark, small_dir)).first()
     assert flagged.agg(F.sum("issue_count")).first()[0] == sum(report[c] for c in QL.ISSUE_COUNTERS)
-    quarantined = spark.read.parquet(f"{scratch}/q/quarantined=true")
+    quarantined = spark.read.parquet(f"{scratch}/q")
     assert quarantined.count() == flagged.where(F.col("issue_count") > 0).count()
 
 
