@@ -142,8 +142,9 @@ def _unimportant(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 def low_importance_nodes(pages: DataFrame) -> DataFrame:
     """For each host, the style nodes to remove: (host, dropped). ``pages`` has host and html."""
-    counts = pages.mapInArrow(_style_rows, "host string, style long, kind int, value long").groupBy(
-        "host", "style", "kind", "value").agg(F.count("*").alias("n"))
+    # Written once, since three aggregations read the counts and parsing the pages is the costly part.
+    counts = materialize(pages.mapInArrow(_style_rows, "host string, style long, kind int, value long").groupBy(
+        "host", "style", "kind", "value").agg(F.count("*").alias("n")), "style-counts")
     everywhere = _unimportant(counts.groupBy("style", "kind", "value").agg(F.sum("n").alias("n")), ["style"])
     own = _unimportant(counts, ["host", "style"])
     nodes = counts.select("host", "style").distinct()
