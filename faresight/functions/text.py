@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,8 +22,6 @@ _PAREN_GROUP = WHITESPACE_CLASS + r"*\([^)]*\)"
 # A comma followed by an even number of double quotes lies outside quotes.
 _UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
-_PY_PAREN_GROUP = re.compile(r"\s*\([^)]*\)")
-
 
 def col(name: str) -> Column:
     """A column by its exact name, even when the name holds dots or backticks."""
@@ -57,11 +53,6 @@ def clean_header_expr(c: Column) -> Column:
     return F.replace(F.replace(lowered, F.lit(" "), F.lit("_")), F.lit("&"), F.lit("and"))
 
 
-def clean_column_name(name: str) -> str:
-    """The header renaming rule for one column name, applied on the driver to a schema."""
-    return _PY_PAREN_GROUP.sub("", name).strip().lower().replace(" ", "_").replace("&", "and")
-
-
 def split_header_fields(c: Column) -> Column:
     """Split a CSV header line at commas outside double quotes."""
     return F.split(c, _UNQUOTED_COMMA)

@@ -188,8 +188,8 @@ FARE_PERCENTILES = (0.1, 0.5, 0.9)
 def airline_fare_percentiles(facts: DataFrame, probs: Sequence[float] = FARE_PERCENTILES) -> DataFrame:
     """Per airline: ``booking_count`` and exact total-fare percentiles (``p10``, ``p50``, ``p90``).
 
-    Percentiles interpolate linearly between order statistics and come from a
-    distributed sort (see :func:`faresight.operators.quality.grouped_exact_quantiles`);
+    Percentiles interpolate linearly between order statistics and come from
+    counts per distinct fare (see :func:`faresight.operators.quality.grouped_exact_quantiles`);
     only one row per airline reaches the driver.
     """
     spark = facts.sparkSession

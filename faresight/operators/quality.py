@@ -9,7 +9,6 @@ gathered into one task, so a hot airline or file does not skew the job.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 
 from faresight.functions.money import nan_to_null
 from faresight.operators import DUPLICATE_KEY, FARE_COLUMNS, KEY_COLUMNS, REQUIRED_COLUMNS
-from faresight.runtime import checkpoint_root
 
 # Largest accepted gap between a total and base + tax, and the passing score.
 DEFAULT_TOLERANCE = 0.01
@@ -233,6 +231,8 @@ def inconsistent_total_count(df: DataFrame, tolerance: float = DEFAULT_TOLERANCE
 
 PROFILE_FIELDS = ("count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 QUARTILES = (0.25, 0.5, 0.75)
+# Slices of the value range for exact quantiles: each spans about 0.3 % of its values.
+SLICES_PER_DOUBLING = 256
 
 
 def _values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -247,60 +247,37 @@ def grouped_exact_quantiles(pairs: DataFrame, group: str, value: str, probs: Seq
     """Exact quantiles of ``value`` per ``group``, interpolating linearly between
     order statistics (``p * (n - 1)``, as for 1, 2, 3, 4 → 1.75, 2.5, 3.25).
 
-    The rows are range-partitioned and sorted by (group, value) across the
-    cluster, with a random tiebreaker so copies of one value spread over
-    partitions, then checkpointed so every position is fixed even if an
-    executor is lost. Counting rows per partition and group (one small row
-    each) gives every row's rank, so only the order statistics the quantiles
-    need are fetched. No task or buffer holds a whole group. Null values are
-    skipped. Returns ``{group: [quantile per prob]}``; a group without values
-    is absent.
+    Rows are counted per distinct value first, and fares in cents have few
+    distinct values however many rows there are. The counts are then summed in
+    value order in two levels, over slices of the value range and within each
+    slice, so no task holds a whole group. Null groups and values are skipped.
+    Returns ``{group: [quantile per prob]}``; a group without values is absent.
     """
-    spark = pairs.sparkSession
-    checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pid = F.spark_partition_id()
-    ordered = (
+    v = F.col("v")
+    counts = (
         pairs.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
-        .where(F.col("v").isNotNull()).withColumn("tie", F.rand(17))
-        .repartitionByRange(parts, "g", "v", "tie").sortWithinPartitions("g", "v", "tie")
-        .withColumn("pid", pid)
-        .withColumn("pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
-        .checkpoint(eager=True)
+        .where(F.col("g").isNotNull() & v.isNotNull()).groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("slice", F.signum(v) * F.floor(F.log2(F.abs(v) + 1) * SLICES_PER_DOUBLING))
     )
-    segments = ordered.groupBy("g", "pid").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first")).collect()
-    by_group: dict = {}
-    for r in segments:
-        by_group.setdefault(r["g"], []).append((r["pid"], r["n"], r["first"]))
-    targets, sizes = [], {}
-    for g, segs in by_group.items():
-        segs.sort()
-        total = sum(n for _, n, _ in segs)
-        sizes[g] = total
-        ranks = set()
-        for p in probs:
-            h = p * (total - 1)
-            ranks |= {math.floor(h), math.ceil(h)}
-        offset = 0
-        for part, n, first in segs:
-            targets += [(g, rank, part, first + rank - offset) for rank in ranks if offset <= rank < offset + n]
-            offset += n
-    if not targets:
-        return {}
-    wanted = spark.createDataFrame(
-        [(part, pos, rank) for _, rank, part, pos in targets], "pid int, pos bigint, rank bigint"
+    slices = counts.groupBy("g", "slice").agg(F.sum("n").alias("in_slice")).select(
+        "g", "slice", F.sum("in_slice").over(Window.partitionBy("g")).alias("total"),
+        (F.sum("in_slice").over(Window.partitionBy("g").orderBy("slice")) - F.col("in_slice")).alias("before"),
+    )
+    end = F.col("before") + F.sum("n").over(Window.partitionBy("g", "slice").orderBy("v"))
+    ranked = counts.join(slices, ["g", "slice"]).select("g", "v", "n", "total", end.alias("end"))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("end") - F.col("n")) & (rank < F.col("end")), v))
+
+    places = [F.lit(float(p)) * (F.col("total") - 1) for p in probs]
+    found = ranked.groupBy("g").agg(
+        F.max("total").alias("total"), F.array(*[value_at(F.floor(h)) for h in places]).alias("low"),
+        F.array(*[value_at(F.ceil(h)) for h in places]).alias("high"),
     )
-    found = ordered.join(wanted, ["pid", "pos"]).select("g", "rank", "v").collect()
-    values = {(r["g"], r["rank"]): r["v"] for r in found}
     result = {}
-    for g, total in sizes.items():
-        out = []
-        for p in probs:
-            h = p * (total - 1)
-            lo, hi = math.floor(h), math.ceil(h)
-            a, b = values[(g, lo)], values[(g, hi)]
-            out.append(a if lo == hi else (hi - h) * a + (h - lo) * b)
-        result[g] = out
+    for g, total, low, high in found.collect():
+        above = [p * (total - 1) % 1 for p in probs]
+        result[g] = [a if a == b else (1 - part) * a + part * b for a, b, part in zip(low, high, above)]
     return result
 
 
@@ -318,7 +295,7 @@ def describe_fares(
     min, quartiles and max.
 
     ``exact`` quartiles interpolate linearly between order statistics (1, 2,
-    3, 4 give 1.75, 2.5, 3.25) through a distributed sort (see
+    3, 4 give 1.75, 2.5, 3.25) from counts per distinct value (see
     :func:`exact_quantiles`); ``exact=False`` gives ``percentile_approx``
     quartiles, values present in the column, in a single pass.
     """

@@ -102,6 +102,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_folders(spark: SparkSession, path: str, key: str) -> list[int]:
+    """The numbers n, ascending, of the folders ``<key>=<n>`` below ``path`` that Spark finished writing."""
+    if not path_exists(spark, path):
+        return []
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+    names = [status.getPath().getName() for status in listed]
+    return sorted(int(n.split("=")[1]) for n in names if n.startswith(f"{key}=") and path_exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a directory on its file system."""
     jvm = spark.sparkContext._jvm

@@ -24,7 +24,7 @@ from faresight.plans.cleaning import STAGED_LINE_COLUMNS
 from faresight.plans.facts import STAGING_COLUMNS
 from faresight.runtime import path_exists, work_dir
 from faresight.sources.tables import FARE_FACTS, FARE_RECORDS, FARE_STAGING, LANDING_FILES, stream_table, table_path
-from faresight.streaming.sinks import UpdateLog, append_files, batch_time, finish, publish_complete
+from faresight.streaming.sinks import UpdateLog, append_files, batch_time, finish, publish_complete, read_published
 
 # A line is late when it reaches the landing zone more than this after its file.
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -65,7 +65,7 @@ def run_complete_kpi(spark: SparkSession, facts_path: str, out: str, kpi, max_fi
     """Keep a small KPI current over streaming fact rows; the full table is published per piece."""
     agg = kpi(stream_table(spark, facts_path, max_files))
     finish(publish_complete(agg, f"{out}/kpi", f"{out}/_checkpoint"))
-    return _read_back(spark, f"{out}/kpi", agg.schema)
+    return read_published(spark, f"{out}/kpi", agg.schema)
 
 
 def stream_airline_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,33 +79,16 @@ def stream_route_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_counters(spark: SparkSession, records_path: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Running quality report over cleaned landed lines, published after every piece.
+    """Running quality report over cleaned landed lines, current after every piece.
 
-    One streaming query keeps the row count and the nine issue counters (a
-    one-row state); another keeps the distinct duplicate-key tuples seen so
-    far (streaming de-duplication, nulls equal) and their count. Both
-    publish their full one-row table per piece; the report combines them,
-    with duplicates = rows - distinct tuples across all pieces.
+    One streaming query counts rows and issues per duplicate-key tuple (nulls
+    equal), so counters and duplicates always describe the same lines; the
+    report sums the latest counts of all tuples.
     """
-    cleaned = clean_fare_lines(stream_table(spark, records_path, max_files), REPORT_AS_OF)
-    counters = cleaned.agg(F.count(F.lit(1)).alias("total_rows"),
-                           *[F.count_if(flag).alias(name) for name, flag in QL.issue_flags()])
-    distinct = cleaned.dropDuplicates(list(DUPLICATE_KEY)).agg(F.count(F.lit(1)).alias("distinct_tuples"))
-    finish(publish_complete(counters, f"{out}/counters", f"{out}/_checkpoint_counters"))
-    finish(publish_complete(distinct, f"{out}/distinct", f"{out}/_checkpoint_distinct"))
-    return current_quality_report(spark, out, counters.schema, distinct.schema)
-
-
-def current_quality_report(spark: SparkSession, out: str, counters_schema, distinct_schema) -> DataFrame:
-    """The quality report from the latest published counters and distinct-tuple count."""
-    counters = _read_back(spark, f"{out}/counters", counters_schema)
-    distinct = _read_back(spark, f"{out}/distinct", distinct_schema)
-    both = counters.unionByName(distinct, allowMissingColumns=True)
-    totals = both.agg(*[F.max(c).alias(c) for c in both.columns])
-    with_dups = totals.withColumn(
-        "duplicates", F.coalesce(F.col("total_rows"), F.lit(0)) - F.coalesce(F.col("distinct_tuples"), F.lit(0))
-    )
-    return QL.report_from_totals(with_dups)
+    tuples = QL.tuple_counts(clean_fare_lines(stream_table(spark, records_path, max_files), REPORT_AS_OF))
+    log = UpdateLog(f"{out}/tuples", DUPLICATE_KEY)
+    finish(log.start(tuples, f"{out}/_checkpoint"))
+    return QL.report_from_tuples(log.current(spark, tuples.schema))
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,17 @@
 * Append streams use Spark's file sink, whose metadata log commits each
   micro-batch once, so readers see every row exactly once across restarts.
 * Aggregations in update mode go to an :class:`UpdateLog`: each
-  micro-batch's changed groups are written under ``epoch=<batch id>``,
-  replacing that folder if the batch is replayed, and the current table is
-  the latest row per group.
+  micro-batch's changed groups are written to a folder of their own, which a
+  replay of the batch replaces, and the current table is the latest row per
+  group. Now and then the whole current table is stored too, so that reads do
+  not go back to the first batch.
 * Small aggregations in complete mode publish the whole table after each
-  micro-batch with :func:`snapshot_writer`.
+  micro-batch as a new version (:func:`publish_complete`); readers take the
+  newest finished one (:func:`read_published`) and never meet a half-written
+  table.
+
+Superseded batches and versions stay in place for readers that still use
+them; a storage retention rule may remove them.
 """
 
 from __future__ import annotations
@@ -18,7 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faresight.runtime import path_exists
+from faresight.runtime import finished_folders
+
+# Micro-batches between two stored copies of an update log's current table.
+COMPACT_EVERY = 20
 
 
 def batch_time() -> Column:
@@ -48,12 +57,16 @@ def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequen
 class UpdateLog:
     """A table kept as a log of per-batch group updates, keyed by ``keys``."""
 
-    def __init__(self, path: str, keys: Sequence[str]):
-        self.path = path
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY):
+        self.changes, self.tables = f"{path}/changes", f"{path}/tables"
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.changes}/epoch={epoch_id}")
+        if (epoch_id + 1) % self.compact_every == 0:
+            table = self._latest(batch.sparkSession, batch.schema, before=epoch_id)
+            table.write.mode("overwrite").parquet(f"{self.tables}/epoch={epoch_id}")
 
     def start(self, df: DataFrame, checkpoint: str) -> StreamingQuery:
         return (
@@ -61,28 +74,40 @@ class UpdateLog:
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         )
 
+    def _latest(self, spark: SparkSession, schema, before: int | None = None) -> DataFrame:
+        """The latest row of every group, from the last table stored (``before`` a batch) and the changes since."""
+        stored = [n for n in finished_folders(spark, self.tables, "epoch") if before is None or n < before]
+        start = stored[-1] if stored else -1
+        folders = [f"{self.changes}/epoch={n}" for n in finished_folders(spark, self.changes, "epoch") if n > start]
+        rows = spark.createDataFrame([], schema).withColumn("epoch", F.lit(start))
+        if stored:
+            rows = spark.read.schema(schema).parquet(f"{self.tables}/epoch={start}").withColumn("epoch", F.lit(start))
+        if folders:
+            rows = rows.unionByName(spark.read.schema(schema).option("basePath", self.changes).parquet(*folders))
+        values = [c for c in rows.columns if c not in self.keys and c != "epoch"]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "epoch").alias("v"))
+        return latest.select(*self.keys, "v.*")
+
     def current(self, spark: SparkSession, schema) -> DataFrame:
         """The latest row of every group."""
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], schema)
-        log = spark.read.parquet(self.path)
-        values = [c for c in log.columns if c not in self.keys and c != "epoch"]
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "epoch").alias("v"))
-        return latest.select(*self.keys, "v.*")
+        return self._latest(spark, schema)
 
 
-def snapshot_writer(path: str):
-    """foreachBatch function that replaces ``path`` with a complete-mode result."""
+def publish_complete(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Run a complete-mode aggregation, publishing the full table after each micro-batch."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/version={epoch_id}")
 
-    return write
-
-
-def publish_complete(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Run a complete-mode aggregation, publishing the full table after each micro-batch."""
     return (
-        df.writeStream.outputMode("complete").foreachBatch(snapshot_writer(path))
+        df.writeStream.outputMode("complete").foreachBatch(write)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
+
+
+def read_published(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The newest finished version of a published table; empty when there is none."""
+    versions = finished_folders(spark, path, "version")
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/version={versions[-1]}")

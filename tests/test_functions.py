@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from faresight.functions.money import parse_money
 from faresight.functions.season import NON_PEAK_WITH_OFF_PEAK, is_peak, season_of
-from faresight.functions.text import clean_column_name, clean_header_expr, is_missing, strip_space
+from faresight.functions.text import clean_header_expr, is_missing, strip_space
 from faresight.functions.times import ISO_ONLY, ISO_THEN_SLASHES, parse_timestamp
 from faresight.operators.cleaning import fill_and_trim_keys, repaired_total
+from faresight.operators.headers import clean_names
 
 
 def _one_col(spark, values, type_="string"):
@@ -108,8 +109,8 @@ def test_off_peak_is_peak_by_default_but_not_when_listed(spark):
     ("R&D Flag", "randd_flag"), ("Departure  Date & Time", "departure__date_and_time"), (" Airline ", "airline"),
     ("﻿Airline", "﻿airline"), ("Base Fare(BDT)", "base_fare"), ("Fare Basis (code)", "fare_basis"),
 ])
-def test_header_rule_on_driver_and_in_spark(spark, raw, clean):
-    assert clean_column_name(raw) == clean
+def test_header_rule(spark, raw, clean):
+    assert clean_names(spark, [raw]) == [clean]
     assert _one_col(spark, [raw]).select(clean_header_expr(F.col("v"))).first()[0] == clean
 
 

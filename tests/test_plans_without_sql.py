@@ -6,10 +6,10 @@ import csv
 import io
 import math
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from faresight.functions.text import clean_column_name
 from faresight.operators import kpis as K
 from faresight.operators import quality as QL
 from faresight.plans import cleaning, jobs, kpis, landing, model, quality
@@ -19,10 +19,11 @@ from faresight.streaming import jobs as streams
 
 def test_header_fields_match_python_csv(spark, small_dir):
     files = read_table(spark, small_dir, LANDING_FILES).select("file_id", "header_line").collect()
-    want = {}
-    for f in files:
-        for pos, raw in enumerate(next(csv.reader(io.StringIO(f["header_line"]))), start=1):
-            want[(f["file_id"], pos)] = (raw, clean_column_name(raw))
+    rule = ("SELECT x, replace(replace(lower(trim(regexp_replace(x, '\\s*\\([^)]*\\)', '', 'g'))), ' ', '_'), '&', 'and') "
+            "FROM (SELECT unnest(?) AS x)")
+    fields = [(f["file_id"], next(csv.reader(io.StringIO(f["header_line"])))) for f in files]
+    clean = dict(duckdb.execute(rule, [sorted({raw for _, names in fields for raw in names})]).fetchall())
+    want = {(file_id, pos): (raw, clean[raw]) for file_id, names in fields for pos, raw in enumerate(names, start=1)}
     got = {(r["file_id"], r["position"]): (r["raw_name"], r["clean_name"])
            for r in landing.normalize_header_names(spark, small_dir).collect()}
     assert got == want

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from faresight.operators import kpis as K
 from faresight.operators import quality as QL
 from faresight.operators.cleaning import clean_fare_lines
 from faresight.streaming import jobs as S
+from faresight.streaming.sinks import UpdateLog
 
 RAW_SCHEMA = (
     "file_id bigint, line_no bigint, received_at timestamp_ntz, airline string, source string, destination string, "
@@ -90,6 +92,49 @@ def test_running_kpi_equals_batch(spark, scratch):
     assert _sorted(streamed.collect()) == _sorted(K.airline_kpi(facts).collect())
 
 
+def test_quality_counters_and_line_copies_resume_after_a_stop(spark, scratch):
+    records, files = _setup(spark, scratch, PIECES[:2])
+    S.run_quality_counters(spark, records, f"{scratch}/q", max_files=1)
+    S.run_dedupe_lines(spark, records, files, f"{scratch}/d", 1)
+    S.run_late_record_split(spark, records, files, f"{scratch}/l", 1)
+    _write_pieces(spark, scratch, PIECES)
+    report = S.run_quality_counters(spark, records, f"{scratch}/q", max_files=1).first()
+    assert report == QL.quality_report(clean_fare_lines(spark.read.parquet(records))).first()
+    copies = S.run_dedupe_lines(spark, records, files, f"{scratch}/d", 1)
+    assert _sorted(copies.select("file_name", "line_no", "copies").collect()) == [
+        ("a.csv", 2, 3), ("a.csv", 3, 2), ("b.csv", 2, 1), ("b.csv", 3, 1)]
+    split = S.run_late_record_split(spark, records, files, f"{scratch}/l", 1)
+    assert _sorted(split.collect()) == [(1, 3, 1), (2, 2, 0), (3, 0, 1), (9, 0, 1)]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata", "America/New_York"])
+def test_hourly_fares_drop_lines_past_the_watermark_in_any_zone(spark, scratch, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        records, _ = _setup(spark, scratch, PIECES)
+        S.run_hourly_fares(spark, records, f"{scratch}/out", max_files=1)
+        # One line comes two days late, the other within two hours of the newest.
+        late = [_line(4, 2, 1, "Alpha", "1", "2"), _line(4, 3, 6, "Alpha", "1", "2", received_day=3)]
+        _write_pieces(spark, scratch, [*PIECES, late])
+        hourly = S.run_hourly_fares(spark, records, f"{scratch}/out", max_files=1)
+        found = {(r["hour_start"].day, r["hour_start"].hour): r["bookings"] for r in hourly.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found == {(1, 1): 3, (1, 3): 2, (1, 4): 1, (3, 6): 2, (3, 7): 1}
+
+
+def test_update_log_reads_only_what_follows_the_last_stored_table(spark, scratch):
+    log = UpdateLog(f"{scratch}/log", ["k"], compact_every=2)
+    schema = "k string, n int"
+    for epoch, rows in enumerate([[("a", 1), (None, 1)], [("b", 2)], [("a", 3)], [(None, 4)], [("c", 5)]]):
+        for _ in range(2):  # every batch is replayed once
+            log.write_batch(spark.createDataFrame(rows, schema), epoch)
+    current = log.current(spark, spark.createDataFrame([], schema).schema)
+    assert _sorted(current.collect()) == _sorted([("a", 3), ("b", 2), ("c", 5), (None, 4)])
+    assert {f.split("epoch=")[1].split("/")[0] for f in current.inputFiles()} == {"3", "4"}
+
+
 def test_daily_volume_and_fact_append_resume_after_a_stop(spark, scratch):
     from faresight.operators.enrich import build_fact
     from faresight.plans.jobs import ingest_lines
