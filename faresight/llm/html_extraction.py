@@ -5,7 +5,9 @@ classes from the body). A node matters when what it shows differs from page to
 page: its importance is the larger of two normalised entropies, that of its
 content and that of its presentation (the layout of its children). Menus,
 adverts and footers draw on a few variants and score low; their branches are
-removed from every page. Hosts with few pages use the tree of all hosts.
+removed from every page. Hosts with few pages use the tree of all hosts. Copies
+and later versions of a page count once, so they cannot make an article look
+like a menu.
 """
 
 from __future__ import annotations
@@ -37,18 +39,24 @@ OUTSIDE_NAMES = frozenset(
     "menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar "
     "social sponsored subscribe widget complementary contentinfo".split())
 MAIN = frozenset({"article", "main"})
+# Elements that hold the article and are never judged themselves.
+FRAME = MAIN | {"html", "body"}
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+[^>]*)>|<[!?][^>]*>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 class Node:
-    """An open element: its style node, where its text starts and the layout of its children."""
+    """An open element: its style node, where its text starts and the layout of its children.
 
-    __slots__ = ("tag", "style", "outside", "main", "start", "layout", "depth")
+    ``outside`` says that its tag or name rules it out, ``dropped`` that the style tree does.
+    """
+
+    __slots__ = ("tag", "style", "outside", "dropped", "main", "start", "layout", "depth")
 
-    def __init__(self, tag: str, style: int, outside: bool, main: bool, start: int, depth: int):
-        self.tag, self.style, self.outside, self.main, self.start, self.depth = tag, style, outside, main, start, depth
+    def __init__(self, tag: str, style: int, outside: bool, dropped: bool, main: bool, start: int, depth: int):
+        self.tag, self.style, self.outside, self.dropped = tag, style, outside, dropped
+        self.main, self.start, self.depth = main, start, depth
         self.layout = 0
 
 
@@ -64,12 +72,12 @@ def parse(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[tuple[
     """
     pieces: list[tuple[str, bool, bool]] = []
     closed: list[tuple[int, int, int]] = []
-    stack = [Node("", 0, False, False, 0, 0)]
+    stack = [Node("", 0, False, False, False, 0, 0)]
 
     def close(count: int) -> None:
         for _ in range(count):
             node = stack.pop()
-            if not node.main and not node.outside and node.tag not in INLINE and node.depth <= TREE_DEPTH:
+            if not node.main and not node.outside and node.tag not in INLINE and node.tag not in FRAME and node.depth <= TREE_DEPTH:
                 content = " ".join("".join(p[0] for p in pieces[node.start:]).split())
                 if content:
                     closed.append((node.style, _hash(content), node.layout))
@@ -77,7 +85,7 @@ def parse(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[tuple[
     def text(part: str) -> None:
         if part:
             top = stack[-1]
-            pieces.append((html.unescape(part), top.main, top.outside))
+            pieces.append((html.unescape(part), top.main, top.outside or top.dropped))
 
     at = 0
     while (found := MARKUP.search(page, at)) is not None:
@@ -87,7 +95,7 @@ def parse(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[tuple[
             continue
         tag = found[2].lower()
         if tag not in INLINE:
-            pieces.append((" ", stack[-1].main, stack[-1].outside))
+            pieces.append((" ", stack[-1].main, stack[-1].outside or stack[-1].dropped))
         if found[1]:
             depth = next((i for i in range(1, len(stack)) if stack[-i].tag == tag), 0)
             close(depth)
@@ -103,9 +111,10 @@ def parse(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[tuple[
             words = set(re.split(r"[^a-z]+", names)) if names else set()
             style = _hash(f"{tag} {' '.join(sorted(words))}", parent.style) if tag not in INLINE else parent.style
             parent.layout = _hash(tag, parent.layout)
-            outside = (parent.outside or tag in OUTSIDE or bool(words & OUTSIDE_NAMES) or style in dropped and not parent.main
-                       or tag == "header" and not parent.main)
-            stack.append(Node(tag, style, outside, parent.main or tag in MAIN, len(pieces), parent.depth + 1))
+            outside = (parent.outside or tag in OUTSIDE or bool(words & OUTSIDE_NAMES) or tag == "header" and not parent.main)
+            # An article stays even where the branch around it is dropped.
+            gone = tag not in FRAME and (parent.dropped or style in dropped and not parent.main)
+            stack.append(Node(tag, style, outside, gone, parent.main or tag in MAIN, len(pieces), parent.depth + 1))
     text(page[at:])
     close(len(stack) - 1)
     return pieces, closed
@@ -121,15 +130,36 @@ def main_text(page: str, dropped: frozenset[int] = frozenset()) -> str:
     return ""
 
 
-def _style_rows(batches) -> Iterator[pa.RecordBatch]:
+PAGE_TREE = "row long, host string, address string, copy long, nodes array<struct<style:long,kind:int,value:long>>"
+
+
+def _page_trees(batches) -> Iterator[pa.RecordBatch]:
+    """The style nodes of every page, each content and layout once, and a hash of the page's whole text."""
     for batch in batches:
-        rows = [(host, style, kind, value)
-                for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist())
-                for style, content, layout in parse(page)[1] for kind, value in ((0, content), (1, layout))]
-        columns = list(zip(*rows)) or [(), (), (), ()]
+        copies, nodes, ends = [], [], [0]
+        for page in batch["html"].to_pylist():
+            pieces, closed = parse(page)
+            copies.append(_hash(" ".join("".join(p[0] for p in pieces).split())))
+            nodes += {(style, kind, value) for style, *values in closed for kind, value in enumerate(values)}
+            ends.append(len(nodes))
+        columns = list(zip(*nodes)) or [(), (), ()]
+        types = {"style": pa.int64(), "kind": pa.int32(), "value": pa.int64()}
+        flat = pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int32()),
-             pa.array(columns[3], pa.int64())], ["host", "style", "kind", "value"])
+            [batch["row"], batch["host"], batch["address"], pa.array(copies, pa.int64()),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)], ["row", "host", "address", "copy", "nodes"])
+
+
+def _distinct_pages(trees: DataFrame) -> DataFrame:
+    """One row for each page of a host: (row, leads), ``leads`` for one host of those that show the same page.
+
+    Pages with equal text are copies, pages with equal addresses are versions.
+    """
+    texts = trees.groupBy("host", "copy").agg(F.min(F.struct("row", "address")).alias("first")).select("copy", "first.*")
+    pages = texts.groupBy(F.coalesce("address", F.col("copy").cast("string"))).agg(
+        F.min(F.struct("row", "copy")).alias("first")).select("first.*")
+    leads = pages.groupBy("copy").agg(F.min("row").alias("row")).select("row", F.lit(1).alias("leads"))
+    return pages.select("row").join(leads, "row", "left").select("row", F.coalesce("leads", F.lit(0)).alias("leads"))
 
 
 def _unimportant(counts: DataFrame, keys: list[str]) -> DataFrame:
@@ -141,11 +171,14 @@ def _unimportant(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def low_importance_nodes(pages: DataFrame) -> DataFrame:
-    """For each host, the style nodes to remove: (host, dropped). ``pages`` has host and html."""
-    # Written once, since three aggregations read the counts and parsing the pages is the costly part.
-    counts = materialize(pages.mapInArrow(_style_rows, "host string, style long, kind int, value long").groupBy(
-        "host", "style", "kind", "value").agg(F.count("*").alias("n")), "style-counts")
-    everywhere = _unimportant(counts.groupBy("style", "kind", "value").agg(F.sum("n").alias("n")), ["style"])
+    """For each host, the style nodes to remove: (host, dropped). ``pages`` has url, host and html."""
+    # Written once, since parsing the pages is the costly part; so are the counts, which three aggregations read.
+    trees = materialize(pages.select(
+        F.monotonically_increasing_id().alias("row"), "host", F.regexp_replace("url", "#.*", "").alias("address"), "html").mapInArrow(
+        _page_trees, PAGE_TREE), "page-trees")
+    counts = materialize(trees.join(_distinct_pages(trees), "row").select("host", "leads", F.inline("nodes")).groupBy(
+        "host", "style", "kind", "value").agg(F.count("*").alias("n"), F.sum("leads").alias("leads")), "style-counts")
+    everywhere = _unimportant(counts.where("leads > 0").groupBy("style", "kind", "value").agg(F.sum("leads").alias("n")), ["style"])
     own = _unimportant(counts, ["host", "style"])
     nodes = counts.select("host", "style").distinct()
     verdict = nodes.join(own, ["host", "style"], "left").join(everywhere.withColumnRenamed("low", "low_everywhere"), "style", "left")
@@ -164,7 +197,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     rows = pages.select(
         F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"),
         F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[a-zA-Z]+://([^/?#:]+)", 1)).alias("host"))
-    dropped = materialize(low_importance_nodes(rows.select("host", "html")), "style-trees")
+    dropped = materialize(low_importance_nodes(rows.select("url", "host", "html")), "style-trees")
 
     def run(batches):
         for batch in batches:

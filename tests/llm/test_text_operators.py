@@ -233,3 +233,26 @@ def test_repeated_site_furniture_is_removed():
     pages = [f"<body><div class='top'>Welcome {i % 3}</div><div class='body'>{prose(9)} {i}</div></body>" for i in range(5)]
     style = html_extraction.parse(pages[0])[1][0][0]
     assert html_extraction.main_text(pages[0], frozenset({style})).startswith(pages[0].split("'body'>")[1][:10])
+
+
+def extracted(spark, pages):
+    """Texts of (url, html) pages, in their order."""
+    rows = [(i, *page) for i, page in enumerate(pages)]
+    found = by_id(html_extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")))
+    return [found[i][1] for i in range(len(rows))]
+
+
+def test_copies_of_a_page_do_not_empty_its_host(spark):
+    texts = [f"{prose(12)} {i}" for i in range(60)]
+    for wrap in ("<html><body><div class='text'>{}</div></body></html>", "<body><div class='text'><article>{}</article></div></body>"):
+        copies = [(f"http://c.example/copy/{i}", wrap.format("<p>the same page</p>")) for i in range(600)]
+        versions = [("http://c.example/again", wrap.format(f"<p>one page</p><p>read {i} times</p>")) for i in range(20)]
+        pages = [(f"http://c.example/{i}", wrap.format(f"<p>{t}</p>")) for i, t in enumerate(texts)]
+        found = extracted(spark, copies + versions + pages)
+        assert found[620:] == texts and found[0] == "the same page" and found[600] == "one page read 0 times"
+
+
+def test_an_article_stays_in_a_dropped_branch():
+    page = "<body><div class='wrap'>Hello<article>Story</article></div></body>"
+    wrap = html_extraction.parse(page.replace("article", "p"))[1][-1][0]
+    assert html_extraction.main_text(page, frozenset({wrap})) == "Story"
