@@ -50,15 +50,18 @@ def segments(hashes: np.ndarray, limits: np.ndarray, span: int, gram: int) -> tu
 
 
 def _repeats(key: np.ndarray, content: np.ndarray, doc: np.ndarray, first: np.ndarray, within: bool):
-    """An order by key and content, where each content starts in it, and which rows repeat an earlier one."""
+    """An order by key and content, where each content starts in it, and which rows repeat an earlier one.
+
+    A row at the same place of the same document is not earlier: it is the same text delivered again.
+    """
     order = np.lexsort((first, doc, content, key))
-    k, c, d = key[order], content[order], doc[order]
+    k, c, d, f = key[order], content[order], doc[order], first[order]
     new = np.r_[True, (k[1:] != k[:-1]) | (c[1:] != c[:-1])]
     at = np.flatnonzero(new)[np.cumsum(new) - 1]
-    return order, new, ~new & ((d > d[at]) | within)
+    return order, new, ~new & ((d > d[at]) | (within & (f > f[at])))
 
 
-RECORD = "key int, content long, doc_id long, first int, units int, repeated boolean"
+RECORD = "key int, content long, doc_id long, version long, first int, units int, repeated boolean"
 
 
 def _records(units: Units, span: int, gram: int, within: bool):
@@ -81,8 +84,9 @@ def _records(units: Units, span: int, gram: int, within: bool):
             key, content, doc, first, size = key[order], content[order], doc[order], first[order], size[order]
             spread = (mix(doc.astype(np.uint64) * np.uint64(MULTIPLIER)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(repeated, spread, key)), pa.array(content), pa.array(doc), pa.array(first.astype(np.int32)),
-                 pa.array(size.astype(np.int32)), pa.array(repeated)], [f.split()[0] for f in RECORD.split(", ")])
+                [pa.array(np.where(repeated, spread, key)), pa.array(content), pa.array(doc),
+                 pa.array(batch["version"].to_numpy()[text[order]]), pa.array(first.astype(np.int32)), pa.array(size.astype(np.int32)),
+                 pa.array(repeated)], [f.split()[0] for f in RECORD.split(", ")])
 
     return run
 
@@ -95,14 +99,14 @@ def _settle(within: bool):
         if not batches:
             return
         table = pa.Table.from_batches(batches)
-        key, content, doc, first, size, done = (table[c].to_numpy() for c in table.column_names)
-        names = ["doc_id", "first", "units", "key"]
+        key, content, doc, version, first, size, done = (table[c].to_numpy() for c in table.column_names)
+        names = ["doc_id", "version", "first", "units", "key"]
         if done.any():
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[done]), pa.array(first[done]), pa.array(size[done]), pa.nulls(int(done.sum()), pa.int32())], names)
+                [*(pa.array(x[done]) for x in (doc, version, first, size)), pa.nulls(int(done.sum()), pa.int32())], names)
         if done.all():
             return
-        key, content, doc, first, size = (x[~done] for x in (key, content, doc, first, size))
+        key, content, doc, version, first, size = (x[~done] for x in (key, content, doc, version, first, size))
         order, new, repeated = _repeats(key, content, doc, first, within)
         sorted_key = key[order]
         starts = np.flatnonzero(np.r_[True, sorted_key[1:] != sorted_key[:-1]])
@@ -110,7 +114,7 @@ def _settle(within: bool):
         kept = repeated | (kinds > 1)
         rows = order[kept]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[rows]), pa.array(first[rows]), pa.array(size[rows]), pa.array(key[rows], mask=repeated[kept])], names)
+            [*(pa.array(x[rows]) for x in (doc, version, first, size)), pa.array(key[rows], mask=repeated[kept])], names)
 
     return run
 
@@ -120,18 +124,20 @@ def _cut(body_of: Callable[[bytes], Callable[[int, int], bytes]]):
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            keys, docs, firsts, bodies = [], [], [], []
-            for doc, text, parts in zip(batch["doc_id"].to_pylist(), batch["text"], batch["parts"].to_pylist()):
+            keys, docs, versions, firsts, bodies = [], [], [], [], []
+            for doc, version, text, parts in zip(
+                    batch["doc_id"].to_pylist(), batch["version"].to_pylist(), batch["text"], batch["parts"].to_pylist()):
                 if parts:
                     cut = body_of(text.as_py().encode())
                     for part in parts:
                         keys.append(part["key"])
                         docs.append(doc)
+                        versions.append(version)
                         firsts.append(part["first"])
                         bodies.append(cut(part["first"], part["first"] + part["units"]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int32()), pa.array(docs, pa.int64()), pa.array(firsts, pa.int32()), pa.array(bodies, pa.binary())],
-                ["key", "doc_id", "first", "body"])
+                [pa.array(keys, pa.int32()), pa.array(docs, pa.int64()), pa.array(versions, pa.int64()), pa.array(firsts, pa.int32()),
+                 pa.array(bodies, pa.binary())], ["key", "doc_id", "version", "first", "body"])
 
     return run
 
@@ -144,7 +150,7 @@ def _index_partition(index: Index, span: int):
         if not batches:
             return
         table = pa.Table.from_batches(batches).sort_by("key").combine_chunks()
-        key, doc, first = (table[c].to_numpy() for c in ("key", "doc_id", "first"))
+        key, doc, version, first = (table[c].to_numpy() for c in ("key", "doc_id", "version", "first"))
         sizes = np.cumsum(pc.binary_length(table["body"]).to_numpy())
         groups = np.r_[np.flatnonzero(np.r_[True, key[1:] != key[:-1]]), len(key)]
         at = 0
@@ -161,8 +167,8 @@ def _index_partition(index: Index, span: int):
             low = first[part][segment[cuts]] + window[cuts]
             high = first[part][segment[cuts]] + window[ends] + span
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[part][segment[cuts]]), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))],
-                ["doc_id", "first", "last"])
+                [pa.array(doc[part][segment[cuts]]), pa.array(version[part][segment[cuts]]), pa.array(low.astype(np.int32)),
+                 pa.array(high.astype(np.int32))], ["doc_id", "version", "first", "last"])
 
     return run
 
@@ -172,31 +178,34 @@ def repeated_ranges(docs: DataFrame, units: Units, body_of, index: Index, span:
 
     ``within`` says whether an earlier place in the same document counts.
     Ranges of a document may overlap. Rows with a null id take no part and get
-    null ranges.
+    null ranges. Rows sharing an id but not the text have ranges of their own;
+    a row delivered again gets the same ranges as the first.
     """
+    docs = docs.withColumn("version", F.xxhash64("text"))
+
     def settle(texts: DataFrame, gram: int) -> DataFrame:
         records = texts.mapInArrow(_records(units, span, gram, within), RECORD)
-        return records.repartition("key").mapInArrow(_settle(within), "doc_id long, first int, units int, key int")
+        return records.repartition("key").mapInArrow(_settle(within), "doc_id long, version long, first int, units int, key int")
 
     def bodies(parts: DataFrame) -> DataFrame:
-        wanted = parts.groupBy("doc_id").agg(F.collect_list(F.struct("first", "units", "key")).alias("parts"))
-        return docs.join(wanted, "doc_id", "left").select("doc_id", "text", "parts").mapInArrow(
-            _cut(body_of), "key int, doc_id long, first int, body binary")
+        wanted = parts.groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "units", "key")).alias("parts"))
+        return docs.join(wanted, ["doc_id", "version"], "left").select("doc_id", "version", "text", "parts").mapInArrow(
+            _cut(body_of), "key int, doc_id long, version long, first int, body binary")
 
-    whole = docs.where("doc_id is not null").select("doc_id", "text", F.lit(0).alias("offset"))
+    whole = docs.where("doc_id is not null").select("doc_id", "version", "text", F.lit(0).alias("offset"))
     settled = materialize(settle(whole, gram), "segments")
     different = settled.where("key is not null")
     frequent = materialize(different.groupBy("key").agg(F.sum("units").alias("size")).where(
         F.col("size") > FREQUENT_UNITS).select("key"), "frequent-grams")
     if not frequent.isEmpty():
         pieces = bodies(different.join(frequent, "key", "left_semi")).select(
-            "doc_id", F.col("body").alias("text"), F.col("first").alias("offset"))
+            "doc_id", "version", F.col("body").alias("text"), F.col("first").alias("offset"))
         settled = settled.union(settle(pieces, span).where("key is null"))
         different = different.join(frequent, "key", "left_anti")
-    shared = bodies(different).repartition("key").mapInArrow(_index_partition(index, span), "doc_id long, first int, last int")
-    copied = settled.where("key is null").select("doc_id", "first", (F.col("first") + F.col("units")).alias("last"))
-    ranges = copied.union(shared).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    return docs.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges")
+    shared = bodies(different).repartition("key").mapInArrow(_index_partition(index, span), "doc_id long, version long, first int, last int")
+    copied = settled.where("key is null").select("doc_id", "version", "first", (F.col("first") + F.col("units")).alias("last"))
+    ranges = copied.union(shared).groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+    return docs.join(ranges, ["doc_id", "version"], "left").select("doc_id", "text", "ranges")
 
 
 def merged(ranges: list[dict] | None) -> list[tuple[int, int]]:

@@ -256,3 +256,14 @@ def test_an_article_stays_in_a_dropped_branch():
     page = "<body><div class='wrap'>Hello<article>Story</article></div></body>"
     wrap = html_extraction.parse(page.replace("article", "p"))[1][-1][0]
     assert html_extraction.main_text(page, frozenset({wrap})) == "Story"
+
+
+def test_rows_delivered_twice_keep_their_text(spark, frequent_grams):
+    text, other = prose(60), prose(70)
+    rows = [(1, text), (1, text), (2, other), (2, prose(3) + " " + text), (3, other + " " + other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted((r["doc_id"], r["n_bytes"], r["n_removed"]) for r in suffix_dedup.remove_repeated_strings(docs).collect())
+    sizes = [len(t) for _, t in rows]
+    assert kept == sorted(zip((1, 1, 2, 2, 3), sizes, (0, 0, 0, sizes[0], sizes[4] - 1)))
+    words = sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in substring_dedup.remove_repeated_sequences(docs).collect())
+    assert words == [(1, 60, 0), (1, 60, 0), (2, 63, 60), (2, 70, 0), (3, 140, 140)]
