@@ -15,31 +15,50 @@ from faresight.llm.batches import held_out, materialize
 from faresight.sources.tables import read_table
 
 
-def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose id is in ``verdicts``, columns as they were."""
-    return docs.join(verdicts.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with a ``row`` number each, and their texts with that number as id.
+
+    Ids may be missing or repeated, so stages tell rows apart by number. The
+    numbers are written once, as a second scan could deal them differently.
+    """
+    rows = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
+    return rows, rows.select(F.col("row").alias("doc_id"), "text")
+
+
+def _keep(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows whose number is the ``doc_id`` of a verdict, without the number."""
+    return rows.join(verdicts.select(F.col("doc_id").alias("row")), "row", "left_semi").drop("row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letter, for which no language can be told."""
     model = language_id.train(docs.where(~held_out(4, 2)))
-    return _keep(docs, language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN))
+    if not model.languages:  # nothing to learn from: every language is unknown, letters or not
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows, texts = _numbered(docs)
+    return _keep(rows, language_id.identify(texts, model).where(F.col("lang_pred") != language_id.UNKNOWN))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the newest document of every group of equal texts."""
-    return _keep(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    """Keep the newest document, that with the largest id, of every group of equal texts."""
+    rows, texts = _numbered(docs)
+    groups = exact_dedup.exact_duplicates(texts).select(F.col("doc_id").alias("row"), "keep_id")
+    newest = F.max(F.struct(F.col("doc_id"), F.col("row")))
+    return _keep(rows, rows.select("row", "doc_id").join(groups, "row").groupBy("keep_id").agg(newest["row"].alias("doc_id")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group linked by similar fingerprints."""
-    return _keep(docs, simhash_dedup.near_duplicates(docs, shingle_words=3, max_bits=3).where("doc_id = component_id"))
+    """Keep the first document, that with the smallest id, of every group linked by similar fingerprints."""
+    rows, texts = _numbered(docs)
+    groups = simhash_dedup.near_duplicates(texts, shingle_words=3, max_bits=3).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col("row")))
+    return _keep(rows, rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first["row"].alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which at least a twentieth repeats benchmark passages."""
-    found = decontamination.contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return _keep(docs, found.where("not contaminated"))
+    rows, texts = _numbered(docs)
+    return _keep(rows, decontamination.contamination(texts, read_table(spark, data_dir, "benchmark")).where("not contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
