@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -26,24 +27,33 @@ from faresight.sources.tables import read_table
 
 MIN_PAGES = 200
 MIN_IMPORTANCE = 0.5
+# What a node needs whose name speaks of menus, adverts and the like.
+MIN_NAMED_IMPORTANCE = 0.8
 TREE_DEPTH = 12
 
 # Tags that do not end a block of text, tags without content, and tags whose content is not markup.
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript textarea title template iframe svg select".split())
-# Branches that are never part of an article, by tag and by class, id or role.
+# Branches that are never part of an article by their tag, and names that make it less likely.
 OUTSIDE = frozenset("head nav footer aside form button dialog menu".split())
 OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer "
     "menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar "
     "social sponsored subscribe widget complementary contentinfo".split())
+# Names of what differs from page to page as articles do, so that no importance tells it apart. They decide
+# alone, but only as a whole name: "comments" or "comments-area", not "comments-open".
+VARYING_NAMES = frozenset(
+    "ad ads advert advertisement breadcrumb breadcrumbs comment comments disqus pagination related replies sponsored "
+    "navigation complementary contentinfo".split())
+PLACE_NAMES = frozenset("area block bottom box container inner left list outer right section top wrap wrapper".split())
 MAIN = frozenset({"article", "main"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold the article and are never judged themselves.
 FRAME = MAIN | {"html", "body"}
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+[^>]*)>|<[!?][^>]*>""", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""(?<![-\w])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 class Node:
@@ -64,6 +74,23 @@ def _hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), seed) >> 1
 
 
+@lru_cache(maxsize=1 << 14)
+def _names(attributes: str, main: bool) -> tuple[str, bool, bool]:
+    """The words of an element's names, whether they rule it out, and whether they speak against it.
+
+    Inside an article an id is an anchor for links and says nothing of the kind.
+    """
+    words, out, against = set(), False, False
+    for kind, *values in NAMES.findall(attributes):
+        for name in "".join(values).lower().split():
+            parts = set(re.split(r"[^a-z]+", name)) - {""}
+            words |= parts
+            if not (main and kind.lower() == "id"):
+                out = out or bool(parts & VARYING_NAMES) and parts <= VARYING_NAMES | PLACE_NAMES
+                against = against or bool(parts & OUTSIDE_NAMES)
+    return " ".join(sorted(words)), out, against
+
+
 def parse(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[tuple[str, bool, bool]], list[tuple[int, int, int]]]:
     """Text pieces (text, inside main, removed) in page order, and closed style nodes (style, content, layout).
 
@@ -107,11 +134,12 @@ def parse(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[tuple[
                 depth = next((i for i in range(1, len(stack)) if stack[-i].tag not in INLINE), 0)
                 close(depth if depth and stack[-depth].tag == tag else 0)
             parent = stack[-1]
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(found[3])).lower() if found[3] else ""
-            words = set(re.split(r"[^a-z]+", names)) if names else set()
-            style = _hash(f"{tag} {' '.join(sorted(words))}", parent.style) if tag not in INLINE else parent.style
+            words, out, against = _names(found[3], parent.main) if "=" in found[3] else ("", False, False)
+            named = tag not in FRAME and tag not in HEADINGS
+            # The lowest bit of a style node says that its name speaks against it.
+            style = _hash(f"{tag} {words}", parent.style) & ~1 | (named and against) if tag not in INLINE else parent.style
             parent.layout = _hash(tag, parent.layout)
-            outside = (parent.outside or tag in OUTSIDE or bool(words & OUTSIDE_NAMES) or tag == "header" and not parent.main)
+            outside = (parent.outside or tag in OUTSIDE or named and out or tag == "header" and not parent.main)
             # An article stays even where the branch around it is dropped.
             gone = tag not in FRAME and (parent.dropped or style in dropped and not parent.main)
             stack.append(Node(tag, style, outside, gone, parent.main or tag in MAIN, len(pieces), parent.depth + 1))
@@ -165,9 +193,10 @@ def _distinct_pages(trees: DataFrame) -> DataFrame:
 def _unimportant(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Style nodes seen ``MIN_PAGES`` times or more, and whether both entropies are low."""
     n = F.col("n")
+    least = F.when(F.first("style").bitwiseAND(F.lit(1)) == 1, MIN_NAMED_IMPORTANCE).otherwise(MIN_IMPORTANCE)
     entropy = counts.groupBy(*keys, "kind").agg(F.sum("n").alias("seen"), F.sum(n * F.log2(n)).alias("spread")).withColumn(
         "importance", 1 - F.col("spread") / F.col("seen") / F.log2(F.col("seen")))
-    return entropy.where(F.col("seen") >= MIN_PAGES).groupBy(*keys).agg((F.max("importance") < MIN_IMPORTANCE).alias("low"))
+    return entropy.where(F.col("seen") >= MIN_PAGES).groupBy(*keys).agg((F.max("importance") < least).alias("low"))
 
 
 def low_importance_nodes(pages: DataFrame) -> DataFrame:

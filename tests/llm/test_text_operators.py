@@ -267,3 +267,10 @@ def test_rows_delivered_twice_keep_their_text(spark, frequent_grams):
     assert kept == sorted(zip((1, 1, 2, 2, 3), sizes, (0, 0, 0, sizes[0], sizes[4] - 1)))
     words = sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in substring_dedup.remove_repeated_sequences(docs).collect())
     assert words == [(1, 60, 0), (1, 60, 0), (2, 63, 60), (2, 70, 0), (3, 140, 140)]
+
+
+def test_names_alone_do_not_remove_articles_or_headings():
+    page = """<body class="no-sidebar"><div class="entry share-enabled"><article class="post comments-open"><h2 id="how-to-share-files">Share files</h2>
+    <section id="navigation">Steer</section><div class="comments-area">nice!</div></article></div></body>"""
+    assert html_extraction.main_text(page) == "Share files Steer"
+    assert html_extraction.main_text(page.replace("article", "div")) == "Share files"
