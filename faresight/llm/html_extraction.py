@@ -5,7 +5,8 @@ classes from the body). A node matters when what it shows differs from page to
 page: its importance is the larger of two normalised entropies, that of its
 content and that of its presentation (the layout of its children). Menus,
 adverts and footers draw on a few variants and score low; their branches are
-removed from every page. Hosts with few pages use the tree of all hosts. Copies
+removed from every page, inside articles too. Nodes that a host shows once or
+twice are judged by the tree of all hosts. Copies
 and later versions of a page count once, so they cannot make an article look
 like a menu.
 """
@@ -25,11 +26,13 @@ from pyspark.sql import functions as F
 from faresight.llm.batches import materialize
 from faresight.sources.tables import read_table
 
-MIN_PAGES = 200
 MIN_IMPORTANCE = 0.5
 # What a node needs whose name speaks of menus, adverts and the like.
 MIN_NAMED_IMPORTANCE = 0.8
-TREE_DEPTH = 12
+# A node is kept if contents of a single page are this frequent, measured by its most common content.
+MAX_UNIQUE = 0.05
+# Modulus and base of the running hash of a page's text.
+PRIME, BASE = (1 << 61) - 1, 0x1E3779B97F4A7C15
 
 # Tags that do not end a block of text, tags without content, and tags whose content is not markup.
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -49,6 +52,8 @@ VARYING_NAMES = frozenset(
 PLACE_NAMES = frozenset("area block bottom box container inner left list outer right section top wrap wrapper".split())
 MAIN = frozenset({"article", "main"})
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Inside an article these stay or go with the section, list or table they belong to.
+PARTS = HEADINGS | frozenset("caption dd dt figcaption li tbody td tfoot th thead tr".split())
 # Elements that hold the article and are never judged themselves.
 FRAME = MAIN | {"html", "body"}
 
@@ -57,16 +62,16 @@ NAMES = re.compile(r"""(?<![-\w])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 
 
 class Node:
-    """An open element: its style node, where its text starts and the layout of its children.
+    """An open element: its style node, how much text came before it and the layout of its children.
 
     ``outside`` says that its tag or name rules it out, ``dropped`` that the style tree does.
     """
 
-    __slots__ = ("tag", "style", "outside", "dropped", "main", "start", "layout", "depth")
+    __slots__ = ("tag", "style", "outside", "dropped", "main", "start", "layout")
 
-    def __init__(self, tag: str, style: int, outside: bool, dropped: bool, main: bool, start: int, depth: int):
+    def __init__(self, tag: str, style: int, outside: bool, dropped: bool, main: bool, start: int):
         self.tag, self.style, self.outside, self.dropped = tag, style, outside, dropped
-        self.main, self.start, self.depth = main, start, depth
+        self.main, self.start = main, start
         self.layout = 0
 
 
@@ -91,28 +96,32 @@ def _names(attributes: str, main: bool) -> tuple[str, bool, bool]:
     return " ".join(sorted(words)), out, against
 
 
-def parse(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[tuple[str, bool, bool]], list[tuple[int, int, int]]]:
-    """Text pieces (text, inside main, removed) in page order, and closed style nodes (style, content, layout).
+def parse(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[tuple[str, bool, bool, bool]], list[tuple[int, int, int]]]:
+    """Text pieces (text, inside main, outside, dropped) in page order, and closed style nodes (style, content, layout).
 
     Unclosed and misnested tags are closed by their parents. A block's end
     appears as a piece holding one space.
     """
-    pieces: list[tuple[str, bool, bool]] = []
+    pieces: list[tuple[str, bool, bool, bool]] = []
+    sums = [0]  # the running hash after every piece that is not blank
     closed: list[tuple[int, int, int]] = []
-    stack = [Node("", 0, False, False, False, 0, 0)]
+    stack = [Node("", 0, False, False, False, 0)]
 
     def close(count: int) -> None:
         for _ in range(count):
             node = stack.pop()
-            if not node.main and not node.outside and node.tag not in INLINE and node.tag not in FRAME and node.depth <= TREE_DEPTH:
-                content = " ".join("".join(p[0] for p in pieces[node.start:]).split())
-                if content:
-                    closed.append((node.style, _hash(content), node.layout))
+            judged = node.tag not in INLINE and node.tag not in FRAME and not (node.main and node.tag in PARTS)
+            if judged and not node.outside and (size := len(sums) - 1 - node.start):
+                content = (sums[-1] - sums[node.start] * pow(BASE, size, PRIME)) % PRIME
+                closed.append((node.style, content, node.layout))
 
     def text(part: str) -> None:
         if part:
             top = stack[-1]
-            pieces.append((html.unescape(part), top.main, top.outside or top.dropped))
+            part = html.unescape(part)
+            pieces.append((part, top.main, top.outside, top.dropped))
+            if words := " ".join(part.split()):
+                sums.append((sums[-1] * BASE + _hash(words)) % PRIME)
 
     at = 0
     while (found := MARKUP.search(page, at)) is not None:
@@ -122,7 +131,7 @@ def parse(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[tuple[
             continue
         tag = found[2].lower()
         if tag not in INLINE:
-            pieces.append((" ", stack[-1].main, stack[-1].outside or stack[-1].dropped))
+            pieces.append((" ", stack[-1].main, stack[-1].outside, stack[-1].dropped))
         if found[1]:
             depth = next((i for i in range(1, len(stack)) if stack[-i].tag == tag), 0)
             close(depth)
@@ -141,18 +150,22 @@ def parse(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[tuple[
             parent.layout = _hash(tag, parent.layout)
             outside = (parent.outside or tag in OUTSIDE or named and out or tag == "header" and not parent.main)
             # An article stays even where the branch around it is dropped.
-            gone = tag not in FRAME and (parent.dropped or style in dropped and not parent.main)
-            stack.append(Node(tag, style, outside, gone, parent.main or tag in MAIN, len(pieces), parent.depth + 1))
+            gone = tag not in FRAME and (parent.dropped or style in dropped and not (parent.main and tag in PARTS))
+            stack.append(Node(tag, style, outside, gone, parent.main or tag in MAIN, len(sums) - 1))
     text(page[at:])
     close(len(stack) - 1)
     return pieces, closed
 
 
 def main_text(page: str, dropped: frozenset[int] = frozenset()) -> str:
-    """The article of a page: its main element if it has one with text, else all that is not removed."""
+    """The article of a page: its main element if it has one with text, else all that is not removed.
+
+    A main element that the style tree would empty stays whole.
+    """
     pieces, _ = parse(page, dropped)
-    for main_only in (True, False):
-        found = " ".join("".join(t for t, main, outside in pieces if not outside and (main or not main_only)).split())
+    for main_only, tree in ((True, True), (True, False), (False, True)):
+        found = " ".join("".join(text for text, main, outside, gone in pieces
+                                 if not outside and not (tree and gone) and (main or not main_only)).split())
         if found:
             return found
     return ""
@@ -191,12 +204,20 @@ def _distinct_pages(trees: DataFrame) -> DataFrame:
 
 
 def _unimportant(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Style nodes seen ``MIN_PAGES`` times or more, and whether both entropies are low."""
+    """How often each style node was seen, and whether both entropies are low.
+
+    One more page with a content of its own is assumed, so that one or two
+    sightings never make a node unimportant and no least number is needed.
+    """
     n = F.col("n")
     least = F.when(F.first("style").bitwiseAND(F.lit(1)) == 1, MIN_NAMED_IMPORTANCE).otherwise(MIN_IMPORTANCE)
-    entropy = counts.groupBy(*keys, "kind").agg(F.sum("n").alias("seen"), F.sum(n * F.log2(n)).alias("spread")).withColumn(
-        "importance", 1 - F.col("spread") / F.col("seen") / F.log2(F.col("seen")))
-    return entropy.where(F.col("seen") >= MIN_PAGES).groupBy(*keys).agg((F.max("importance") < least).alias("low"))
+    entropy = counts.groupBy(*keys, "kind").agg(
+        F.sum("n").alias("seen"), F.sum(n * F.log2(n)).alias("spread"),
+        (F.count_if(n == 1) / F.max("n")).alias("unique")).withColumn(
+        "importance", 1 - F.col("spread") / (F.col("seen") + 1) / F.log2(F.col("seen") + 1))
+    return entropy.groupBy(*keys).agg(
+        F.max("seen").alias("seen"),
+        ((F.max("importance") < least) & (F.max(F.when(F.col("kind") == 0, F.col("unique"))) < MAX_UNIQUE)).alias("low"))
 
 
 def low_importance_nodes(pages: DataFrame) -> DataFrame:
@@ -209,9 +230,9 @@ def low_importance_nodes(pages: DataFrame) -> DataFrame:
         "host", "style", "kind", "value").agg(F.count("*").alias("n"), F.sum("leads").alias("leads")), "style-counts")
     everywhere = _unimportant(counts.where("leads > 0").groupBy("style", "kind", "value").agg(F.sum("leads").alias("n")), ["style"])
     own = _unimportant(counts, ["host", "style"])
-    nodes = counts.select("host", "style").distinct()
-    verdict = nodes.join(own, ["host", "style"], "left").join(everywhere.withColumnRenamed("low", "low_everywhere"), "style", "left")
-    return verdict.where(F.coalesce("low", "low_everywhere", F.lit(False))).groupBy("host").agg(F.collect_set("style").alias("dropped"))
+    verdict = own.join(everywhere.select("style", F.col("low").alias("low_everywhere")), "style", "left")
+    low = F.col("low") | (F.col("seen") <= 2) & F.coalesce("low_everywhere", F.lit(False))
+    return verdict.where(low).groupBy("host").agg(F.collect_set("style").alias("dropped"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -274,3 +274,12 @@ def test_names_alone_do_not_remove_articles_or_headings():
     <section id="navigation">Steer</section><div class="comments-area">nice!</div></article></div></body>"""
     assert html_extraction.main_text(page) == "Share files Steer"
     assert html_extraction.main_text(page.replace("article", "div")) == "Share files"
+
+
+def test_repeated_boxes_are_removed_at_any_depth_and_number(spark):
+    texts = [f"{prose(12)} {i}" for i in range(8)]
+    box = "<div class='qx'><p>Read our other stories</p></div>"
+    inside = [(f"http://d.example/{i}", f"<article><h2>Part</h2><p>{t}</p>{box}<table><tr><td>Yes</td><td>{i}</td></tr></table></article>")
+              for i, t in enumerate(texts)]
+    deep = [(f"http://e.example/{i}", "<div>" * 20 + f"<p>{t}</p>{box}" + "</div>" * 20) for i, t in enumerate(texts)]
+    assert extracted(spark, inside + deep) == [f"Part {t} Yes {i}" for i, t in enumerate(texts)] + texts
