@@ -77,7 +77,8 @@ class ChunkTokenizer:
         for chunk in chunks:
             text = chunk.decode()
             word = text.rstrip(PUNCTUATION)
-            split.append((chunk, word, text[len(word):]) if word.isalpha() else (chunk, "", text))
+            # Lower-casing turns some letters into a letter and a mark, which stays with the punctuation.
+            split.append((chunk, word, text[len(word):]) if word.isalpha() and word.lower().isalpha() else (chunk, "", text))
         words = list({w for _, w, _ in split if w and w not in self.words})
         for at in range(0, len(words), 5_000):
             self._learn_words(words[at: at + 5_000])

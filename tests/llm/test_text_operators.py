@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -193,6 +194,24 @@ def test_packing_round_trip(docs, no_docs):
     assert packing.pack_texts(no_docs).count() == 0
 
 
+def test_pieces_have_the_ids_of_direct_encoding(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    letters = ["GELDİ", "İİ", "ışık", "Éa", "ΣΑΣ", "ǅ", "ß", "naïve", "Kelvin", "ﬁn", "१२", "x1", "Å", "DŽ", "e\u0301"]
+    texts = [" ".join(random.choice(letters) + random.choice(["", "", "!", ".,", "(", "'s", "-"]) + random.choice(["", random.choice(letters)])
+                      for _ in range(n)) for n in (1, 2, 5, 40, 400) for _ in range(8)]
+    found = {(r["doc_id"], r["piece"]): (r["start"], r["length"], r["ids_crc32"])
+             for r in packing.pack_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), sequence_tokens=64).collect()}
+    expected = {}
+    for i, text in enumerate(texts):
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        for piece, at in enumerate(range(0, len(ids), 64)):
+            part = ids[at: at + 64]
+            expected[i, piece] = (at, len(part), zlib.crc32(np.array(part, "<u4").tobytes()))
+    assert found == expected
+
+
 def test_language_model_counts_and_gain(docs, no_docs):
     marked = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), (F.col("doc_id") % 5 == 0).alias("held_out"))
     counts = {}
