@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -139,12 +140,12 @@ def benchmark_blocks(items: DataFrame, item_col: str, text_col: str, block_bytes
 
 
 HITS = "doc_id long, row long, n_words long, spans array<struct<first:int,last:int>>, items array<string>"
+OVERLAPS = "doc_id long, n_words long, n_hit long, n_items long, items array<string>, contaminated boolean"
 
 
-def _matches(docs: DataFrame, block: tuple[list[str], list[str]], span_words: int) -> DataFrame:
-    """Word count, matched word ranges and found items of every document against one block."""
-    ids, texts = block
-    shared = docs.sparkSession.sparkContext.broadcast((ids, texts))
+def _matcher(spark: SparkSession, block: tuple[list[str], list[str]], span_words: int):
+    """A task that finds word count, matched word ranges and items of every document against one block."""
+    shared = spark.sparkContext.broadcast(block)
 
     def run(batches):
         names, items = shared.value
@@ -159,7 +160,7 @@ def _matches(docs: DataFrame, block: tuple[list[str], list[str]], span_words: in
                  pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
                  pa.array(hit, pa.list_(pa.string()))], ["doc_id", "row", "n_words", "spans", "items"])
 
-    return docs.mapInArrow(run, HITS)
+    return run
 
 
 def contamination(docs: DataFrame, items: DataFrame, span_words: int = SPAN_WORDS, min_share: float = 0.05,
@@ -177,15 +178,7 @@ def contamination(docs: DataFrame, items: DataFrame, span_words: int = SPAN_WORD
     """
     rows = id_and_text(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
     blocks = benchmark_blocks(items, item_col, item_text_col, block_bytes)
-    found = _matches(rows, next(blocks), span_words)
-    several = False
-    for block in blocks:
-        if block[0]:
-            found, several = found.union(_matches(rows, block, span_words)), True
-    if several:
-        found = found.groupBy("doc_id", "row").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-            F.flatten(F.collect_list("items")).alias("items"))
+    tasks = [_matcher(docs.sparkSession, block, span_words) for i, block in enumerate(blocks) if block[0] or not i]
 
     def count(batches):
         for batch in batches:
@@ -198,8 +191,12 @@ def contamination(docs: DataFrame, items: DataFrame, span_words: int = SPAN_WORD
                  pa.array(names, pa.list_(pa.string())), pa.array((n_hit > 0) & (n_hit >= min_share * words - 1e-9))],
                 ["doc_id", "n_words", "n_hit", "n_items", "items", "contaminated"])
 
-    return found.mapInArrow(
-        count, "doc_id long, n_words long, n_hit long, n_items long, items array<string>, contaminated boolean")
+    if len(tasks) == 1:
+        return rows.mapInArrow(lambda batches: count(tasks[0](batches)), OVERLAPS)
+    found = reduce(DataFrame.union, [rows.mapInArrow(task, HITS) for task in tasks]).groupBy("doc_id", "row").agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
+        F.flatten(F.collect_list("items")).alias("items"))
+    return found.mapInArrow(count, OVERLAPS)
 
 
 def find_contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
