@@ -9,9 +9,9 @@ probability equal to their similarity, and as closely to the mean as with
 independent hash functions.
 
 Bins are joined into bands. Texts that share a band are compared on their full
-shingle sets, first with one text of the band only; what that leaves apart is
-then compared across the groups found so far. Crowded bands of near copies
-thereby cost a few comparisons a text, and no link is lost.
+shingle sets, first with one text of the band only. Texts that this leaves
+outside the group of that one are then compared with all others of the band.
+Near copies thereby cost a few comparisons each, and no link is lost.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ BANDS, BAND_BINS = 30, 5
 EMPTY = np.uint64(2**64 - 1)
 STEP = np.uint64(MULTIPLIER)
 HASHES_AT_ONCE = 1 << 18
+BLOCK_SHINGLES = 1 << 22
 POWERS = np.multiply.accumulate(np.r_[np.uint64(1), np.full(SLICE_BYTES - 1, STEP)])
 
 
@@ -184,20 +185,54 @@ def confirmed(pairs: DataFrame, sets: DataFrame, min_pct: int) -> DataFrame:
     )
 
 
-def _pairs_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a band, lie in different groups and were not compared through the band's center.
+def block_links(nodes: pa.Table, min_pct: int) -> pa.Table:
+    """Links from every stray to similar others of the block, one to each of their groups at most.
 
-    Nodes outside the center's group are compared with all others. Bands whose
-    nodes are all in one group, as those of near copies mostly are, give none.
+    Shared shingles are counted for a stray and all others at once, through
+    one sorted list of the others' shingles.
+    """
+    sets = nodes["shingles"].combine_chunks()
+    sizes, hashes = sets.value_lengths().to_numpy(zero_copy_only=False), sets.flatten().to_numpy()
+    firsts = np.r_[0, np.cumsum(sizes)]
+    node, component, stray, other = (nodes[c].to_numpy() for c in ("node", "component", "stray", "other"))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    listed = np.flatnonzero(other[owner])
+    listed = listed[np.argsort(hashes[listed])]
+    ordered, owner = hashes[listed], owner[listed]
+    links = []
+    for x in np.flatnonzero(stray):
+        own = hashes[firsts[x]: firsts[x + 1]]
+        low, high = np.searchsorted(ordered, own), np.searchsorted(ordered, own, "right")
+        counts = high - low
+        found = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        shared = np.bincount(owner[found], minlength=len(sizes))
+        similar = np.flatnonzero((100 * shared >= min_pct * (sizes[x] + sizes - shared)) & other & (component != component[x]))
+        links += [(node[x], node[similar[i]]) for i in np.unique(component[similar], return_index=True)[1]]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
+
+
+def _links_apart(shared: DataFrame, groups: DataFrame, sets: DataFrame, min_pct: int) -> DataFrame:
+    """Links between groups over bands whose nodes are not all in one group, as those of near copies mostly are.
+
+    All nodes of a band were compared with its center. Those left outside the
+    center's group, the strays, are compared here with all others of the band,
+    in blocks of limited size, so that pairs never become rows.
     """
     placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component_id", "node"))
-    bands = placed.groupBy("key").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"), F.max(F.when(F.col("node") == F.col("center"), F.col("component"))).alias("main"))
-    rest = placed.join(bands.where("least <> most").select("key", "main"), "key").where("node <> center")
-    strays = rest.where("component <> main").select("key", F.col("node").alias("a"), F.col("component").alias("group_a"))
-    others = rest.select("key", F.col("node").alias("b"), F.col("component").alias("group_b"), "main")
-    return strays.join(others, "key").where("group_a <> group_b and (group_b = main or a < b)").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    main = placed.where("node = center").select("key", F.col("component").alias("main")).distinct()
+    rest = placed.where("node <> center").join(sets.select("node", F.size("shingles").alias("size")), "node").join(main, "key").select(
+        "key", "node", "component", "size", (F.col("component") != F.col("main")).alias("is_stray"))
+    blocks = rest.groupBy("key").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.ceil(F.sum(F.when(F.col("is_stray"), F.col("size"))) / BLOCK_SHINGLES).alias("stray_blocks"),
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("other_blocks")).where("least <> most and stray_blocks > 0")
+    dealt = rest.join(blocks.drop("least", "most"), "key")
+    dealt = dealt.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("stray_blocks") - 1)))
+    dealt = dealt.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+    dealt = dealt.select(
+        "key", "i", "j", "node", "component", (F.col("is_stray") & (F.col("i") == F.pmod(F.hash("node"), "stray_blocks"))).alias("stray"),
+        (F.col("j") == F.pmod(F.hash("node"), "other_blocks")).alias("other")).where("stray or other")
+    return dealt.join(sets, "node").groupBy("key", "i", "j").applyInArrow(lambda nodes: block_links(nodes, min_pct), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_pct: int = 80, bands: int = BANDS, band_bins: int = BAND_BINS,
@@ -220,11 +255,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_pct: int = 80,
     centers = members.groupBy("key").agg(F.min("node").alias("center"), F.max("node").alias("last")).where("center <> last").select("key", "center")
     shared = materialize(members.join(centers, "key"), "shared-bands")
     sets = materialize(shingles_of(texts, shared.select("node", "digest").distinct(), shingle_words), "shingle-sets")
-    tested = materialize(shared.where("node <> center").select(F.col("node").alias("a"), F.col("center").alias("b")).distinct(), "center-pairs")
-    links = materialize(confirmed(tested, sets, min_pct), "center-links")
-    groups = connected_components(links)
-    further = confirmed(_pairs_apart(shared, groups).join(tested, ["a", "b"], "left_anti"), sets, min_pct)
-    groups = connected_components(groups.toDF("a", "b").union(further))
+    pairs = shared.where("node <> center").select(F.col("node").alias("a"), F.col("center").alias("b")).distinct()
+    groups = connected_components(confirmed(pairs, sets, min_pct))
+    groups = connected_components(groups.toDF("a", "b").union(_links_apart(shared, groups, sets, min_pct)))
     found = nodes.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component_id", "node").alias("component_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return rows.join(found, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))

@@ -67,8 +67,10 @@ def test_components_match_all_pairs(spark, shingle_words):
     assert found == expected(rows, shingle_words)
 
 
-def test_stragglers_of_a_crowded_band_are_linked(spark):
-    """A chain whose far ends differ from the first text of their band."""
+@pytest.mark.parametrize("block_shingles", [1 << 22, 300])
+def test_stragglers_of_a_crowded_band_are_linked(spark, monkeypatch, block_shingles):
+    """A chain whose far ends differ from the first text of their band, in one block and in many."""
+    monkeypatch.setattr(mh, "BLOCK_SHINGLES", block_shingles)
     base, rows = prose(60), []
     for i in range(40):
         base = changed(base, 2)
