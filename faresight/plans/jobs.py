@@ -22,14 +22,17 @@ from faresight.operators.parallelism import spread
 from faresight.plans import REPORT_AS_OF
 from faresight.plans.cleaning import STAGED_LINE_COLUMNS
 from faresight.plans.kpis import stack_kpis
-from faresight.runtime import path_exists, work_dir
-from faresight.sources.csv import MALFORMED_LINE, read_fare_csv
+from faresight.runtime import partition_values, work_dir
+from faresight.sources.csv import MALFORMED_LINE, files_by_header, read_by_header, read_fare_csv
+from faresight.sources.releases import publish
 from faresight.sources.sinks import append_table, empty_partition, overwrite_partitions, overwrite_table
 from faresight.sources.tables import FARE_FACTS, FARE_RECORDS, FARE_STAGING, LANDING_FILES, read_partitioned, read_table
 
 LOG = logging.getLogger(__name__)
 
 KPI_TABLES = ("kpi_avg_fare_by_airline", "kpi_seasonal_variation", "kpi_popular_routes")
+# Columns of a delivered file with the standard header.
+DELIVERED_COLUMNS = tuple(c for c in STAGED_LINE_COLUMNS if c not in ("file_id", "line_no", "received_at", "created_at"))
 PREVIEW_ORDER = ("file_id", "line_no", "received_at")
 
 
@@ -80,9 +83,42 @@ def ingest_lines(raw: DataFrame, staging_path: str, as_of: str | _dt.datetime |
 
 
 def ingest_csv(spark: SparkSession, paths, staging_path: str, as_of: str | _dt.datetime | None = None,
-               mode: str = "PERMISSIVE") -> IngestResult:
-    """Read raw fare CSV files (header names cleaned, collisions refused) and ingest them."""
-    return ingest_lines(spread(read_fare_csv(spark, paths, mode=mode)), staging_path, as_of)
+               mode: str = "PERMISSIVE", multi_line: bool = False) -> IngestResult:
+    """Read raw fare CSV files (header names cleaned, collisions refused) and ingest them.
+
+    Turn on ``multi_line`` for files with line breaks inside quoted values.
+    """
+    return ingest_lines(spread(read_fare_csv(spark, paths, mode, multi_line)), staging_path, as_of)
+
+
+@dataclass
+class DeliveryResult(IngestResult):
+    """An ingest of delivered files, with the paths of those refused for colliding header names."""
+
+    refused_files: tuple[str, ...] = ()
+
+
+def ingest_deliveries(spark: SparkSession, paths, staging_path: str, as_of: str | _dt.datetime | None = None,
+                      file_id_pattern: str = "([^/]+)$") -> DeliveryResult:
+    """Load delivered CSV files, each by its own header, and tie every staged row to its file.
+
+    Quoted values may span lines. A file whose cleaned header names collide is
+    refused whole and reported; the others are loaded. A line with more or fewer
+    fields than its header is kept, unchanged, in ``malformed_path`` and never
+    staged. ``file_id`` of both is what the first group of ``file_id_pattern``
+    finds in the file's path, by default its name. Columns of the standard
+    header that a file lacks are null, and its other columns stay as text.
+    """
+    groups, refused = files_by_header(spark, [paths] if isinstance(paths, str) else list(paths))
+    if refused:
+        LOG.warning("refused %s: the cleaned header names collide", ", ".join(refused))
+    if groups:
+        raw = spread(read_by_header(spark, groups, multi_line=True, file_column="file_id"))
+        raw = raw.withColumn("file_id", F.regexp_extract("file_id", file_id_pattern, 1))
+    else:
+        raw = spark.createDataFrame([], f"file_id string, {MALFORMED_LINE} string")
+    raw = raw.withColumns({c: F.lit(None).cast("string") for c in DELIVERED_COLUMNS if c not in raw.columns})
+    return DeliveryResult(**vars(ingest_lines(raw, staging_path, as_of)), refused_files=tuple(refused))
 
 
 def ingest_raw_to_staging(spark: SparkSession, data_dir: str, staging_path: str | None = None,
@@ -147,14 +183,28 @@ def append_facts(staging: DataFrame, fact_path: str, as_of: str | _dt.datetime |
     facts = build_fact(staging, as_of)
     if batch_id is None:
         return append_table(facts, fact_path)
-    written = overwrite_partitions(facts.withColumn("batch_id", F.lit(batch_id)), fact_path, ["batch_id"])
-    if not written and path_exists(staging.sparkSession, f"{fact_path}/batch_id={batch_id}"):
-        empty_partition(facts, fact_path, "batch_id", batch_id)
+    return replace_batches(facts.withColumn("batch_id", F.lit(batch_id)), [batch_id], fact_path)
+
+
+def replace_batches(facts: DataFrame, batches, fact_path: str) -> int:
+    """Make ``facts`` all that the fact table holds of the given batches; returns rows written.
+
+    Batches that now have no rows are emptied if the table had some; other
+    batches stay. Doing it again, or again after a stop, gives the same table.
+    """
+    written = overwrite_partitions(facts, fact_path, ["batch_id"])
+    stored = set(batches) & set(partition_values(facts.sparkSession, fact_path, "batch_id"))
+    filled = {r[0] for r in facts.select("batch_id").distinct().collect()} if stored else set()
+    for batch in sorted(stored - filled):
+        empty_partition(facts, fact_path, "batch_id", batch)
     return written
 
 
 def refresh_kpis(facts: DataFrame, kpi_dir: str) -> dict[str, str]:
-    """Recompute the three KPI tables from the whole fact table and overwrite them.
+    """Recompute the three KPI tables from the whole fact table and replace them together.
+
+    Readers of the release folder ``kpi_dir`` (see :mod:`faresight.sources.releases`)
+    find the old three until all new ones are written. Returns their paths.
 
     The facts are first reduced to one row per (airline, season, peak flag,
     route) with partial sums, a grain bounded by the key vocabularies; the
@@ -184,10 +234,7 @@ def refresh_kpis(facts: DataFrame, kpi_dir: str) -> dict[str, str]:
         "kpi_popular_routes": rollup(["source", "destination"], [
             F.sum("rows").cast("bigint").alias("booking_count"), mean_total.alias("avg_fare")]),
     }
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{kpi_dir.rstrip('/')}/{name}"
-        overwrite_table(df, paths[name])
+    paths = publish(facts.sparkSession, kpi_dir, tables)
     grain.unpersist()
     return paths
 
@@ -261,29 +308,32 @@ def run_daily(spark: SparkSession, records: DataFrame, files: DataFrame, day: _d
 
     ``fact_path`` receives the day's fact rows (partition ``batch_id``, so a
     rerun of the day replaces them). ``history`` holds facts loaded before,
-    read-only; KPIs and the model cover both. A day without lines fails the
-    empty-table check and writes nothing.
+    read-only; KPIs and the model cover both. A day that fails, as one without
+    lines does, adds no facts and loses those of earlier runs; KPIs and model
+    then wait for the next day that passes.
     """
     raw = lines_of_days(records, files, [day]).select(*records.columns)
     staging_path = f"{workspace}/staging"
     ingest = ingest_lines(raw, staging_path, as_of)
     staged = spark.read.parquet(staging_path)
+    batch_id = day.strftime("%Y%m%d")
+    typed = type_extras(staged.drop("file_id", "line_no", "received_at"))
     try:
         verdict = validate_staging(staged, raise_on_failure=False)
+        score, passed = verdict.report.first()["quality_score"], verdict.passed
     except QL.EmptyTableError:
-        return DailyResult(day, ingest.rows_read, None, False, 0)
-    row = verdict.report.first()
-    if not verdict.passed:
-        return DailyResult(day, ingest.rows_read, row["quality_score"], False, 0)
-    batch_id = day.strftime("%Y%m%d")
-    typed = type_extras(staged.drop("file_id", "line_no", "received_at"))
+        score, passed = None, False
+    if not passed:
+        if batch_id in partition_values(spark, fact_path, "batch_id"):
+            empty_partition(build_fact(typed, as_of), fact_path, "batch_id", batch_id)
+        return DailyResult(day, ingest.rows_read, score, False, 0)
     appended = append_facts(typed, fact_path, as_of, batch_id=batch_id)
     facts = read_partitioned(spark, fact_path)
     if history is not None:
         facts = history.unionByName(facts, allowMissingColumns=True)
     refresh_kpis(facts, f"{workspace}/kpis")
     retrain(facts, f"{workspace}/model")
-    return DailyResult(day, ingest.rows_read, row["quality_score"], True, appended)
+    return DailyResult(day, ingest.rows_read, score, True, appended)
 
 
 def run_daily_batch(spark: SparkSession, data_dir: str, day: _dt.date | None = None,
@@ -292,15 +342,18 @@ def run_daily_batch(spark: SparkSession, data_dir: str, day: _dt.date | None = N
 
     Without ``day`` the latest landing day is run. New facts go to ``fact_path``,
     which accumulates over the days run with it; the KPIs and the model cover
-    it together with the given fact table, a day found in both counting once.
+    it together with the given fact table. Of a day found in both, only the
+    rows at ``fact_path`` count.
     """
     files = read_table(spark, data_dir, LANDING_FILES)
     records = read_table(spark, data_dir, FARE_RECORDS)
     if day is None:
         day = files.agg(F.max(F.to_date("landed_at"))).first()[0]
     workspace = work_dir(spark, "daily")
-    history = read_table(spark, data_dir, FARE_FACTS).where(F.col("batch_id") != day.strftime("%Y%m%d"))
-    result = run_daily(spark, records, files, day, workspace, fact_path or f"{workspace}/fare_facts", as_of, history)
+    fact_path = fact_path or f"{workspace}/fare_facts"
+    own = {day.strftime("%Y%m%d"), *partition_values(spark, fact_path, "batch_id")}
+    history = read_table(spark, data_dir, FARE_FACTS).where(~F.col("batch_id").isin(*own))
+    result = run_daily(spark, records, files, day, workspace, fact_path, as_of, history)
     return spark.createDataFrame(
         [(result.day, result.lines_read, result.quality_score, result.passed, result.fact_rows_appended)],
         "day date, lines_read bigint, quality_score double, passed boolean, fact_rows_appended bigint",
@@ -321,12 +374,7 @@ def load_days(spark: SparkSession, records: DataFrame, files: DataFrame, days, f
     cleaned = clean_fare_lines(lines, as_of).withColumn("batch_id", F.date_format("landing_day", "yyyyMMdd"))
     overwrite_table(cleaned.drop("landing_day", "file_id", "line_no", "received_at"), staging)
     facts = build_fact(type_extras(spark.read.parquet(staging)), as_of)
-    written = overwrite_partitions(facts, fact_path, ["batch_id"])
-    filled = {r[0] for r in facts.select("batch_id").distinct().collect()}
-    for day in {d.strftime("%Y%m%d") for d in days} - filled:
-        if path_exists(spark, f"{fact_path}/batch_id={day}"):
-            empty_partition(facts, fact_path, "batch_id", day)
-    return written
+    return replace_batches(facts, [d.strftime("%Y%m%d") for d in days], fact_path)
 
 
 def reload_batch_idempotent(spark: SparkSession, data_dir: str, runs=None, as_of: str = REPORT_AS_OF) -> DataFrame:

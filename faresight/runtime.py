@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -102,6 +103,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a new name on the same file system."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(new_path)
+    if not old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of a partitioned table's column for which it has a folder, empty ones included."""
+    if not path_exists(spark, path):
+        return []
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+    names = [status.getPath().getName() for status in listed]
+    return sorted(unquote(n.split("=", 1)[1]) for n in names if n.startswith(f"{column}="))
+
+
 def finished_folders(spark: SparkSession, path: str, key: str) -> list[int]:
     """The numbers n, ascending, of the folders ``<key>=<n>`` below ``path`` that Spark finished writing."""
     if not path_exists(spark, path):

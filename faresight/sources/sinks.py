@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from faresight.runtime import path_exists, rename
+
 
 def _grouped_for(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Route each partition value's rows to few writers, so a partitioned write makes
@@ -15,11 +18,25 @@ def _grouped_for(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = _grouped_for(df, partition_by).write.mode("overwrite")
+    """Replace the table at ``path`` with ``df``, which may read the old one.
+
+    The new rows are first written beside the table and then take its place by
+    renaming, so a failed write leaves the old table whole. That one stays
+    beside the new one, as ``<path>.replaced-<id>``, until a storage retention
+    rule removes it. To switch several tables at once, see
+    :mod:`faresight.sources.releases`.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    run = uuid.uuid4().hex[:12]
+    exists = path_exists(spark, path)
+    target = f"{path}.new-{run}" if exists else path
+    writer = _grouped_for(df, partition_by).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(target)
+    if exists:
+        rename(spark, path, f"{path}.replaced-{run}")
+        rename(spark, target, path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:

@@ -9,7 +9,7 @@ from faresight.operators import kpis as K
 from faresight.operators import quality as QL
 from faresight.operators.enrich import build_fact
 from faresight.operators.headers import HeaderCollisionError
-from faresight.plans.jobs import ingest_csv, ingest_lines, validate_staging
+from faresight.plans.jobs import ingest_csv, ingest_deliveries, ingest_lines, validate_staging
 from faresight.plans import quality
 from faresight.sources.csv import MALFORMED_LINE, read_fare_csv
 from faresight.sources.sinks import append_table, overwrite_partitions
@@ -231,3 +231,30 @@ def test_exact_quartiles_with_a_hot_value(spark):
         return values[lo] + (h - lo) * (values[hi] - values[lo])
 
     assert QL.exact_quantiles(df, ["base_fare"])["base_fare"] == pytest.approx([interpolated(p) for p in (0.25, 0.5, 0.75)])
+
+
+def test_deliveries_keep_line_breaks_and_report_what_they_refuse(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/in")
+    header = "Airline,Source,Destination,Base Fare (BDT),Tax & Surcharge (BDT),Total Fare (BDT)"
+    # Made-up deliveries for the test: a quoted line break, an unquoted thousands separator, a cut line, colliding names.
+    files = {
+        "a.csv": f'{header}\n"Alpha\r\nAir ""A""",DAC,CGP,"5,200.50",100,\nBeta,DAC,CGP,5,200.50,100,300.50\nGamma,DAC\n',
+        "b.csv": '﻿Airline,Source,Stopovers,Total Fare (BDT)\nDelta,NA,,900\nDelta,NA,,900\n',
+        "c.csv": "Airline,Fare (BDT),Fare (USD)\nEta,1,2\n",
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    result = ingest_deliveries(spark, f"{scratch}/in", f"{scratch}/staging", AS_OF)
+    assert (result.rows_read, result.rows_written, result.rows_malformed) == (5, 3, 2)
+    assert [f.rsplit("/", 1)[1] for f in result.refused_files] == ["c.csv"]
+    rows = spark.read.parquet(result.staging_path).select("file_id", "airline", "source", "destination", "stopovers", "duration", "base_fare", "total_fare").collect()
+    assert sorted(map(tuple, rows)) == [
+        ("a.csv", 'Alpha\r\nAir "A"', "DAC", "CGP", None, None, 5200.5, 5300.5),
+        ("b.csv", "Delta", "Unknown", "Unknown", None, None, None, 900.0), ("b.csv", "Delta", "Unknown", "Unknown", None, None, None, 900.0)]
+    kept = spark.read.parquet(result.malformed_path).select("file_id", MALFORMED_LINE).collect()
+    assert sorted(map(tuple, kept)) == [("a.csv", "Beta,DAC,CGP,5,200.50,100,300.50"), ("a.csv", "Gamma,DAC")]
+    os.makedirs(f"{scratch}/refused")
+    os.rename(f"{scratch}/in/c.csv", f"{scratch}/refused/c.csv")
+    assert ingest_deliveries(spark, f"{scratch}/refused", f"{scratch}/staging", AS_OF).rows_written == 0
