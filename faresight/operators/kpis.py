@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faresight.functions.money import nan_to_null
-from faresight.operators.quality import grouped_exact_quantiles
+from faresight.operators.quality import quantile_table
 from faresight.runtime import as_of_text
 
 # Relative standard deviation of the approximate distinct count (~1%).
@@ -189,15 +189,10 @@ def airline_fare_percentiles(facts: DataFrame, probs: Sequence[float] = FARE_PER
     """Per airline: ``booking_count`` and exact total-fare percentiles (``p10``, ``p50``, ``p90``).
 
     Percentiles interpolate linearly between order statistics and come from
-    counts per distinct fare (see :func:`faresight.operators.quality.grouped_exact_quantiles`);
-    only one row per airline reaches the driver.
+    counts per distinct fare (see :func:`faresight.operators.quality.quantile_table`).
     """
-    spark = facts.sparkSession
     keyed = facts.where(F.col("airline").isNotNull())
-    values = keyed.select("airline", nan_to_null(F.col("total_fare")).alias("total_fare"))
-    found = grouped_exact_quantiles(values, "airline", "total_fare", probs)
-    names = [f"p{round(p * 100)}" for p in probs]
-    schema = "airline string, " + ", ".join(f"{n} double" for n in names)
-    quantiles = spark.createDataFrame([(a, *q) for a, q in found.items()], schema)
+    quantiles = quantile_table(keyed, ["airline"], "total_fare", probs)
+    named = [F.col("quantiles")[i].alias(f"p{round(p * 100)}") for i, p in enumerate(probs)]
     counts = keyed.groupBy("airline").agg(F.count(F.lit(1)).alias("booking_count"))
-    return counts.join(quantiles, "airline", "left").select("airline", "booking_count", *names)
+    return counts.join(quantiles, "airline", "left").select("airline", "booking_count", *named)

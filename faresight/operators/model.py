@@ -41,6 +41,7 @@ MAX_BINS = 128
 # Split statistics each training task may hold at once. Small buffers keep
 # many concurrent tasks within a modest heap at the cost of a few more passes.
 TRAINING_PARTITIONS = 16
+ROWS_PER_PARTITION = 250_000
 MAX_MEMORY_MB = 32
 
 # Prefix of every category value inside the model, so that '' is a valid label.
@@ -162,16 +163,18 @@ def forest(num_trees: int = NUM_TREES, seed: int = FOREST_SEED, max_depth: int =
 def fit_fare_model(complete: DataFrame, num_trees: int = NUM_TREES, seed: int = FOREST_SEED,
                    max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS,
                    split_seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT,
-                   partitions: int = TRAINING_PARTITIONS) -> PipelineModel:
+                   partitions: int | None = None) -> PipelineModel:
     """Encoding over all complete rows, forest over the training side; one PipelineModel.
 
-    Raise ``partitions`` for large tables; the model depends on it, not on the cluster.
+    Trees sample rows by partition, so the model depends on ``partitions``. By
+    default their number follows from the rows alone, never from the cluster.
     """
+    if partitions is None:
+        partitions = max(TRAINING_PARTITIONS, -(-complete.count() // ROWS_PER_PARTITION))
     checkpoint_root(complete.sparkSession)  # the node-id cache checkpoints there
     encoding = fit_encoding(complete)
     train, _ = split(complete, split_seed, test_percent)
-    # Trees sample rows by partition: a fixed number of partitions, dealt and sorted by content,
-    # gives the same model on any number of cores.
+    # Dealt and sorted by content, the rows give the same model on any number of cores.
     columns = sorted(c for c in train.columns if c in (*KEY_COLUMNS, *NUMERIC_FEATURES, PEAK_FEATURE, TARGET))
     dealt = train.repartition(partitions, *columns).sortWithinPartitions(*columns)
     fitted = forest(num_trees, seed, max_depth, max_bins).fit(assemble(encoding, dealt))

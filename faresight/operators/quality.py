@@ -10,6 +10,7 @@ gathered into one task, so a hot airline or file does not skew the job.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -243,42 +244,50 @@ def _values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(pairs.alias("p")).select("p.*").where(F.col("v").isNotNull())
 
 
-def grouped_exact_quantiles(pairs: DataFrame, group: str, value: str, probs: Sequence[float]) -> dict:
-    """Exact quantiles of ``value`` per ``group``, interpolating linearly between
+def quantile_table(rows: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of ``value`` per group of ``keys``, interpolating linearly between
     order statistics (``p * (n - 1)``, as for 1, 2, 3, 4 → 1.75, 2.5, 3.25).
 
     Rows are counted per distinct value first, and fares in cents have few
     distinct values however many rows there are. The counts are then summed in
     value order in two levels, over slices of the value range and within each
-    slice, so no task holds a whole group. Null groups and values are skipped.
-    Returns ``{group: [quantile per prob]}``; a group without values is absent.
+    slice, so no task holds a whole group. Null keys and null or NaN values are
+    skipped. Columns: the keys, ``rows`` (values in the group) and
+    ``quantiles``, one for each of ``probs``; a group without values is absent.
     """
-    v = F.col("v")
+    keys, v = list(keys), F.col("v")
+    groups = [F.col(k).isNotNull() for k in keys]
     counts = (
-        pairs.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
-        .where(F.col("g").isNotNull() & v.isNotNull()).groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+        rows.select(*keys, nan_to_null(F.col(value).cast("double")).alias("v")).where(reduce(Column.__and__, groups, v.isNotNull()))
+        .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("n"))
         .withColumn("slice", F.signum(v) * F.floor(F.log2(F.abs(v) + 1) * SLICES_PER_DOUBLING))
     )
-    slices = counts.groupBy("g", "slice").agg(F.sum("n").alias("in_slice")).select(
-        "g", "slice", F.sum("in_slice").over(Window.partitionBy("g")).alias("total"),
-        (F.sum("in_slice").over(Window.partitionBy("g").orderBy("slice")) - F.col("in_slice")).alias("before"),
+    slices = counts.groupBy(*keys, "slice").agg(F.sum("n").alias("in_slice")).select(
+        *keys, "slice", F.sum("in_slice").over(Window.partitionBy(*keys)).alias("total"),
+        (F.sum("in_slice").over(Window.partitionBy(*keys).orderBy("slice")) - F.col("in_slice")).alias("before"),
     )
-    end = F.col("before") + F.sum("n").over(Window.partitionBy("g", "slice").orderBy("v"))
-    ranked = counts.join(slices, ["g", "slice"]).select("g", "v", "n", "total", end.alias("end"))
+    end = F.col("before") + F.sum("n").over(Window.partitionBy(*keys, "slice").orderBy("v"))
+    ranked = counts.join(slices, [*keys, "slice"]).select(*keys, "v", "n", "total", end.alias("end"))
 
     def value_at(rank: Column) -> Column:
         return F.max(F.when((rank >= F.col("end") - F.col("n")) & (rank < F.col("end")), v))
 
     places = [F.lit(float(p)) * (F.col("total") - 1) for p in probs]
-    found = ranked.groupBy("g").agg(
-        F.max("total").alias("total"), F.array(*[value_at(F.floor(h)) for h in places]).alias("low"),
-        F.array(*[value_at(F.ceil(h)) for h in places]).alias("high"),
+    found = ranked.groupBy(*keys).agg(
+        F.max("total").alias("total"), *[value_at(F.floor(h)).alias(f"low_{i}") for i, h in enumerate(places)],
+        *[value_at(F.ceil(h)).alias(f"high_{i}") for i, h in enumerate(places)],
     )
-    result = {}
-    for g, total, low, high in found.collect():
-        above = [p * (total - 1) % 1 for p in probs]
-        result[g] = [a if a == b else (1 - part) * a + part * b for a, b, part in zip(low, high, above)]
-    return result
+
+    def between(i: int, place: Column) -> Column:
+        low, high, part = F.col(f"low_{i}"), F.col(f"high_{i}"), place - F.floor(place)
+        return F.when(low == high, low).otherwise((1 - part) * low + part * high)
+
+    return found.select(*keys, F.col("total").cast("bigint").alias("rows"), F.array(*[between(i, h) for i, h in enumerate(places)]).alias("quantiles"))
+
+
+def grouped_exact_quantiles(pairs: DataFrame, group: str, value: str, probs: Sequence[float]) -> dict:
+    """:func:`quantile_table` of few groups as ``{group: [quantile per prob]}``."""
+    return {r[group]: r["quantiles"] for r in quantile_table(pairs, [group], value, probs).collect()}
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES) -> dict:

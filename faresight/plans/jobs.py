@@ -19,6 +19,7 @@ from faresight.operators.cleaning import clean_fare_lines, fares_without_nan, pr
 from faresight.operators.enrich import build_fact
 from faresight.operators import model as M
 from faresight.operators.parallelism import spread
+from faresight.operators.quotes import fit_quote_model, quotable_cases
 from faresight.plans import REPORT_AS_OF
 from faresight.plans.cleaning import STAGED_LINE_COLUMNS
 from faresight.plans.kpis import stack_kpis
@@ -278,6 +279,14 @@ def retrain_fare_model(spark: SparkSession, data_dir: str, model_path: str | Non
     return retrain(facts, target)
 
 
+def train_fare_quote_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit and save a model that quotes total fares from trip details alone, and report its hold-out error."""
+    complete = quotable_cases(read_table(spark, data_dir, FARE_FACTS))
+    model = fit_quote_model(complete)
+    M.save_model(model, model_path or work_dir(spark, "quote_model"))
+    return evaluate(model, complete)
+
+
 def lines_of_days(records: DataFrame, files: DataFrame, days) -> DataFrame:
     """Landed lines whose file landed on one of ``days`` (dates), with ``landing_day``.
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.operators import quality as QL
+from faresight.operators.screening import screen_fares
 from faresight.plans import REPORT_AS_OF
 from faresight.plans.cleaning import INGEST_RAW_TO_STAGING_SQL, cleaned_lines
 from faresight.plans.jobs import validate_staging
 from faresight.runtime import work_dir
 from faresight.sources.sinks import overwrite_table
-from faresight.sources.tables import FARE_STAGING, LANDING_FILES, read_table
+from faresight.sources.tables import FARE_FACTS, FARE_STAGING, LANDING_FILES, read_table
 
 
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +266,28 @@ def flag_record_issues(spark: SparkSession, data_dir: str, quarantine_dir: str |
 
     The quarantine holds the flagged lines in full; the result lists the issues of every line.
     """
-    flagged = QL.row_issues(cleaned_lines(spark, data_dir, REPORT_AS_OF))
-    target = quarantine_dir or work_dir(spark, "record_issues")
-    flagged.where(F.col("issue_count") > 0).write.mode("overwrite").parquet(target)
+    lines = work_dir(spark, "cleaned_lines")
+    # Written once: a filter on computed lines would clean every line again to test it.
+    cleaned_lines(spark, data_dir, REPORT_AS_OF).write.parquet(lines)
+    flagged = QL.row_issues(spark.read.parquet(lines))
+    overwrite_table(flagged.where(F.col("issue_count") > 0), quarantine_dir or work_dir(spark, "record_issues"))
     return flagged.select("file_id", "line_no", "issues", "issue_count")
+
+
+def screen_staged_fares(spark: SparkSession, data_dir: str, min_history: int = 20) -> DataFrame:
+    """Every staged fare next to what its route and cabin usually cost in the fact history."""
+    return screen_fares(_staging(spark, data_dir), read_table(spark, data_dir, FARE_FACTS), min_history)
+
+
+SCREEN_STAGED_FARES_SQL = """
+WITH history AS (
+    SELECT source, destination, travel_class, count(*) AS n, quantile_cont(total_fare, 0.25) AS q1, quantile_cont(total_fare, 0.75) AS q3
+    FROM fare_facts GROUP BY ALL),
+judged AS (
+    SELECT s.airline, s.source, s.destination, s.travel_class, CASE WHEN NOT isnan(s.total_fare) THEN s.total_fare END AS total_fare,
+        coalesce(n, 0) AS history_rows, CASE WHEN n >= 20 THEN q1 - 1.5 * (q3 - q1) END AS low_limit,
+        CASE WHEN n >= 20 THEN q3 + 1.5 * (q3 - q1) END AS high_limit
+    FROM fare_staging s LEFT JOIN history h ON s.source = h.source AND s.destination = h.destination AND s.travel_class = h.travel_class)
+SELECT *, CASE WHEN low_limit IS NULL OR total_fare IS NULL THEN 'unjudged' WHEN total_fare < low_limit - 0.001 THEN 'low'
+    WHEN total_fare > high_limit + 0.001 THEN 'high' ELSE 'usual' END AS verdict FROM judged
+"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from faresight.plans import cleaning, facts, incremental, kpis, landing, model, quality
+from faresight.plans import cleaning, facts, incremental, kpis, landing, maintenance, model, quality
 from faresight.streaming import jobs as streams
 
 PAIRS = {
@@ -37,6 +37,9 @@ PAIRS = {
     "duplicate_groups": (quality.duplicate_groups, quality.DUPLICATE_GROUPS_SQL),
     "top_airlines": (quality.top_airlines, quality.TOP_AIRLINES_SQL),
     "top_routes": (quality.top_routes, quality.TOP_ROUTES_SQL),
+    "screen_staged_fares": (quality.screen_staged_fares, quality.SCREEN_STAGED_FARES_SQL),
+    "relabel_fact_seasons": (maintenance.relabel_fact_seasons, maintenance.RELABEL_FACT_SEASONS_SQL),
+    "standardize_key_names": (maintenance.standardize_key_names, maintenance.STANDARDIZE_KEY_NAMES_SQL),
     "quality_by_file": (quality.quality_by_file, quality.QUALITY_BY_FILE_SQL),
     "quality_by_supplier": (quality.quality_by_supplier, quality.QUALITY_BY_SUPPLIER_SQL),
     "quality_daily_trend": (quality.quality_daily_trend, quality.QUALITY_DAILY_TREND_SQL),
