@@ -5,10 +5,12 @@ classes from the body). A node matters when what it shows differs from page to
 page: its importance is the larger of two normalised entropies, that of its
 content and that of its presentation (the layout of its children). Menus,
 adverts and footers draw on a few variants and score low; their branches are
-removed from every page, inside articles too. Nodes that a host shows once or
-twice are judged by the tree of all hosts. Copies
-and later versions of a page count once, so they cannot make an article look
-like a menu.
+removed from every page. Inside an article that takes more than repetition: the
+branch must also consist mostly of links wherever it is seen, or have a name
+that speaks of menus, adverts and the like. Paragraphs, quotes, code and tables
+of an article always stay. Nodes that a host shows once or twice are judged by
+the tree of all hosts. Copies and later versions of a page count once, so they
+cannot make an article look like a menu.
 """
 
 from __future__ import annotations
@@ -52,8 +54,10 @@ VARYING_NAMES = frozenset(
 PLACE_NAMES = frozenset("area block bottom box container inner left list outer right section top wrap wrapper".split())
 MAIN = frozenset({"article", "main"})
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Inside an article these stay or go with the section, list or table they belong to.
-PARTS = HEADINGS | frozenset("caption dd dt figcaption li tbody td tfoot th thead tr".split())
+# Inside an article these are never judged themselves; they stay or go with the section or list they belong to.
+PARTS = HEADINGS | frozenset("blockquote caption dd dt figcaption figure li p pre table tbody td tfoot th thead tr".split())
+# What is counted of a style node: its contents, its layouts, and that it holds prose of an article.
+CONTENT, LAYOUT, PROSE = range(3)
 # Elements that hold the article and are never judged themselves.
 FRAME = MAIN | {"html", "body"}
 
@@ -64,14 +68,16 @@ NAMES = re.compile(r"""(?<![-\w])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 class Node:
     """An open element: its style node, how much text came before it and the layout of its children.
 
-    ``outside`` says that its tag or name rules it out, ``dropped`` that the style tree does.
+    ``outside`` says that its tag or name rules it out, ``dropped`` that the
+    style tree does, and ``linked`` that it lies in a link. ``sizes`` are the
+    characters of all text and of link text before it.
     """
 
-    __slots__ = ("tag", "style", "outside", "dropped", "main", "start", "layout")
+    __slots__ = ("tag", "style", "outside", "dropped", "main", "linked", "start", "sizes", "layout")
 
-    def __init__(self, tag: str, style: int, outside: bool, dropped: bool, main: bool, start: int):
+    def __init__(self, tag: str, style: int, outside: bool, dropped: bool, main: bool, linked: bool, start: int, sizes: tuple[int, int]):
         self.tag, self.style, self.outside, self.dropped = tag, style, outside, dropped
-        self.main, self.start = main, start
+        self.main, self.linked, self.start, self.sizes = main, linked, start, sizes
         self.layout = 0
 
 
@@ -96,16 +102,20 @@ def _names(attributes: str, main: bool) -> tuple[str, bool, bool]:
     return " ".join(sorted(words)), out, against
 
 
-def parse(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[tuple[str, bool, bool, bool]], list[tuple[int, int, int]]]:
-    """Text pieces (text, inside main, outside, dropped) in page order, and closed style nodes (style, content, layout).
+def parse(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[tuple[str, bool, bool, bool]], list[tuple[int, int, int, bool]]]:
+    """Text pieces (text, inside main, outside, dropped) in page order, and closed style nodes (style, content, layout, prose).
+
+    ``prose`` marks a node of an article that neither consists mostly of links
+    nor has a name that speaks against it.
 
     Unclosed and misnested tags are closed by their parents. A block's end
     appears as a piece holding one space.
     """
     pieces: list[tuple[str, bool, bool, bool]] = []
     sums = [0]  # the running hash after every piece that is not blank
-    closed: list[tuple[int, int, int]] = []
-    stack = [Node("", 0, False, False, False, 0)]
+    closed: list[tuple[int, int, int, bool]] = []
+    sizes = (0, 0)
+    stack = [Node("", 0, False, False, False, False, 0, sizes)]
 
     def close(count: int) -> None:
         for _ in range(count):
@@ -113,15 +123,18 @@ def parse(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[tuple[
             judged = node.tag not in INLINE and node.tag not in FRAME and not (node.main and node.tag in PARTS)
             if judged and not node.outside and (size := len(sums) - 1 - node.start):
                 content = (sums[-1] - sums[node.start] * pow(BASE, size, PRIME)) % PRIME
-                closed.append((node.style, content, node.layout))
+                every, linked = sizes[0] - node.sizes[0], sizes[1] - node.sizes[1]
+                closed.append((node.style, content, node.layout, node.main and not node.style & 1 and 2 * linked <= every))
 
     def text(part: str) -> None:
+        nonlocal sizes
         if part:
             top = stack[-1]
             part = html.unescape(part)
             pieces.append((part, top.main, top.outside, top.dropped))
             if words := " ".join(part.split()):
                 sums.append((sums[-1] * BASE + _hash(words)) % PRIME)
+                sizes = sizes[0] + len(words), sizes[1] + len(words) * top.linked
 
     at = 0
     while (found := MARKUP.search(page, at)) is not None:
@@ -151,7 +164,7 @@ def parse(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[tuple[
             outside = (parent.outside or tag in OUTSIDE or named and out or tag == "header" and not parent.main)
             # An article stays even where the branch around it is dropped.
             gone = tag not in FRAME and (parent.dropped or style in dropped and not (parent.main and tag in PARTS))
-            stack.append(Node(tag, style, outside, gone, parent.main or tag in MAIN, len(sums) - 1))
+            stack.append(Node(tag, style, outside, gone, parent.main or tag in MAIN, parent.linked or tag == "a", len(sums) - 1, sizes))
     text(page[at:])
     close(len(stack) - 1)
     return pieces, closed
@@ -181,7 +194,8 @@ def _page_trees(batches) -> Iterator[pa.RecordBatch]:
         for page in batch["html"].to_pylist():
             pieces, closed = parse(page)
             copies.append(_hash(" ".join("".join(p[0] for p in pieces).split())))
-            nodes += {(style, kind, value) for style, *values in closed for kind, value in enumerate(values)}
+            nodes += {counted for style, content, layout, prose in closed
+                      for counted in ((style, CONTENT, content), (style, LAYOUT, layout), *([(style, PROSE, 0)] if prose else []))}
             ends.append(len(nodes))
         columns = list(zip(*nodes)) or [(), (), ()]
         types = {"style": pa.int64(), "kind": pa.int32(), "value": pa.int64()}
@@ -204,7 +218,7 @@ def _distinct_pages(trees: DataFrame) -> DataFrame:
 
 
 def _unimportant(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """How often each style node was seen, and whether both entropies are low.
+    """How often each style node was seen, and whether both entropies are low and it never held prose of an article.
 
     One more page with a content of its own is assumed, so that one or two
     sightings never make a node unimportant and no least number is needed.
@@ -217,7 +231,8 @@ def _unimportant(counts: DataFrame, keys: list[str]) -> DataFrame:
         "importance", 1 - F.col("spread") / (F.col("seen") + 1) / F.log2(F.col("seen") + 1))
     return entropy.groupBy(*keys).agg(
         F.max("seen").alias("seen"),
-        ((F.max("importance") < least) & (F.max(F.when(F.col("kind") == 0, F.col("unique"))) < MAX_UNIQUE)).alias("low"))
+        ((F.max(F.when(F.col("kind") != PROSE, F.col("importance"))) < least) & (F.max(F.when(F.col("kind") == CONTENT, F.col("unique"))) < MAX_UNIQUE)
+         & (F.count_if(F.col("kind") == PROSE) == 0)).alias("low"))
 
 
 def low_importance_nodes(pages: DataFrame) -> DataFrame:

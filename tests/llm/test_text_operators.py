@@ -295,10 +295,25 @@ def test_names_alone_do_not_remove_articles_or_headings():
     assert html_extraction.main_text(page.replace("article", "div")) == "Share files"
 
 
-def test_repeated_boxes_are_removed_at_any_depth_and_number(spark):
+def test_repeated_boxes_are_removed_outside_articles_and_where_they_link(spark):
     texts = [f"{prose(12)} {i}" for i in range(8)]
-    box = "<div class='qx'><p>Read our other stories</p></div>"
-    inside = [(f"http://d.example/{i}", f"<article><h2>Part</h2><p>{t}</p>{box}<table><tr><td>Yes</td><td>{i}</td></tr></table></article>")
+    box, links = "<div class='qx'><p>Read our other stories</p></div>", "<div class='qy'>See <a href='/a'>our best stories</a> <a href='/b'>and the latest</a></div>"
+    named = "<div class='newsletter-box'>Get all news by mail</div>"
+    inside = [(f"http://d.example/{i}", f"<article><h2>Part</h2><p>{t}</p>{links}{named}{box}<table><tr><td>Yes</td><td>{i}</td></tr></table></article>")
               for i, t in enumerate(texts)]
     deep = [(f"http://e.example/{i}", "<div>" * 20 + f"<p>{t}</p>{box}" + "</div>" * 20) for i, t in enumerate(texts)]
-    assert extracted(spark, inside + deep) == [f"Part {t} Yes {i}" for i, t in enumerate(texts)] + texts
+    assert extracted(spark, inside + deep) == [f"Part {t} Read our other stories Yes {i}" for i, t in enumerate(texts)] + texts
+
+
+def test_articles_come_back_whole(spark):
+    """Generated pages of one site, whose articles repeat sentences and small boxes of each other."""
+    stock = ["Keep away from children.", "Serves four.", "See you next week!"]
+    pages, texts = [], []
+    for i in range(40):
+        parts = [("h1", f"Recipe {i % 7}"), ("div class='level'", f"Level: {random.choice(['easy', 'hard'])}"), ("p", random.choice(stock)), ("p", prose(20)),
+                 ("blockquote", "Good food takes time."), ("pre", "220 C"), ("section class='tips'", random.choice(stock)), ("p", prose(9)), ("p", stock[0])]
+        body = "".join(f"<{tag}>{text}</{tag.split()[0]}>" for tag, text in parts)
+        menu = "<nav><a href='/'>Home</a></nav><div class='teaser'><a href='/x'>Try this too</a></div>"
+        pages.append((f"http://f.example/{i}", f"<html><body>{menu}<article>{body}</article>{menu}<footer>Imprint</footer></body></html>"))
+        texts.append(" ".join(text for _, text in parts))
+    assert extracted(spark, pages) == texts
