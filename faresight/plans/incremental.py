@@ -2,14 +2,14 @@
 
 Both keep their progress in a store folder on shared storage and commit
 each step only after its data is written, so a job stopped at any point
-and started again from the store neither loses nor repeats work. Writes
-of a step are keyed by the step, so replaying an uncommitted step
-overwrites its own output instead of adding to it.
+and started again from the store neither loses nor repeats work. Readers
+see committed steps only.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 from faresight.operators.cleaning import clean_fare_lines
 from faresight.operators.joins import stored_side
 from faresight.plans import REPORT_AS_OF
-from faresight.runtime import path_exists, work_dir
-from faresight.sources.sinks import overwrite_partitions
-from faresight.sources.tables import FARE_FACTS, FARE_RECORDS, LANDING_FILES, read_table
+from faresight.runtime import partition_values, path_exists, work_dir
+from faresight.sources.sinks import append_table
+from faresight.sources.tables import FARE_FACTS, FARE_RECORDS, LANDING_FILES, read_partitioned, read_table
 
-_COMMITTED_SCHEMA = "file_id bigint, file_name string, step string, load int"
+_COMMITTED_SCHEMA = "file_id bigint, file_name string, step string, load string"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -65,11 +65,10 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, records: DataFrame,
 
     One run loads every pending step (landing quarter), or the first
     ``max_steps`` of them, as a run stopped early would. The cleaned lines go
-    to ``<store>/staging`` in a partition of their own, ``load``, numbered after
-    the last committed one; only then are the files recorded in
-    ``<store>/committed``. A run stopped before its commit left lines under the
-    number that the next run uses, which overwrites them. Lines of committed
-    runs are never touched, and no file is loaded twice.
+    to ``<store>/staging`` under a ``load`` id of their own; only then are the
+    files recorded with that id in ``<store>/committed``. Readers take only
+    lines of recorded loads (:func:`loaded_lines`), so what a stopped run left
+    behind never counts, whatever the next run loads.
     """
     committed_path, staging_path = f"{store}/committed", f"{store}/staging"
     committed = _read_or_empty(spark, committed_path, _COMMITTED_SCHEMA)
@@ -79,14 +78,28 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, records: DataFrame,
         steps = steps[:max_steps]
     if not steps:
         return 0
-    load = (committed.agg(F.max("load")).first()[0] or 0) + 1
+    load = uuid.uuid4().hex
     run_files = stored_side(todo.where(F.col("step").isin(steps)).withColumn("load", F.lit(load)))
     lines = records.join(run_files.select("file_id", "load"), "file_id")
-    overwrite_partitions(clean_fare_lines(lines, as_of), staging_path, ["load"])
-    run_files.write.mode("append").parquet(committed_path)
+    append_table(clean_fare_lines(lines, as_of), staging_path, ["load"])
+    _commit(run_files, committed_path)
     return len(steps)
 
 
+def _commit(run_files: DataFrame, committed_path: str) -> None:
+    """Record a run's files, at once and together: names of files are few enough for one written file."""
+    run_files.coalesce(1).write.mode("append").parquet(committed_path)
+
+
+def loaded_lines(spark: SparkSession, store: str) -> DataFrame:
+    """The staged lines of all recorded loads, without what stopped runs left behind."""
+    committed = _read_or_empty(spark, f"{store}/committed", _COMMITTED_SCHEMA)
+    if not partition_values(spark, f"{store}/staging", "load"):
+        return spark.createDataFrame([], "file_id bigint, load string")
+    staged = read_partitioned(spark, f"{store}/staging", ("load",))
+    return staged.where(F.col("load").isin([r[0] for r in committed.select("load").distinct().collect()]))
+
+
 def ingest_new_files_only(spark: SparkSession, data_dir: str, stop_after: int = 3) -> DataFrame:
     """Ingest every landed file once by name, stopping after a few steps and resuming.
 
@@ -99,8 +112,7 @@ def ingest_new_files_only(spark: SparkSession, data_dir: str, stop_after: int =
     ingest_new_files(spark, files, records, store, max_steps=stop_after, as_of=REPORT_AS_OF)
     ingest_new_files(spark, files, records, store, as_of=REPORT_AS_OF)
     committed = spark.read.parquet(f"{store}/committed")
-    staged = _read_or_empty(spark, f"{store}/staging", "file_id bigint, load int")
-    lines = staged.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+    lines = loaded_lines(spark, store).groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
     return (
         committed.join(lines, "file_id", "left")
         .select("file_id", "file_name", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))

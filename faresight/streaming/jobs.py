@@ -197,7 +197,7 @@ def run_hourly_fares(spark: SparkSession, records_path: str, out: str, max_files
     """Bookings and mean fares per arrival hour; lines later than the watermark are dropped."""
     cleaned = clean_fare_lines(stream_table(spark, records_path, max_files), REPORT_AS_OF)
     # Event time must be a zoned timestamp: wall-clock values count as UTC, whatever the session zone.
-    as_utc = F.concat(F.date_format("received_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("+00:00")).cast("timestamp")
+    as_utc = F.concat(F.col("received_at").cast("string"), F.lit("+00:00")).cast("timestamp")
 
     def wall_clock(instant: str):
         return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({instant}))")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from faresight.operators.kpis import airline_kpi
+from faresight.plans import incremental
 from faresight.plans.incremental import ingest_new_files, kpi_from_state, merge_loads
 from faresight.sources.tables import FARE_FACTS, FARE_RECORDS, LANDING_FILES, read_table
 
@@ -48,3 +50,23 @@ def test_kpi_merge_resume_equals_batch(spark, small_dir, scratch):
     got = {r["airline"]: (r["booking_count"], round(r["avg_total_fare"], 6)) for r in kpi_from_state(spark, store).collect()}
     want = {r["airline"]: (r["booking_count"], round(r["avg_total_fare"], 6)) for r in airline_kpi(facts).collect()}
     assert got == want
+
+
+def test_lines_of_a_stopped_run_never_count(spark, small_dir, scratch, monkeypatch):
+    files = read_table(spark, small_dir, LANDING_FILES).dropDuplicates(["file_name"])
+    records = read_table(spark, small_dir, FARE_RECORDS)
+    one = files.join(records, "file_id").select("file_id").first()[0]
+    first = files.where(F.col("file_id") == one)
+    without_lines = files.where(F.col("file_id") != one).limit(1).withColumn("file_id", F.lit(-1).cast("bigint"))
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "_commit", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            ingest_new_files(spark, first, records, scratch)
+    assert incremental.loaded_lines(spark, scratch).count() == 0
+    ingest_new_files(spark, without_lines, records, scratch)
+    ingest_new_files(spark, first, records, scratch)
+    assert incremental.loaded_lines(spark, scratch).count() == records.where(F.col("file_id") == one).count()
