@@ -13,12 +13,12 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from faresight.operators.cleaning import clean_fare_lines
 from faresight.operators.joins import stored_side
 from faresight.plans import REPORT_AS_OF
 from faresight.runtime import partition_values, path_exists, work_dir
+from faresight.sources.releases import publish, release_paths
 from faresight.sources.sinks import append_table
 from faresight.sources.tables import FARE_FACTS, FARE_RECORDS, LANDING_FILES, read_partitioned, read_table
 
@@ -36,13 +36,6 @@ def quarter_of(ts: Column) -> Column:
     return F.concat(F.year(ts).cast("string"), F.lit("Q"), F.quarter(ts).cast("string"))
 
 
-def _quarter_bounds(step: str) -> tuple[_dt.datetime, _dt.datetime]:
-    year, q = int(step[:4]), int(step[5:])
-    start = _dt.datetime(year, 3 * (q - 1) + 1, 1)
-    end = _dt.datetime(year + 1, 1, 1) if q == 4 else _dt.datetime(year, 3 * q + 1, 1)
-    return start, end
-
-
 def pending_files(files: DataFrame, committed: DataFrame) -> DataFrame:
     """Files still to load: names not committed yet, each name's first delivery only.
 
@@ -127,44 +120,30 @@ INGEST_NEW_FILES_ONLY_SQL = (
 )
 
 
-# Per-airline running state of the KPI: rows and sums and counts of the two fares.
-_STATE_SCHEMA = T.StructType([
-    T.StructField("airline", T.StringType()), T.StructField("rows", T.LongType()),
-    T.StructField("sum_base", T.DoubleType()), T.StructField("n_base", T.LongType()),
-    T.StructField("sum_total", T.DoubleType()), T.StructField("n_total", T.LongType()),
-])
-_APPLIED_SCHEMA = "batch_id string, processed_at timestamp_ntz"
-_MARKER = "_COMMITTED"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
+# The KPI's running totals per airline after each load: rows, and sums and counts of the two fares.
+TOTALS = ("rows", "sum_base", "n_base", "sum_total", "n_total")
+_STEPS_SCHEMA = "airline string, batch_id string, processed_at timestamp_ntz, rows bigint, sum_base double, n_base bigint, sum_total double, n_total bigint"
+_LOADS_SCHEMA = "batch_id string, processed_at timestamp_ntz, append string"
+LOAD_ORDER = ("processed_at", "batch_id")
 
-def _latest_version(spark: SparkSession, store: str) -> int:
-    """Highest fully committed state version in ``store`` (0 for none)."""
-    if not path_exists(spark, store):
-        return 0
-    fs, root = _fs(spark, store)
-    best = 0
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and path_exists(spark, f"{store}/{name}/{_MARKER}"):
-            best = max(best, int(name[2:]))
-    return best
 
+def append_loads(facts: DataFrame, store: str) -> int:
+    """Append fact rows to the store and record their loads in its log; returns rows written.
 
-def _state_at(spark: SparkSession, store: str, version: int) -> tuple[DataFrame, DataFrame]:
-    if version == 0:
-        return spark.createDataFrame([], _STATE_SCHEMA), spark.createDataFrame([], _APPLIED_SCHEMA)
-    base = f"{store}/v={version:06d}"
-    return spark.read.parquet(f"{base}/state"), spark.read.parquet(f"{base}/applied")
+    A load is one (batch_id, processed_at). The log names the folder of each, so
+    that merges find new loads without reading old facts. It is written last,
+    so rows of a stopped append never count.
+    """
+    append = uuid.uuid4().hex
+    path = f"{store}/facts/{append}"
+    written = append_table(facts, path)
+    loads = facts.sparkSession.read.schema(facts.schema).parquet(path).select(*LOAD_ORDER).distinct()
+    loads.select("batch_id", "processed_at", F.lit(append).alias("append")).coalesce(1).write.mode("append").parquet(f"{store}/loads")
+    return written
 
 
 def load_deltas(facts: DataFrame) -> DataFrame:
-    """Per load and airline: rows and fare sums, the unit a merge step adds to the state."""
+    """Per load and airline: rows and fare sums, the unit a merge step adds to the totals."""
     base = F.when(~F.isnan("base_fare"), F.col("base_fare"))
     total = F.when(~F.isnan("total_fare"), F.col("total_fare"))
     return facts.where(F.col("airline").isNotNull()).groupBy("batch_id", "processed_at", "airline").agg(
@@ -173,64 +152,65 @@ def load_deltas(facts: DataFrame) -> DataFrame:
     )
 
 
-def merge_loads(spark: SparkSession, facts: DataFrame, store: str, max_steps: int | None = None) -> int:
-    """Apply the fact table's loads not applied yet to the per-airline KPI state.
+def _released(spark: SparkSession, store: str, name: str, schema: str) -> DataFrame:
+    paths = release_paths(spark, f"{store}/kpi")
+    return spark.read.parquet(paths[name]) if name in paths else spark.createDataFrame([], schema)
 
-    A load is one (batch_id, processed_at). One run takes the pending loads
-    of every calendar quarter of processed_at, or of the first
-    ``max_steps`` quarters, adds their per-airline rows and sums to the
-    latest committed state, and writes a new state version together with the
-    enlarged list of applied loads; a marker file commits the version. A
-    run stopped before its marker leaves the previous version current, and
-    applied loads are never added twice. Returns the quarters applied.
-    """
-    version = _latest_version(spark, store)
-    state, applied = _state_at(spark, store, version)
-    loads = facts.select("batch_id", "processed_at").distinct().join(applied, ["batch_id", "processed_at"], "left_anti")
-    loads = loads.withColumn("step", quarter_of(F.col("processed_at")))
-    steps = [r[0] for r in loads.select("step").distinct().orderBy("step").collect()]
-    if max_steps is not None:
-        steps = steps[:max_steps]
-    if not steps:
-        return 0
-    new_loads = stored_side(loads.where(F.col("step").isin(steps)).drop("step"))
-    lo, hi = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
-              for t in (_quarter_bounds(steps[0])[0], _quarter_bounds(steps[-1])[1]))
-    in_range = facts.where((F.col("processed_at") >= lo) & (F.col("processed_at") < hi))
-    delta = load_deltas(in_range.join(new_loads, ["batch_id", "processed_at"], "left_semi"))
-    merged = state.unionByName(delta.drop("batch_id", "processed_at")).groupBy("airline").agg(
-        F.sum("rows").cast("bigint").alias("rows"), F.sum("sum_base").alias("sum_base"),
-        F.sum("n_base").cast("bigint").alias("n_base"), F.sum("sum_total").alias("sum_total"),
-        F.sum("n_total").cast("bigint").alias("n_total"),
-    )
-    target = f"{store}/v={version + 1:06d}"
-    merged.write.mode("overwrite").parquet(f"{target}/state")
-    applied.unionByName(new_loads).write.mode("overwrite").parquet(f"{target}/applied")
-    fs, marker = _fs(spark, f"{target}/{_MARKER}")
-    fs.create(marker, True).close()
-    return len(steps)
+
+def _latest(steps: DataFrame) -> DataFrame:
+    """The totals of every airline after its last load."""
+    order = F.struct(*LOAD_ORDER, "rows")
+    return steps.groupBy("airline").agg(*[F.max_by(c, order).alias(c) for c in TOTALS])
 
 
-def kpi_from_state(spark: SparkSession, store: str) -> DataFrame:
-    """The airline KPI from the latest committed state."""
-    state, _ = _state_at(spark, store, _latest_version(spark, store))
-    return state.select(
+def merge_loads(spark: SparkSession, store: str, max_loads: int | None = None) -> int:
+    """Add the loads not applied yet to the airline totals, one after the other; returns their number.
+
+    Loads are taken from the log in order of ``processed_at``, then
+    ``batch_id``, all or the first ``max_loads``, and only the folders that hold
+    them are read. Each gives every airline in it a new row of totals. These and
+    the list of applied loads are released together, so a run stopped at any
+    point leaves the last totals current, and no load is added twice.
+    """
+    steps = _released(spark, store, "steps", _STEPS_SCHEMA)
+    applied = _released(spark, store, "applied", _LOADS_SCHEMA)
+    pending = _read_or_empty(spark, f"{store}/loads", _LOADS_SCHEMA).join(applied, ["batch_id", "processed_at", "append"], "left_anti")
+    pending = pending.select("batch_id", "processed_at", "append").orderBy(*LOAD_ORDER, "append")
+    pending = stored_side(pending if max_loads is None else pending.limit(max_loads))
+    folders = [r[0] for r in pending.select("append").distinct().collect()]
+    if not folders:
+        return 0
+    facts = spark.read.parquet(*[f"{store}/facts/{folder}" for folder in folders])
+    deltas = load_deltas(facts.join(pending, list(LOAD_ORDER), "left_semi"))
+    # Rows of totals, not facts: one for each airline and load.
+    earlier = _latest(steps).select("airline", F.lit(None).cast("string").alias("batch_id"), F.lit(None).cast("timestamp_ntz").alias("processed_at"), *TOTALS)
+    so_far = Window.partitionBy("airline").orderBy(*[F.col(c).asc_nulls_first() for c in LOAD_ORDER])
+    added = earlier.unionByName(deltas).select("airline", *[F.col(c) for c in ("batch_id", "processed_at")], *[F.sum(c).over(so_far).alias(c) for c in TOTALS])
+    publish(spark, f"{store}/kpi", {"steps": steps.unionByName(added.where("processed_at is not null")), "applied": applied.unionByName(pending)})
+    return pending.count()
+
+
+def kpi_from_totals(spark: SparkSession, store: str) -> DataFrame:
+    """The airline KPI after the loads applied so far."""
+    return _latest(_released(spark, store, "steps", _STEPS_SCHEMA)).select(
         "airline",
         F.try_divide(F.col("sum_base"), F.col("n_base")).alias("avg_base_fare"),
         F.try_divide(F.col("sum_total"), F.col("n_total")).alias("avg_total_fare"),
-        F.col("rows").alias("booking_count"),
+        F.col("rows").cast("bigint").alias("booking_count"),
     )
 
 
 def incremental_kpi_merge(spark: SparkSession, data_dir: str, stop_after: int = 3) -> DataFrame:
-    """Maintain the airline KPI by merging loads into stored running totals.
+    """Maintain the airline KPI by adding each new load to stored running totals.
 
-    Runs a few steps, stops, then resumes from the committed state; the
+    The facts are appended year by year as they were processed. Each year's
+    loads are merged in two runs, the first of which stops after a few; the
     result equals the airline KPI over the whole fact table.
     """
-    store = work_dir(spark, "airline_kpi_state")
+    store = work_dir(spark, "airline_kpi")
     facts = read_table(spark, data_dir, FARE_FACTS)
-    merge_loads(spark, facts, store, max_steps=stop_after)
-    merge_loads(spark, facts, store)
-    return kpi_from_state(spark, store)
-
+    for (year,) in facts.select(F.year("processed_at").alias("year")).distinct().orderBy("year").collect():
+        append_loads(facts.where(F.year("processed_at") == year), store)
+        merge_loads(spark, store, stop_after)
+        merge_loads(spark, store)
+    return kpi_from_totals(spark, store)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faresight.operators.kpis import airline_kpi
 from faresight.plans import incremental
-from faresight.plans.incremental import ingest_new_files, kpi_from_state, merge_loads
+from faresight.plans.incremental import append_loads, ingest_new_files, kpi_from_totals, merge_loads
 from faresight.sources.tables import FARE_FACTS, FARE_RECORDS, LANDING_FILES, read_table
 
 
@@ -41,15 +41,39 @@ def test_files_landing_between_runs_are_added(spark, small_dir, scratch):
     assert staged == {first, second}
 
 
-def test_kpi_merge_resume_equals_batch(spark, small_dir, scratch):
+def _kpi(df):
+    return {r["airline"]: (r["booking_count"], round(r["avg_total_fare"], 6), round(r["avg_base_fare"], 6)) for r in df.collect()}
+
+
+def test_each_load_is_added_once_and_in_order(spark, small_dir, scratch):
+    facts = read_table(spark, small_dir, FARE_FACTS)
+    loads = [tuple(r) for r in facts.select("processed_at", "batch_id").distinct().orderBy("processed_at", "batch_id").collect()]
+    middle = F.lit(loads[len(loads) // 2][0])
+    assert append_loads(facts.where(F.col("processed_at") < middle), scratch) < facts.count()
+    assert merge_loads(spark, scratch, max_loads=2) == 2
+    first = facts.where(F.concat(F.col("processed_at").cast("string"), F.lit(" "), F.col("batch_id")).isin([f"{t} {b}" for t, b in loads[:2]]))
+    assert _kpi(kpi_from_totals(spark, scratch)) == _kpi(airline_kpi(first))
+    append_loads(facts.where(F.col("processed_at") >= middle), scratch)
+    assert merge_loads(spark, scratch) == len(loads) - 2 and merge_loads(spark, scratch) == 0
+    assert _kpi(kpi_from_totals(spark, scratch)) == _kpi(airline_kpi(facts))
+
+
+def test_a_stopped_merge_changes_nothing(spark, small_dir, scratch, monkeypatch):
     facts = read_table(spark, small_dir, FARE_FACTS)
-    store = f"{scratch}/state"
-    merge_loads(spark, facts, store, max_steps=2)
-    merge_loads(spark, facts, store)
-    assert merge_loads(spark, facts, store) == 0
-    got = {r["airline"]: (r["booking_count"], round(r["avg_total_fare"], 6)) for r in kpi_from_state(spark, store).collect()}
-    want = {r["airline"]: (r["booking_count"], round(r["avg_total_fare"], 6)) for r in airline_kpi(facts).collect()}
-    assert got == want
+    append_loads(facts, scratch)
+    merge_loads(spark, scratch, max_loads=1)
+    before = _kpi(kpi_from_totals(spark, scratch))
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "publish", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            merge_loads(spark, scratch)
+    assert _kpi(kpi_from_totals(spark, scratch)) == before
+    merge_loads(spark, scratch)
+    assert _kpi(kpi_from_totals(spark, scratch)) == _kpi(airline_kpi(facts))
 
 
 def test_lines_of_a_stopped_run_never_count(spark, small_dir, scratch, monkeypatch):
