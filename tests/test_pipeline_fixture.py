@@ -240,7 +240,7 @@ def test_deliveries_keep_line_breaks_and_report_what_they_refuse(spark, scratch)
     # Made-up deliveries for the test: a quoted line break, an unquoted thousands separator, a cut line, colliding names.
     files = {
         "a.csv": f'{header}\n"Alpha\r\nAir ""A""",DAC,CGP,"5,200.50",100,\nBeta,DAC,CGP,5,200.50,100,300.50\nGamma,DAC\n',
-        "b.csv": '﻿Airline,Source,Stopovers,Total Fare (BDT)\nDelta,NA,,900\nDelta,NA,,900\n',
+        "b.csv": '\ufeffAirline,Source,Stopovers,Total Fare (BDT)\nDelta,NA,,900\nDelta,NA,,900\n',
         "c.csv": "Airline,Fare (BDT),Fare (USD)\nEta,1,2\n",
     }
     for name, text in files.items():
