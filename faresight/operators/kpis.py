@@ -196,3 +196,26 @@ def airline_fare_percentiles(facts: DataFrame, probs: Sequence[float] = FARE_PER
     named = [F.col("quantiles")[i].alias(f"p{round(p * 100)}") for i, p in enumerate(probs)]
     counts = keyed.groupBy("airline").agg(F.count(F.lit(1)).alias("booking_count"))
     return counts.join(quantiles, "airline", "left").select("airline", "booking_count", *named)
+
+
+def airline_price_index(facts: DataFrame) -> DataFrame:
+    """Per airline: what its bookings cost, next to what the same trips cost on average.
+
+    A trip type is a route and cabin, and its usual fare the mean over all its
+    bookings, whatever the airline. ``expected_fare`` is the mean usual fare of
+    the airline's own bookings, so ``price_index`` = 100 * ``avg_total_fare`` /
+    ``expected_fare`` is above 100 for an airline that is dear for the trips it
+    sells. Rows without a cabin or with a NaN fare are left out. Facts are first
+    summed per airline and trip type; a window then holds one trip type's airlines.
+    """
+    trip = ("source", "destination", "travel_class")
+    sold = facts.where(F.col("travel_class").isNotNull() & F.col("total_fare").isNotNull() & ~F.isnan("total_fare"))
+    cells = sold.groupBy("airline", *trip).agg(F.count(F.lit(1)).alias("rows"), F.sum("total_fare").alias("fares"))
+    every = Window.partitionBy(*trip)
+    usual = F.sum("fares").over(every) / F.sum("rows").over(every)
+    sums = cells.withColumn("expected", F.col("rows") * usual).groupBy("airline").agg(
+        F.sum("rows").alias("bookings"), F.sum("fares").alias("fares"), F.sum("expected").alias("expected"))
+    return sums.select(
+        "airline", "bookings", (F.col("fares") / F.col("bookings")).alias("avg_total_fare"),
+        (F.col("expected") / F.col("bookings")).alias("expected_fare"),
+        F.try_divide(100 * F.col("fares"), F.col("expected")).alias("price_index"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresight.operators import quality as QL
@@ -19,9 +19,14 @@ from faresight.sources.sinks import overwrite_table
 from faresight.sources.tables import FARE_RECORDS, LANDING_FILES, read_partitioned, read_table
 
 
+def is_late() -> Column:
+    """Whether a line with its file's landing ``day`` was received on a later date."""
+    return F.coalesce(F.to_date("received_at") > F.col("day"), F.lit(False))
+
+
 def backfill_days(spark: SparkSession, records: DataFrame, files: DataFrame, fact_path: str, workspace: str,
                   first: _dt.date | None = None, last: _dt.date | None = None, as_of: str | _dt.datetime | None = None,
-                  threshold: float = QL.DEFAULT_THRESHOLD) -> DataFrame:
+                  threshold: float = QL.DEFAULT_THRESHOLD, late_lines: bool = True) -> DataFrame:
     """Run the batches of all landing days from ``first`` to ``last`` (by default every day) into ``fact_path``.
 
     Each day's lines are cleaned, scored and gated on their own, as by the
@@ -43,8 +48,10 @@ def backfill_days(spark: SparkSession, records: DataFrame, files: DataFrame, fac
     if last is not None:
         landed = landed.where(F.col("day") <= F.lit(last))
     landed = stored_side(landed.withColumn("batch_id", F.date_format("day", "yyyyMMdd")))
-    lines = spread(records).join(landed.select("file_id", "batch_id"), "file_id")
-    overwrite_table(clean_fare_lines(lines, as_of).drop("file_id", "line_no", "received_at"), f"{workspace}/staging")
+    lines = spread(records).join(landed, "file_id")
+    if not late_lines:
+        lines = lines.where(~is_late())
+    overwrite_table(clean_fare_lines(lines.drop("day"), as_of).drop("file_id", "line_no", "received_at"), f"{workspace}/staging")
     staged = spark.read.parquet(f"{workspace}/staging")
 
     report = QL.with_gate(QL.quality_report(staged, ["batch_id"]), threshold)
@@ -76,3 +83,36 @@ def backfill_landing_days(spark: SparkSession, data_dir: str, first: _dt.date |
     workspace = work_dir(spark, "backfill")
     return backfill_days(spark, read_table(spark, data_dir, FARE_RECORDS), read_table(spark, data_dir, LANDING_FILES),
                          fact_path or f"{workspace}/fare_facts", workspace, first, last, as_of)
+
+
+def catch_up_days(spark: SparkSession, records: DataFrame, files: DataFrame, fact_path: str, workspace: str,
+                  as_of: str | _dt.datetime | None = None, threshold: float = QL.DEFAULT_THRESHOLD) -> DataFrame:
+    """Run the days again that have lines received after their landing day, each over all its lines.
+
+    Their facts at ``fact_path`` are replaced, by none if a day now fails; other
+    days stay, and the KPI tables in ``workspace`` then cover the whole fact table.
+    Doing it twice changes nothing. Returns the report of :func:`backfill_days`
+    for these days, with their number of ``late_lines``.
+    """
+    landed = files.select("file_id", F.to_date("landed_at").alias("day"))
+    late = stored_side(records.select("file_id", "received_at").join(landed, "file_id").where(is_late())
+                       .groupBy("day").agg(F.count(F.lit(1)).alias("late_lines")))
+    again = files.join(late, F.to_date("landed_at") == late["day"], "left_semi")
+    return backfill_days(spark, records, again, fact_path, workspace, as_of=as_of, threshold=threshold).join(late, "day")
+
+
+def catch_up_late_lines(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF, fact_path: str | None = None) -> DataFrame:
+    """Load every landing day without its late lines, then catch up the days that have some, and compare both runs."""
+    workspace = work_dir(spark, "catch_up")
+    fact_path = fact_path or f"{workspace}/fare_facts"
+    records, files = read_table(spark, data_dir, FARE_RECORDS), read_table(spark, data_dir, LANDING_FILES)
+
+    def verdicts(report: DataFrame, run: str) -> list[Column]:
+        return [report["quality_score"].alias(f"score_{run}"), report["passed"].alias(f"passed_{run}"), report["fact_rows_appended"].alias(f"facts_{run}")]
+
+    first = backfill_days(spark, records, files, fact_path, workspace, as_of=as_of, late_lines=False)
+    # Stored now, because the catch-up replaces the facts that the report counts.
+    before = stored_side(first.select("day", *verdicts(first, "before")))
+    second = catch_up_days(spark, records, files, fact_path, workspace, as_of)
+    after = second.select("day", "late_lines", *verdicts(second, "after"))
+    return after.join(before, "day").select("day", "late_lines", *before.columns[1:], *after.columns[2:])

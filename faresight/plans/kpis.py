@@ -197,3 +197,16 @@ FARE_PERCENTILES_BY_AIRLINE_SQL = (
     "quantile_cont(t, 0.9) AS p90 FROM (SELECT airline, CASE WHEN NOT isnan(total_fare) THEN total_fare END AS t "
     "FROM fare_facts WHERE airline IS NOT NULL) GROUP BY airline"
 )
+
+
+def airline_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which airlines are dear or cheap for the routes and cabins they sell."""
+    return K.airline_price_index(_facts(spark, data_dir))
+
+
+AIRLINE_PRICE_INDEX_SQL = (
+    "SELECT airline, count(*) AS bookings, avg(total_fare) AS avg_total_fare, avg(usual) AS expected_fare, "
+    "CASE WHEN avg(usual) <> 0 THEN 100 * avg(total_fare) / avg(usual) END AS price_index FROM ("
+    "SELECT airline, total_fare, avg(total_fare) OVER (PARTITION BY source, destination, travel_class) AS usual "
+    "FROM fare_facts WHERE travel_class IS NOT NULL AND NOT isnan(total_fare)) GROUP BY airline"
+)

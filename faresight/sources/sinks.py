@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.runtime import path_exists, rename
@@ -17,6 +17,20 @@ def _grouped_for(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a folder, which then takes the place of ``path`` by renaming.
+
+    The old folder, if there was one, stays as ``<path>.replaced-<id>``.
+    """
+    path, run = path.rstrip("/"), uuid.uuid4().hex[:12]
+    exists = path_exists(spark, path)
+    target = f"{path}.new-{run}" if exists else path
+    write(target)
+    if exists:
+        rename(spark, path, f"{path}.replaced-{run}")
+        rename(spark, target, path)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with ``df``, which may read the old one.
 
@@ -26,17 +40,13 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     rule removes it. To switch several tables at once, see
     :mod:`faresight.sources.releases`.
     """
-    spark, path = df.sparkSession, path.rstrip("/")
-    run = uuid.uuid4().hex[:12]
-    exists = path_exists(spark, path)
-    target = f"{path}.new-{run}" if exists else path
-    writer = _grouped_for(df, partition_by).write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    if exists:
-        rename(spark, path, f"{path}.replaced-{run}")
-        rename(spark, target, path)
+    def write(target: str) -> None:
+        writer = _grouped_for(df, partition_by).write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+
+    replace_folder(df.sparkSession, path, write)
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:

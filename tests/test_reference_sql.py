@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from faresight.plans import cleaning, facts, incremental, kpis, landing, maintenance, model, quality
+from faresight.plans import cleaning, facts, incremental, kpis, landing, maintenance, model, quality, restaging
 from faresight.streaming import jobs as streams
 
 PAIRS = {
@@ -64,6 +64,8 @@ PAIRS = {
     "fare_by_booking_lead_time": (kpis.fare_by_booking_lead_time, kpis.FARE_BY_BOOKING_LEAD_TIME_SQL),
     "fare_by_class_and_stops": (kpis.fare_by_class_and_stops, kpis.FARE_BY_CLASS_AND_STOPS_SQL),
     "fare_percentiles_by_airline": (kpis.fare_percentiles_by_airline, kpis.FARE_PERCENTILES_BY_AIRLINE_SQL),
+    "airline_price_index": (kpis.airline_price_index, kpis.AIRLINE_PRICE_INDEX_SQL),
+    "restage_with_sender_dates": (restaging.restage_with_sender_dates, restaging.RESTAGE_WITH_SENDER_DATES_SQL),
     "complete_cases": (model.complete_cases, model.COMPLETE_CASES_SQL),
     "one_hot_encode_keys": (model.one_hot_encode_keys, model.ONE_HOT_ENCODE_KEYS_SQL),
     "hash_train_test_split": (model.hash_train_test_split, model.HASH_TRAIN_TEST_SPLIT_SQL),
