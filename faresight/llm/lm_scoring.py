@@ -1,11 +1,15 @@
 """Language-model scoring with a hashed, class-factored maximum-entropy model.
 
-Every word belongs to a group, and every group to a class. The probability of
-a token is P(class | context) * P(group | class, context) * P(word | group).
-The first two factors are softmax models over hashed features of the words
-before it (previous word, group n-grams, a skip feature); the last comes from
-smoothed counts over the whole training corpus. The softmax weights are
-trained by gradient updates in all tasks at once, averaged per feature row.
+Every word belongs to a group, and every group to a class. The most frequent
+words of a group are told apart, the others form its rest. The probability of
+a token is P(class | context) * P(group | class, context) * P(word | group,
+context), and for words of the rest also their share of it by smoothed counts.
+All three factors are softmax models over hashed features of the words before
+the token: the last word, the last two words, their groups and a skip feature.
+The weights are trained by gradient updates in all tasks at once and averaged
+by use. Texts are dealt to tasks by their content into a number of parts that
+follows from the number of tokens, so the same rows give the same scores
+however they are stored.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +29,24 @@ from faresight.llm.batches import (
 from faresight.sources.tables import read_table
 
 ADDED = 0.1
-CLASSES = MEMBERS = 16
-GROUPS = CLASSES * MEMBERS
+# A class has WIDTH groups, and a group WIDTH - 1 frequent words and a rest: a leaf is one of these.
+WIDTH = 16
+GROUPS = WIDTH * WIDTH
+LEAVES = GROUPS * WIDTH
 GROUP_SHIFT = np.uint64(56)
 ROW_BITS = 15
 ROWS = 1 << ROW_BITS
+# The features (see context_rows) that predict the class, the group and the word.
+LEVEL_FEATURES = ((0, 1, 2, 3), (0, 1, 2, 3), (0, 1, 3))
+LEVELS = len(LEVEL_FEATURES)
+# Mass of a leaf that no word has, small enough not to matter.
+NO_MASS = 1e-6
 STEP_TOKENS = 65536
-RATE = 0.1
+RATE = 0.3
 CHUNK_ROWS = 128
 FREQUENT_WORDS = 1_000_000
 COUNT_TOKENS = 4_000_000
+PART_TOKENS = 4_000_000
 
 END_CODE = np.uint64(0x2545F4914F6CDD1D)
 START_CODE = np.uint64(0x1B873593CC9E2D51)
@@ -57,7 +70,7 @@ def token_codes(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def context_rows(codes: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """Three hashed feature rows per token: the previous word, its group, and (a skip) the group before that."""
+    """Four hashed feature rows per token: the previous word, its group, (a skip) the group before that, and the last two words."""
     before = np.r_[START_CODE, codes[:-1]]
     skipped = np.r_[START_CODE, START_CODE, codes[:-2]][: len(codes)]
     first = limits[:-1]
@@ -65,7 +78,7 @@ def context_rows(codes: np.ndarray, limits: np.ndarray) -> np.ndarray:
     second = first + 1
     skipped[second[second < limits[1:]]] = START_CODE
     near, far = before >> GROUP_SHIFT, skipped >> GROUP_SHIFT
-    salted = (before, near + np.uint64(1 << 20), far + np.uint64(1 << 21))
+    salted = (before, near + np.uint64(1 << 20), far + np.uint64(1 << 21), before ^ mix(skipped))
     return np.stack([(mix(x) >> np.uint64(64 - ROW_BITS)).astype(np.uint16) for x in salted])
 
 
@@ -76,52 +89,80 @@ def _log_softmax(scores: np.ndarray) -> np.ndarray:
 
 
 class ContextModel:
-    """Softmax weights of classes, and of groups within their class, by hashed feature row."""
-
-    def __init__(self, masses: np.ndarray):
-        by_class = masses.reshape(CLASSES, MEMBERS)
-        self.class_bias = np.log(by_class.sum(axis=1) / masses.sum()).astype(np.float32)
-        self.member_bias = np.log(by_class / by_class.sum(axis=1, keepdims=True)).astype(np.float32)
-        self.weights = np.zeros((2 * ROWS, CLASSES), np.float32)
-
-    @staticmethod
-    def _member_rows(rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        return (rows ^ (classes * 1103 & (ROWS - 1)).astype(np.uint16)).astype(np.int64) + ROWS
-
-    def _factors(self, rows: np.ndarray, groups: np.ndarray):
-        classes, members = groups // MEMBERS, groups % MEMBERS
-        inner = self._member_rows(rows, classes)
-        outer = rows.astype(np.int64)
-        by_class = np.broadcast_to(self.class_bias, (len(groups), CLASSES)).copy()
-        by_member = self.member_bias[classes]
-        for k in range(len(rows)):
-            by_class += self.weights.take(outer[k], axis=0)
-            by_member += self.weights.take(inner[k], axis=0)
-        return (_log_softmax(by_class), classes, outer), (_log_softmax(by_member), members, inner)
-
-    def log_probabilities(self, rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        """Natural log of P(group | context) for every token."""
-        out = np.empty(len(groups))
-        for at in range(0, len(groups), STEP_TOKENS):
+    """Softmax weights by hashed feature row of classes, of groups within a class, and of words within a group.
+
+    ``words`` are the codes of all words told apart, ascending, with the leaf of
+    each; ``masses`` holds the smoothed count of every leaf.
+    """
+
+    def __init__(self, words: np.ndarray, leaves: np.ndarray, masses: np.ndarray):
+        self.words, self.leaves, self.log_masses, self.biases = words, leaves, np.log10(masses), []
+        for level in range(LEVELS):
+            choices = masses.reshape(WIDTH ** level, WIDTH, -1).sum(axis=2)
+            self.biases.append(np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32))
+        self.weights = np.zeros((LEVELS * ROWS, WIDTH), np.float32)
+
+    def leaves_of(self, codes: np.ndarray) -> np.ndarray:
+        """The leaf of every token: its own, or the rest of its group."""
+        rest = (codes >> GROUP_SHIFT).astype(np.int64) * WIDTH
+        if not len(self.words):
+            return rest
+        at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
+        return np.where(self.words[at] == codes, self.leaves[at], rest)
+
+    def _factors(self, rows: np.ndarray, leaves: np.ndarray):
+        """Per level: log probabilities of all choices, the one taken, and the weight rows used within the level."""
+        for level, features in enumerate(LEVEL_FEATURES):
+            taken = leaves // WIDTH ** (LEVELS - 1 - level)
+            node, choice = taken // WIDTH, taken % WIDTH
+            salt = node * 1103 & (ROWS - 1)
+            used = [rows[k] ^ salt for k in features]
+            weights = self.weights[level * ROWS: (level + 1) * ROWS]
+            scores = self.biases[level][node]
+            for row in used:
+                scores += weights.take(row, axis=0)
+            yield _log_softmax(scores), choice, used
+
+    def log_probabilities(self, rows: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """Natural log of P(leaf | context) for every token."""
+        out = np.zeros(len(leaves))
+        for at in range(0, len(leaves), STEP_TOKENS):
             part = slice(at, at + STEP_TOKENS)
-            n = np.arange(len(groups[part]))
-            (a, classes, _), (b, members, _) = self._factors(rows[:, part], groups[part])
-            out[part] = a[n, classes] + b[n, members]
+            for scores, choice, _ in self._factors(rows[:, part], leaves[part]):
+                out[part] += scores[np.arange(len(choice)), choice]
         return out
 
-    def update(self, rows: np.ndarray, groups: np.ndarray, seen: np.ndarray) -> None:
+    def update(self, rows: np.ndarray, leaves: np.ndarray, seen: np.ndarray) -> None:
         """One gradient step per block of tokens; ``seen`` counts how often each row was used."""
-        for at in range(0, len(groups), STEP_TOKENS):
+        for at in range(0, len(leaves), STEP_TOKENS):
             part = slice(at, at + STEP_TOKENS)
-            n = np.arange(len(groups[part]))
-            for scores, target, used in self._factors(rows[:, part], groups[part]):
+            for level, (scores, choice, used) in enumerate(self._factors(rows[:, part], leaves[part])):
                 error = np.exp(scores).astype(np.float64)
-                error[n, target] -= 1
-                total = np.zeros(self.weights.size)
+                error[np.arange(len(choice)), choice] -= 1
+                own = slice(level * ROWS, (level + 1) * ROWS)
+                total = np.zeros(ROWS * WIDTH)
                 for row in used:
-                    total += np.bincount(((row * CLASSES)[:, None] + np.arange(CLASSES)).ravel(), error.ravel(), len(total))
-                    seen += np.bincount(row, minlength=len(seen))
-                self.weights -= RATE * total.reshape(self.weights.shape) / np.sqrt(np.maximum(seen, 1))[:, None]
+                    total += np.bincount(((row * WIDTH)[:, None] + np.arange(WIDTH)).ravel(), error.ravel(), len(total))
+                    seen[own] += np.bincount(row, minlength=ROWS)
+                self.weights[own] -= RATE * total.reshape(ROWS, WIDTH) / np.sqrt(np.maximum(seen[own], 1))[:, None]
+
+
+def context_model(frequent: pd.DataFrame, masses: np.ndarray) -> ContextModel:
+    """An untrained model that tells the most frequent words of each group apart.
+
+    ``frequent`` has the code and count ``n`` of words, ``masses`` the smoothed count of every group.
+    """
+    words = frequent.assign(code=frequent["code"].to_numpy(np.int64).view(np.uint64)).sort_values(["n", "code"], ascending=[False, True])
+    group = (words["code"].to_numpy(np.uint64) >> GROUP_SHIFT).astype(np.int64)
+    place = words.groupby(group).cumcount().to_numpy() + 1
+    chosen = place < WIDTH
+    leaves, counts = (group * WIDTH + place)[chosen], words["n"].to_numpy(np.float64)[chosen] + ADDED
+    by_leaf = np.full(LEAVES, NO_MASS)
+    by_leaf[leaves] = counts
+    by_leaf[::WIDTH] = np.maximum(masses - np.bincount(leaves // WIDTH, counts, GROUPS), ADDED)
+    codes = words["code"].to_numpy(np.uint64)[chosen]
+    order = np.argsort(codes)
+    return ContextModel(codes[order], leaves[order], by_leaf)
 
 
 def _coded(batches, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -152,36 +193,40 @@ def token_counts(training: DataFrame) -> DataFrame:
     return training.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def train_context(training: DataFrame, masses: np.ndarray) -> ContextModel:
-    """Fit the softmax weights: every task takes gradient steps over its texts, rows are averaged by use."""
-    start = training.sparkSession.sparkContext.broadcast(ContextModel(masses))
+def train_context(training: DataFrame, untrained: ContextModel, parts: int) -> ContextModel:
+    """Fit the softmax weights: every part takes gradient steps over its texts, rows are averaged by use."""
+    start = training.sparkSession.sparkContext.broadcast(untrained)
+    dealt = training.repartition(parts, "doc_id", "text").sortWithinPartitions("doc_id", "text")
 
     def run(batches):
-        model, seen = start.value, np.zeros(2 * ROWS, np.int64)
+        model, seen = start.value, np.zeros(LEVELS * ROWS, np.int64)
         model.weights = np.zeros_like(model.weights)
         for _, codes, limits in _coded(batches):
-            model.update(context_rows(codes, limits), (codes >> GROUP_SHIFT).astype(np.int64), seen)
+            model.update(context_rows(codes, limits), model.leaves_of(codes), seen)
         if seen.any():
-            rows = range(0, 2 * ROWS, CHUNK_ROWS)
+            rows = range(0, len(seen), CHUNK_ROWS)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r // CHUNK_ROWS for r in rows], pa.int32()),
+                 pa.array([TaskContext.get().partitionId()] * len(rows), pa.int32()),
                  pa.array([model.weights[r: r + CHUNK_ROWS].tobytes() for r in rows], pa.binary()),
-                 pa.array([seen[r: r + CHUNK_ROWS].tobytes() for r in rows], pa.binary())], ["chunk", "weights", "seen"])
+                 pa.array([seen[r: r + CHUNK_ROWS].tobytes() for r in rows], pa.binary())], ["chunk", "part", "weights", "seen"])
 
     def average(chunk: pd.DataFrame) -> pd.DataFrame:
-        total, used = np.zeros((CHUNK_ROWS, CLASSES)), np.zeros((CHUNK_ROWS, 1))
+        total, used = np.zeros((CHUNK_ROWS, WIDTH)), np.zeros((CHUNK_ROWS, 1))
+        chunk = chunk.sort_values("part")  # sums of fractions depend on their order
         for weights, seen in zip(chunk["weights"], chunk["seen"]):
             n = np.frombuffer(seen, np.int64)[:, None]
-            total += n * np.frombuffer(weights, np.float32).reshape(CHUNK_ROWS, CLASSES)
+            total += n * np.frombuffer(weights, np.float32).reshape(CHUNK_ROWS, WIDTH)
             used += n
         mean = (total / np.maximum(used, 1)).astype(np.float32)
         return pd.DataFrame({"chunk": [chunk["chunk"].iloc[0]], "weights": [mean.tobytes()]})
 
-    updates = training.mapInArrow(run, "chunk int, weights binary, seen binary")
-    model = ContextModel(masses)
-    for chunk, weights in updates.groupBy("chunk").applyInPandas(average, "chunk int, weights binary").collect():
-        model.weights[chunk * CHUNK_ROWS: (chunk + 1) * CHUNK_ROWS] = np.frombuffer(weights, np.float32).reshape(-1, CLASSES)
-    return model
+    updates = dealt.mapInArrow(run, "chunk int, part int, weights binary, seen binary")
+    weights = np.zeros_like(untrained.weights)
+    for chunk, mean in updates.groupBy("chunk").applyInPandas(average, "chunk int, weights binary").collect():
+        weights[chunk * CHUNK_ROWS: (chunk + 1) * CHUNK_ROWS] = np.frombuffer(mean, np.float32).reshape(-1, WIDTH)
+    untrained.weights = weights
+    return untrained
 
 
 SCORED = ("doc_id long, held_out boolean, row long, n_tokens long, n_frequent long, counted double, context double, "
@@ -209,15 +254,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
         types, train_tokens = types + v, train_tokens + n
     least = max(1, train_tokens // FREQUENT_WORDS + 1)
     frequent = counts.where(F.col("n") >= least).toPandas().sort_values("code")
-    model = train_context(training, masses)
+    model = train_context(training, context_model(frequent, masses), 1 + train_tokens // PART_TOKENS)
     shared = spark.sparkContext.broadcast(
-        (model, np.log10(masses), frequent["code"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(np.float64) + ADDED)))
+        (model, frequent["code"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(np.float64) + ADDED)))
 
     def run(batches):
-        model, log_masses, known, logs = shared.value
+        model, known, logs = shared.value
         for batch, codes, limits in _coded(batches):
-            groups = (codes >> GROUP_SHIFT).astype(np.int64)
-            context = model.log_probabilities(context_rows(codes, limits), groups) / np.log(10) - log_masses[groups]
+            leaves = model.leaves_of(codes)
+            context = model.log_probabilities(context_rows(codes, limits), leaves) / np.log(10) - model.log_masses[leaves]
             signed = codes.view(np.int64)
             at = np.minimum(np.searchsorted(known, signed), max(len(known) - 1, 0))
             common = known[at] == signed if len(known) else np.zeros(len(signed), bool)
