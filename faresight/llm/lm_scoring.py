@@ -15,11 +15,12 @@ however they are stored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,18 +197,28 @@ def token_counts(training: DataFrame) -> DataFrame:
 def train_context(training: DataFrame, untrained: ContextModel, parts: int) -> ContextModel:
     """Fit the softmax weights: every part takes gradient steps over its texts, rows are averaged by use."""
     start = training.sparkSession.sparkContext.broadcast(untrained)
-    dealt = training.repartition(parts, "doc_id", "text").sortWithinPartitions("doc_id", "text")
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")
+    # More tasks than parts, so that few parts share one; a task trains its parts one after the other.
+    dealt = training.withColumn("part", part).repartition(4 * parts, "part").sortWithinPartitions("part", "doc_id", "text")
+
+    def by_part(batches):
+        """Each batch, cut where the next part begins, with the number of the part."""
+        for batch in batches:
+            ids = batch["part"].to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(ids)) + 1), len(ids)]
+            for at, end in zip(cuts, cuts[1:]):
+                if end > at:
+                    yield int(ids[at]), batch.slice(at, end - at)
 
     def run(batches):
-        model, seen = start.value, np.zeros(LEVELS * ROWS, np.int64)
-        model.weights = np.zeros_like(model.weights)
-        for _, codes, limits in _coded(batches):
-            model.update(context_rows(codes, limits), model.leaves_of(codes), seen)
-        if seen.any():
+        model = start.value
+        for part, pieces in groupby(by_part(batches), key=itemgetter(0)):
+            model.weights, seen = np.zeros_like(model.weights), np.zeros(LEVELS * ROWS, np.int64)
+            for _, codes, limits in _coded(piece for _, piece in pieces):
+                model.update(context_rows(codes, limits), model.leaves_of(codes), seen)
             rows = range(0, len(seen), CHUNK_ROWS)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r // CHUNK_ROWS for r in rows], pa.int32()),
-                 pa.array([TaskContext.get().partitionId()] * len(rows), pa.int32()),
+                [pa.array([r // CHUNK_ROWS for r in rows], pa.int32()), pa.array([part] * len(rows), pa.int32()),
                  pa.array([model.weights[r: r + CHUNK_ROWS].tobytes() for r in rows], pa.binary()),
                  pa.array([seen[r: r + CHUNK_ROWS].tobytes() for r in rows], pa.binary())], ["chunk", "part", "weights", "seen"])
 
