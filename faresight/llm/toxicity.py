@@ -1,11 +1,17 @@
 """Toxicity scoring by weak supervision.
 
 Many weak voters look at a text: each is a word or word beginning of a mined
-lexicon, or a pattern of writing. A generative label model estimates how often
-each voter speaks up in toxic and in clean texts and how far voters repeat one
-another, and turns their votes and the noisy labels into posterior labels. A
-linear classifier over the same hashed features is then trained on these
-posteriors and scores every text.
+lexicon, or a pattern of writing. A voter votes for toxic or abstains. A
+generative label model estimates how often each voter speaks up in toxic and in
+clean texts and how far voters repeat one another within either class, and turns
+their votes and the noisy labels into posterior labels. A linear classifier over
+the same hashed features is then trained on these posteriors and scores every
+text.
+
+The model is fitted on a bounded sample (see ``labelled_sample``) and has at most
+``MAX_VOTERS`` voters; scoring reads every text whole. Rows repeated in the input
+are scored once each, other columns are ignored, an empty table gives an empty
+result, and without toxic labels every text counts as clean.
 """
 
 from __future__ import annotations
@@ -20,11 +26,12 @@ from faresight.llm.batches import (
 )
 from faresight.sources.tables import read_table
 
-BUCKET_BITS = 18
+BUCKET_BITS = 22
 BUCKETS = 1 << BUCKET_BITS
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 MAX_VOTERS = 800
 MIN_TOXIC_TEXTS = 5
+MIN_LIFT = 3.0
 LABEL_TRUST = 0.95
 
 IN_WORD = byte_table(lambda b: 48 <= b <= 57 or 97 <= b <= 122 or b >= 128)
@@ -56,44 +63,45 @@ def choose_voters(labelled: DataFrame) -> np.ndarray:
     """Features that speak for toxicity: present mostly in texts labelled toxic, the most telling first."""
 
     def run(batches):
-        counts = np.zeros((2, BUCKETS + len(PATTERNS)), np.int64)
         for batch in text_slices(batches):
             text, feature = text_features(*text_bytes(batch["text"]))
-            toxic = batch["toxic"].to_numpy()[text]
-            for label in (0, 1):
-                counts[label] += np.bincount(feature[toxic == label], minlength=counts.shape[1])
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
-
-    total = np.zeros((2, BUCKETS + len(PATTERNS)), np.int64)
-    for row in labelled.select("text", "toxic").mapInArrow(run, "counts binary").toLocalIterator():
-        total += np.frombuffer(row[0], np.int64).reshape(total.shape)
-    clean, toxic = total
+            found, at = np.unique(feature, return_inverse=True)
+            toxic = np.bincount(at, batch["toxic"].to_numpy()[text], len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), pa.array(np.bincount(at, minlength=len(found)) - toxic), pa.array(toxic)], ["feature", "clean", "toxic"])
+
+    counts = labelled.select("text", "toxic").mapInArrow(run, "feature long, clean long, toxic long").groupBy("feature").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where(F.col("toxic") >= MIN_TOXIC_TEXTS)
+    found = counts.toPandas().sort_values("feature")
+    feature, clean, toxic = (found[c].to_numpy(np.int64) for c in ("feature", "clean", "toxic"))
     sizes = np.array(labelled.groupBy().agg(F.sum(1 - F.col("toxic")), F.sum("toxic")).first(), float)
     lift = np.log((toxic + 0.5) / (sizes[1] + 1)) - np.log((clean + 0.5) / (sizes[0] + 1))
-    good = np.flatnonzero((toxic >= MIN_TOXIC_TEXTS) & (lift > 2.5))
-    return np.sort(good[np.argsort(-lift[good] * np.sqrt(toxic[good]), kind="stable")][:MAX_VOTERS])
+    good = np.flatnonzero(lift > MIN_LIFT)
+    return np.sort(feature[good[np.argsort(-lift[good] * np.sqrt(toxic[good]), kind="stable")][:MAX_VOTERS]])
 
 
 def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 8) -> np.ndarray:
     """Probability that each text is toxic, from binary ``votes`` (texts by voters) and noisy labels.
 
-    Expectation maximisation estimates both rates of every voter. Voters that
-    tend to speak up together count for less: each one's evidence is divided
-    by the summed correlation with all voters, itself included.
+    Expectation maximisation estimates both rates of every voter, and how voters
+    correlate once the class of a text is accounted for. Each one's evidence is
+    divided by its summed correlation with all voters, itself included, so that
+    voters who repeat one another count for one; correlations within the noise
+    of the sample count as none. A voter that stays silent is no evidence.
     """
     chance = np.where(labels > 0, LABEL_TRUST, 1 - LABEL_TRUST).astype(np.float32)
     trust = np.log(LABEL_TRUST / (1 - LABEL_TRUST)) * np.where(labels > 0, 1, -1)
-    centred = votes - votes.mean(axis=0)
-    spread = np.maximum(np.sqrt(np.einsum("ij,ij->j", centred, centred)), 1e-9)
-    shared = np.maximum((centred.T @ centred) / np.outer(spread, spread), 0).sum(axis=0)
+    noise = 3 / np.sqrt(len(votes))
     for _ in range(rounds):
         toxic, clean = chance.sum(), (1 - chance).sum()
         hit = (chance @ votes + 0.5) / (toxic + 1)
         false = ((1 - chance) @ votes + 0.5) / (clean + 1)
-        weight = 1 / np.maximum(shared, 1)
-        present = weight * np.log(hit / false)
-        absent = weight * np.log((1 - hit) / (1 - false))
-        score = np.log(toxic / clean) + trust + votes @ (present - absent).astype(np.float32) + absent.sum()
+        unexplained = votes - np.outer(chance, (hit - false).astype(np.float32)) - false.astype(np.float32)
+        unexplained /= np.maximum(np.sqrt(np.einsum("ij,ij->j", unexplained, unexplained)), 1e-9)
+        correlation = unexplained.T @ unexplained
+        shared = np.where(correlation > noise, correlation, 0).sum(axis=0)
+        evidence = np.log(hit / false) / np.maximum(shared, 1)
+        score = np.log(toxic / clean) + trust + votes @ evidence.astype(np.float32)
         chance = (1 / (1 + np.exp(-np.clip(score, -30, 30)))).astype(np.float32)
     return chance
 

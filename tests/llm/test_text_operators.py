@@ -228,6 +228,17 @@ def test_language_model_counts_and_gain(docs, no_docs):
     assert lm_scoring.score_texts(marked.limit(0)).count() == 0
 
 
+def test_toxic_labels_follow_from_one_telling_word_and_repeated_voters_count_once():
+    labels = np.repeat([1, 0], [40, 400])
+    votes = np.zeros((440, 4), np.float32)
+    votes[:10, 0] = votes[10:20, 1] = 1  # two words, each alone in ten toxic texts
+    votes[20:40, 2:] = votes[40:60, 2:] = 1  # two voters that always agree and are wrong half the time
+    chance = toxicity.posterior_labels(votes, labels)
+    assert chance[:20].min() > 0.9 and chance[60:].max() < 0.1
+    alone = toxicity.posterior_labels(votes[:, :3], labels)
+    assert np.allclose(chance, alone, atol=0.02)
+
+
 def test_toxicity_learns_words(spark, docs):
     rows = [(prose(12) + (" grobnik " + prose(3) if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
     model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
