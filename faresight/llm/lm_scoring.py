@@ -138,14 +138,15 @@ class ContextModel:
         for at in range(0, len(leaves), STEP_TOKENS):
             part = slice(at, at + STEP_TOKENS)
             for level, (scores, choice, used) in enumerate(self._factors(rows[:, part], leaves[part])):
-                error = np.exp(scores).astype(np.float64)
-                error[np.arange(len(choice)), choice] -= 1
+                np.exp(scores, out=scores)
+                scores[np.arange(len(choice)), choice] -= 1
+                # One choice at a time, so that the sums of all rows stay in the processor's cache.
+                error = np.ascontiguousarray(scores.T, np.float64)
+                row = np.concatenate(used).astype(np.int64)
                 own = slice(level * ROWS, (level + 1) * ROWS)
-                total = np.zeros(ROWS * WIDTH)
-                for row in used:
-                    total += np.bincount(((row * WIDTH)[:, None] + np.arange(WIDTH)).ravel(), error.ravel(), len(total))
-                    seen[own] += np.bincount(row, minlength=ROWS)
-                self.weights[own] -= RATE * total.reshape(ROWS, WIDTH) / np.sqrt(np.maximum(seen[own], 1))[:, None]
+                seen[own] += np.bincount(row, minlength=ROWS)
+                total = np.stack([np.bincount(row, np.tile(e, len(used)), ROWS) for e in error], axis=1)
+                self.weights[own] -= RATE * total / np.sqrt(np.maximum(seen[own], 1))[:, None]
 
 
 def context_model(frequent: pd.DataFrame, masses: np.ndarray) -> ContextModel:
