@@ -158,7 +158,7 @@ def fit_fare_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.agg(
         F.lit(forest.getNumTrees).cast("int").alias("num_trees"),
         F.count(F.lit(1)).alias("train_rows"),
-        F.lit(forest.numFeatures).cast("int").alias("feature_count"),
+        F.lit(M.feature_count(model)).cast("int").alias("feature_count"),
         M.mean_absolute_error().alias("training_mae"),
     )
 
